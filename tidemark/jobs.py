@@ -19,6 +19,9 @@ from tidemark.plans import approx, audits, feeds, fulfilment, histories, reports
 from tidemark.plans.facts import region_in_force
 from tidemark.plans.model import OrderModel
 from tidemark.plans.sales import delivered
+from tidemark.session import run_dir
+from tidemark.sources import lines
+from tidemark.sources.landing import land_events, land_snapshot_changes, read_landed
 from tidemark.sources.tables import read_table
 
 
@@ -248,8 +251,14 @@ def customer_version_history(spark: SparkSession, tables_dir: str, customer_id:
     return histories.customer_version_history(_model(spark, tables_dir).customer_history, customer_id)
 
 
-def snapshot_to_changes(spark: SparkSession, tables_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    return histories.snapshot_to_changes(_model(spark, tables_dir).dim_customer, at or _now())
+def snapshot_to_changes(
+    spark: SparkSession, tables_dir: str, at: dt.datetime | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Seed a change feed from the current customers; landed as one file when a folder is given."""
+    changes = histories.snapshot_to_changes(_model(spark, tables_dir).dim_customer, at or _now())
+    if landing_dir is not None:
+        land_snapshot_changes(changes, landing_dir, at or _now())
+    return changes
 
 
 # audits
@@ -309,3 +318,44 @@ def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
     return approx.approx_heavy_hitter_products(m.fact_order_items, m.dim_date, m.dim_product)
+
+
+# raw feed lines
+def parse_order_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.parse_lines(read_table(spark, tables_dir, "feed_lines"), "order_events")
+
+
+def parse_customer_change_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.parse_lines(read_table(spark, tables_dir, "feed_lines"), "customer_changes")
+
+
+def parse_product_change_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.parse_lines(read_table(spark, tables_dir, "feed_lines"), "product_changes")
+
+
+def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.infer_feed_schema(read_table(spark, tables_dir, "feed_lines"))
+
+
+def detect_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.detect_schema_drift(read_table(spark, tables_dir, "feed_lines"))
+
+
+# landing
+def _land(spark: SparkSession, tables_dir: str, feed: str, landing_dir: str | None) -> DataFrame:
+    landing_dir = landing_dir or run_dir(spark, "landing")
+    land_events(read_table(spark, tables_dir, feed), landing_dir, feed)
+    return read_landed(spark, landing_dir, feed)
+
+
+def land_order_event_files(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Write order_events as one JSON-lines file per source_file; return the lines read back."""
+    return _land(spark, tables_dir, "order_events", landing_dir)
+
+
+def land_customer_change_files(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    return _land(spark, tables_dir, "customer_changes", landing_dir)
+
+
+def land_product_change_files(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    return _land(spark, tables_dir, "product_changes", landing_dir)

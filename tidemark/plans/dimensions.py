@@ -22,24 +22,38 @@ DATE_SPINE_DAYS = 3653
 
 
 def customer_history(valid_changes: DataFrame, keep_deletes: bool = False) -> DataFrame:
-    """Customer versions; a DELETE closes the open version and adds none."""
+    """Customer versions; a DELETE closes the open version and adds none.
+
+    ``keep_deletes`` keeps the delete rows and the ``operation`` column, flagged
+    by ``_is_delete``: the form stored for incremental merges, from which
+    ``visible_history`` gives the published history.
+    """
     hist = scd2(
         valid_changes,
         ["customer_id"],
         "change_time",
         CUSTOMER_TIE_BREAK,
         delete_when=CUSTOMER_DELETE,
-        exclude=["operation"],
+        exclude=[] if keep_deletes else ["operation"],
         keep_deletes=keep_deletes,
     )
-    extra = ["_is_delete"] if keep_deletes else []
+    extra = ["operation", "_is_delete"] if keep_deletes else []
     return hist.select(*CUSTOMER_HISTORY_COLUMNS, *extra)
 
 
-def product_history(valid_changes: DataFrame) -> DataFrame:
+def product_history(valid_changes: DataFrame, keep_operation: bool = False) -> DataFrame:
     """Product versions; APPEND and UPDATE alike open a version."""
-    hist = scd2(valid_changes, ["product_id"], "change_time", PRODUCT_TIE_BREAK, exclude=["operation"])
-    return hist.select(*PRODUCT_HISTORY_COLUMNS)
+    hist = scd2(
+        valid_changes, ["product_id"], "change_time", PRODUCT_TIE_BREAK, exclude=[] if keep_operation else ["operation"]
+    )
+    return hist.select(*PRODUCT_HISTORY_COLUMNS, *(["operation"] if keep_operation else []))
+
+
+def visible_history(stored: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The published history from its stored form (delete rows hidden, feed metadata dropped)."""
+    if "_is_delete" in stored.columns:
+        stored = stored.filter(~F.col("_is_delete"))
+    return stored.select(*columns)
 
 
 def dim_customer(history: DataFrame) -> DataFrame:

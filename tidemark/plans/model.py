@@ -28,14 +28,15 @@ from tidemark.sources.tables import read_table
 class OrderModel:
     def __init__(
         self,
-        order_events: DataFrame,
-        customer_changes: DataFrame,
-        product_changes: DataFrame,
+        order_events: DataFrame | None,
+        customer_changes: DataFrame | None,
+        product_changes: DataFrame | None,
         date_start: str = dimensions.DATE_SPINE_START,
         date_days: int = dimensions.DATE_SPINE_DAYS,
         split_hot_keys: bool = True,
+        spark: SparkSession | None = None,
     ):
-        self.spark: SparkSession = order_events.sparkSession
+        self.spark: SparkSession = spark or order_events.sparkSession
         self.bronze_order_events = order_events
         self.bronze_customer_changes = customer_changes
         self.bronze_product_changes = product_changes
@@ -43,6 +44,17 @@ class OrderModel:
         self.date_days = date_days
         self.split_hot_keys = split_hot_keys
 
+    @classmethod
+    def from_silver(
+        cls, items: DataFrame, customer_history: DataFrame, product_history: DataFrame, **kwargs
+    ) -> OrderModel:
+        """The gold part of the model over stored silver tables (bronze is not needed)."""
+        model = cls(None, None, None, spark=items.sparkSession, **kwargs)
+        model.__dict__.update(
+            silver_order_items=items, customer_history=customer_history, product_history=product_history
+        )
+        return model
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kwargs) -> OrderModel:
         """The model over the landed feed tables stored as Parquet under ``tables_dir``."""
@@ -100,14 +112,22 @@ class OrderModel:
     def dim_product(self) -> DataFrame:
         return dimensions.dim_product(self.product_history)
 
+    @property
+    def _hot_source(self) -> DataFrame:
+        # Raw valid events over-count items, so keys found hot there are a superset;
+        # counting them needs only a one-column scan instead of the folded items.
+        if self.bronze_order_events is None:
+            return self.silver_order_items
+        return self.valid_order_events
+
     @cached_property
     def hot_customers(self) -> list:
-        """Customers with more events than one task should join alone (raw events over-count items)."""
-        return hot_keys(self.valid_order_events, "customer_id") if self.split_hot_keys else []
+        """Customers with more rows than one task should join alone."""
+        return hot_keys(self._hot_source, "customer_id") if self.split_hot_keys else []
 
     @cached_property
     def hot_products(self) -> list:
-        return hot_keys(self.valid_order_events, "product_id") if self.split_hot_keys else []
+        return hot_keys(self._hot_source, "product_id") if self.split_hot_keys else []
 
     @cached_property
     def fact_rows(self) -> DataFrame:
