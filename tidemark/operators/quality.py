@@ -32,11 +32,14 @@ class ExpectationFailed(RuntimeError):
 
 
 def expect_or_drop(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Keep rows that satisfy every rule; stacked rules must all hold."""
-    cond = F.lit(True)
+    """Keep rows that satisfy every rule; stacked rules must all hold.
+
+    A filter already drops NULL, so the bare predicates are used here: that
+    keeps them simple enough to be pushed into the Parquet scan.
+    """
     for rule in rules:
-        cond = cond & rule.holds()
-    return df.filter(cond)
+        df = df.filter(F.expr(rule.predicate))
+    return df
 
 
 def failed_rules(rules: Sequence[Rule]) -> Column:

@@ -121,38 +121,30 @@ def _latest_events(valid: DataFrame, key: str, tie_break: tuple[str, ...], delet
 def history_audit_one(
     entity: str, history: DataFrame, valid: DataFrame, key: str, values: tuple[str, ...], tie_break, delete_when
 ) -> DataFrame:
-    stats = history.agg(
-        F.countDistinct(key).alias("keys"),
-        F.count(F.lit(1)).alias("versions"),
-        F.countDistinct(F.when(F.col(END).isNull(), F.col(key))).alias("open_keys"),
-    )
-    overlaps = overlapping_pairs(history, key).agg(
-        F.coalesce(F.sum("overlapping_pairs"), F.lit(0)).cast("long").alias("overlapping_pairs")
-    )
-    open_versions = history.filter(F.col(END).isNull())
-    multi = (
-        open_versions.groupBy(key)
-        .count()
-        .agg(F.count_if(F.col("count") > 1).alias("multi_open_keys"))
+    """One entity's audit, built from per-key facts joined on the key and summed once."""
+    per_key = history.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_versions"), F.count_if(F.col(END).isNull()).alias("_open")
     )
+    pairs = overlapping_pairs(history, key)
     latest = _latest_events(valid, key, tie_break, delete_when)
-    opened = open_versions.select(key, *[F.col(c).alias(f"_o_{c}") for c in values]).withColumn("_open", F.lit(True))
-    cmp = latest.join(opened, key, "full")
+    opened = history.filter(F.col(END).isNull()).select(key, *[F.col(c).alias(f"_o_{c}") for c in values])
+    opened = opened.withColumn("_has_open", F.lit(True))
     same = F.lit(True)
     for c in values:
         same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    has_open = F.coalesce(F.col("_open"), F.lit(False))
+    has_open = F.coalesce(F.col("_has_open"), F.lit(False))
     deleted = F.coalesce(F.col("_is_delete"), F.lit(False))
     bad = (deleted & has_open) | (~deleted & (~has_open | ~same))
-    mismatches = cmp.filter(bad).agg(F.countDistinct(key).alias("current_mismatches"))
-    one = F.lit(1).alias("_one")
-    joined = (
-        stats.select("*", one)
-        .join(overlaps.select("*", one), "_one")
-        .join(multi.select("*", one), "_one")
-        .join(mismatches.select("*", one), "_one")
-    )
-    return joined.select(
+    mismatch = latest.join(opened, key, "full").groupBy(key).agg(F.max(bad).alias("_bad"))
+    facts = per_key.join(pairs, key, "left").join(mismatch, key, "full")
+    return facts.agg(
+        F.count_if(F.col("_versions").isNotNull()).alias("keys"),
+        F.coalesce(F.sum("_versions"), F.lit(0)).cast("long").alias("versions"),
+        F.count_if(F.col("_open") > 0).alias("open_keys"),
+        F.coalesce(F.sum("overlapping_pairs"), F.lit(0)).cast("long").alias("overlapping_pairs"),
+        F.count_if(F.col("_open") > 1).alias("multi_open_keys"),
+        F.count_if(F.coalesce(F.col("_bad"), F.lit(False))).alias("current_mismatches"),
+    ).select(
         F.lit(entity).alias("entity"),
         "keys",
         "versions",
