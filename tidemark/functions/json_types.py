@@ -10,6 +10,13 @@ field-wise, any other mix gives string, and a field only ever NULL is string.
 from __future__ import annotations
 
 import json
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python tasks; ship them by value so
+# workers need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOM = "\ufeff"  # byte-order mark some files start with
 

@@ -14,14 +14,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import FEEDS, payload_fields
 
+# Functions of this module run inside Python tasks; ship them by value so
+# workers need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDED = "source_file string, written boolean"
 LANDED_COUNTS = "written boolean, files bigint"
 
