@@ -51,3 +51,16 @@ def test_scan_is_pruned_and_filtered(spark):
     text = plan(df)
     assert "GreaterThan(quantity,0)" in text
     assert "ReadSchema: struct<order_item_id:string,product_id:string,quantity:bigint,item_status:string>" in text
+
+
+def test_history_with_split_keys_matches(spark):
+    spark.conf.set("tidemark.skew.rowsPerTask", "5")
+    try:
+        for sf in ("sf0.001", "odd"):
+            split = OrderModel.from_tables(spark, data_dir(sf))
+            plain = OrderModel.from_tables(spark, data_dir(sf), split_hot_keys=False)
+            for name in ("customer_history", "product_history"):
+                a, b = getattr(split, name), getattr(plain, name)
+                assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (sf, name)
+    finally:
+        spark.conf.unset("tidemark.skew.rowsPerTask")

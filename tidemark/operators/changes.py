@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.sequence import next_in_key
+
 START, END = "__START_AT", "__END_AT"
 
 
@@ -51,6 +53,7 @@ def scd2(
     delete_when: str | Column | None = None,
     exclude: Sequence[str] = (),
     keep_deletes: bool = False,
+    hot: Sequence[tuple[object, int]] | None = None,
 ) -> DataFrame:
     """Version history: one row per surviving upsert with ``[__START_AT, __END_AT)``.
 
@@ -64,6 +67,9 @@ def scd2(
 
     The input is hash-partitioned by key once; the tie-removal aggregate and
     the ``lead`` window both reuse that partitioning, so it is one shuffle.
+    Keys listed in ``hot`` (see ``joins.hot_keys``) would make that one task
+    too large: then ties are removed by a shuffle on (key, sequence) and the
+    next sequence is found range by range (``sequence.next_in_key``).
     """
     keys = list(keys)
     is_delete = F.lit(False)
@@ -71,14 +77,18 @@ def scd2(
         cond = F.expr(delete_when) if isinstance(delete_when, str) else delete_when
         is_delete = F.coalesce(cond, F.lit(False))
     payload = [c for c in tie_break if c not in keys and c != sequence_by]
+    split = bool(hot) and len(keys) == 1
+    source = df if split else df.repartition(*keys)
     survivors = (
-        df.repartition(*keys)
-        .groupBy(*keys, sequence_by)
+        source.groupBy(*keys, sequence_by)
         .agg(F.max(F.struct(is_delete.alias("_is_delete"), *payload)).alias("_w"))
         .select(*keys, sequence_by, "_w.*")
     )
-    w = Window.partitionBy(*keys).orderBy(F.col(sequence_by).asc_nulls_first())
-    history = survivors.withColumn(START, F.col(sequence_by)).withColumn(END, F.lead(sequence_by).over(w))
+    if split:
+        history = next_in_key(survivors, keys[0], sequence_by, END, hot).withColumn(START, F.col(sequence_by))
+    else:
+        w = Window.partitionBy(*keys).orderBy(F.col(sequence_by).asc_nulls_first())
+        history = survivors.withColumn(START, F.col(sequence_by)).withColumn(END, F.lead(sequence_by).over(w))
     if not keep_deletes:
         history = history.filter(~F.col("_is_delete")).drop("_is_delete")
     return history.drop(*[c for c in exclude if c in history.columns])

@@ -21,7 +21,7 @@ DATE_SPINE_START = "2020-01-01"
 DATE_SPINE_DAYS = 3653
 
 
-def customer_history(valid_changes: DataFrame, keep_deletes: bool = False) -> DataFrame:
+def customer_history(valid_changes: DataFrame, keep_deletes: bool = False, hot=None) -> DataFrame:
     """Customer versions; a DELETE closes the open version and adds none.
 
     ``keep_deletes`` keeps the delete rows and the ``operation`` column, flagged
@@ -36,15 +36,21 @@ def customer_history(valid_changes: DataFrame, keep_deletes: bool = False) -> Da
         delete_when=CUSTOMER_DELETE,
         exclude=[] if keep_deletes else ["operation"],
         keep_deletes=keep_deletes,
+        hot=hot,
     )
     extra = ["operation", "_is_delete"] if keep_deletes else []
     return hist.select(*CUSTOMER_HISTORY_COLUMNS, *extra)
 
 
-def product_history(valid_changes: DataFrame, keep_operation: bool = False) -> DataFrame:
+def product_history(valid_changes: DataFrame, keep_operation: bool = False, hot=None) -> DataFrame:
     """Product versions; APPEND and UPDATE alike open a version."""
     hist = scd2(
-        valid_changes, ["product_id"], "change_time", PRODUCT_TIE_BREAK, exclude=[] if keep_operation else ["operation"]
+        valid_changes,
+        ["product_id"],
+        "change_time",
+        PRODUCT_TIE_BREAK,
+        exclude=[] if keep_operation else ["operation"],
+        hot=hot,
     )
     return hist.select(*PRODUCT_HISTORY_COLUMNS, *(["operation"] if keep_operation else []))
 

@@ -93,11 +93,13 @@ class OrderModel:
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        return dimensions.customer_history(self.valid_customer_changes)
+        hot = hot_keys(self.valid_customer_changes, "customer_id") if self.split_hot_keys else None
+        return dimensions.customer_history(self.valid_customer_changes, hot=hot)
 
     @cached_property
     def product_history(self) -> DataFrame:
-        return dimensions.product_history(self.valid_product_changes)
+        hot = hot_keys(self.valid_product_changes, "product_id") if self.split_hot_keys else None
+        return dimensions.product_history(self.valid_product_changes, hot=hot)
 
     # gold
     @cached_property

@@ -61,6 +61,30 @@ def _write_files(root: str):
     return write
 
 
+def land_lines(lines: DataFrame, landing_dir: str, files_per_task: int = 2000) -> DataFrame:
+    """Write raw lines (``source_file``, ``line_no``, ``line``) as files, each in line order.
+
+    Files get the current time; lines are written exactly as given.
+    """
+    rows = lines.select(
+        F.col("line_no").cast("long").alias("_ord"),
+        "source_file",
+        F.lit(None).cast("long").alias("_landed"),
+        F.col("line").alias("_line"),
+    )
+    return _write(rows, landing_dir, files_per_task)
+
+
+def _write(rows: DataFrame, landing_dir: str, files_per_task: int) -> DataFrame:
+    n_files = rows.select("source_file").distinct().count()
+    if n_files == 0:
+        return rows.sparkSession.createDataFrame([], LANDED_COUNTS)
+    parts = max(1, -(-n_files // files_per_task))
+    written = rows.repartitionByRange(parts, "source_file").mapInPandas(_write_files(_local(landing_dir)), LANDED)
+    counts = written.groupBy("written").agg(F.count(F.lit(1)).alias("files")).collect()
+    return rows.sparkSession.createDataFrame([(r["written"], r["files"]) for r in counts], LANDED_COUNTS)
+
+
 def land_events(df: DataFrame, landing_dir: str, feed: str, files_per_task: int = 2000) -> DataFrame:
     """Write ``df`` (payload fields, ``source_file``, ``landed_at``) under ``landing_dir``.
 
@@ -68,21 +92,13 @@ def land_events(df: DataFrame, landing_dir: str, feed: str, files_per_task: int
     alone because they already existed.
     """
     fields = payload_fields(feed)
-    root = _local(landing_dir)
     rows = df.select(
         F.monotonically_increasing_id().alias("_ord"),
         "source_file",
         F.unix_seconds("landed_at").alias("_landed"),
         F.to_json(F.struct(*fields)).alias("_line"),
     )
-    n_files = rows.select("source_file").distinct().count()
-    if n_files == 0:
-        return df.sparkSession.createDataFrame([], LANDED_COUNTS)
-    parts = max(1, -(-n_files // files_per_task))
-    ranged = rows.repartitionByRange(parts, "source_file")
-    written = ranged.mapInPandas(_write_files(root), LANDED)
-    counts = written.groupBy("written").agg(F.count(F.lit(1)).alias("files")).collect()
-    return df.sparkSession.createDataFrame([(r["written"], r["files"]) for r in counts], LANDED_COUNTS)
+    return _write(rows, landing_dir, files_per_task)
 
 
 def relative_source(feed: str) -> F.Column:

@@ -47,6 +47,14 @@ DEFAULT_BUCKETS = 64
 BUCKETS_CONF = "tidemark.store.buckets"
 
 
+def _widest(old: StructType | None, new: StructType) -> StructType:
+    """``old`` plus any columns only ``new`` has (appended parts may add columns)."""
+    if old is None:
+        return new
+    names = set(old.fieldNames())
+    return StructType(old.fields + [f for f in new.fields if f.name not in names])
+
+
 def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -157,7 +165,7 @@ class TableStore:
             comment=comment,
             kind="parts",
             buckets=json.dumps(parts),
-            schema=(StructType.fromJson(json.loads(prev["schema"])) if prev else df.schema).json(),
+            schema=_widest(StructType.fromJson(json.loads(prev["schema"])) if prev else None, df.schema).json(),
             rows=(prev["rows"] if prev else 0) + added,
             batch_id=batch_id,
         )
