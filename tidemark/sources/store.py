@@ -64,17 +64,27 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+        self._known: dict[str, list[dict]] = {}
 
     # commit log
     def _commits(self, name: str) -> list[dict]:
+        """The table's commit records, read once per store object and kept up to date by its writes.
+
+        Two writers cannot both add the same commit (its folder is created
+        only if absent), so a stale view makes a writer fail, never overwrite.
+        """
+        if name in self._known:
+            return self._known[name]
         path = f"{self.root}/{name}/_commits"
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{path}/*").collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+                rows = []
+            else:
+                raise
+        self._known[name] = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return self._known[name]
 
     def latest(self, name: str) -> dict | None:
         commits = self._commits(name)
@@ -90,8 +100,10 @@ class TableStore:
 
     def _commit(self, name: str, record: dict) -> dict:
         row = {f.name: record.get(f.name) for f in COMMIT_SCHEMA.fields}
+        known = self._commits(name)
         path = f"{self.root}/{name}/_commits/{row['seq']:010d}"
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+        known.append(row)
         return row
 
     def _next(self, name: str) -> tuple[int, str]:
