@@ -99,3 +99,16 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     for b in (1, 2, 2, 3, 3):
         maintain.merge_customer_history(store, feeds.valid_customer_changes(golden.customer_changes(spark, (b,))), b)
     assert history(maintain.read_customer_history(store), "customer_id") == CUSTOMER_HISTORY
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_order_status_windows_equal_join_to_rollup(spark, sf):
+    from tests.conftest import data_dir
+    from tidemark.plans.orders import with_order_status
+
+    m = OrderModel.from_tables(spark, data_dir(sf))
+    items = m.silver_order_items
+    joined = items.join(m.silver_orders.select("order_id", "order_status"), "order_id", "left")
+    windowed = with_order_status(items.repartition("order_id")).select(*joined.columns)
+    assert joined.count() == windowed.count()
+    assert joined.exceptAll(windowed).count() == 0 and windowed.exceptAll(joined).count() == 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import date_key, line_amount, utc_date
 from tidemark.operators.changes import END, START, in_force
 from tidemark.operators.joins import lookup_join
+from tidemark.plans.orders import with_order_status
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -38,7 +39,6 @@ HotKeys = Sequence[tuple[object, int]] | None
 
 def fact_rows(
     items: DataFrame,
-    orders: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     hot_customers: HotKeys = None,
@@ -46,14 +46,16 @@ def fact_rows(
 ) -> DataFrame:
     """Fact rows with the item's own ``customer_id``, ``product_id`` and ``order_date`` kept.
 
-    ``items`` and ``orders`` should share a hash partitioning on ``order_id``
-    (see ``OrderModel``) so the order-status join needs no further shuffle.
-    Keys come from the dimensions by join, so a deleted, unknown or NULL id
-    gives a NULL key and the row stays. Customer and product lookups split
-    hot keys (``lookup_join``) because a few accounts and products carry a
-    large share of all items.
+    ``items`` should be hash-partitioned by ``order_id`` (see ``OrderModel``):
+    each item gets the status of every rollup row of its order from windows
+    over that partitioning (``orders.with_order_status``), the same rows a
+    join to ``silver_orders`` on ``order_id`` gives. Keys come from the
+    dimensions by join, so a deleted, unknown or NULL id gives a NULL key and
+    the row stays. Customer and product lookups split hot keys
+    (``lookup_join``) because a few accounts and products carry a large share
+    of all items.
     """
-    with_status = items.join(orders.select("order_id", "order_status"), "order_id", "left")
+    with_status = with_order_status(items)
     with_customer = lookup_join(
         with_status, customers.select("customer_id", "customer_key"), "customer_id", "left", hot=hot_customers
     )

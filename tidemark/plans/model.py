@@ -135,7 +135,6 @@ class OrderModel:
     def fact_rows(self) -> DataFrame:
         return facts.fact_rows(
             self.items_by_order,
-            self.silver_orders,
             self.dim_customer,
             self.dim_product,
             hot_customers=self.hot_customers,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import scd1
@@ -63,3 +63,26 @@ def silver_orders(items: DataFrame) -> DataFrame:
     )
     status = order_status(F.col("delivered_item_count"), F.col("_returned"), F.col("item_count"))
     return rolled.withColumn("order_status", status).select(*ORDER_COLUMNS)
+
+
+def with_order_status(items_by_order: DataFrame) -> DataFrame:
+    """Each item once per rollup row of its order, with that row's ``order_status``.
+
+    Equal to joining the items to ``silver_orders`` on ``order_id``: an order
+    whose items name two customers has two rollup rows, so its items appear
+    twice; an item without ``order_id`` matches nothing and keeps one row with
+    a NULL status. Computed with windows over the ``order_id`` partitioning
+    (an order has few items), so the items are folded once and no join back
+    to the rollup is needed.
+    """
+    group = Window.partitionBy("order_id", "customer_id")
+    status = order_status(
+        F.count_if(F.col("item_status") == "Delivered").over(group),
+        F.count_if(F.col("item_status") == "Returned").over(group),
+        F.count(F.lit(1)).over(group),
+    )
+    per_order = F.collect_set(F.struct(F.col("customer_id").alias("c"), status.alias("s"))).over(
+        Window.partitionBy("order_id")
+    )
+    tagged = items_by_order.withColumn("_rollups", F.when(F.col("order_id").isNotNull(), per_order))
+    return tagged.withColumn("order_status", F.explode_outer("_rollups.s")).drop("_rollups")
