@@ -89,3 +89,13 @@ def lag_band(lag_micros: Column) -> Column:
         .when(lag_micros < 7 * 24 * hour, F.lit("1d to 7d"))
         .otherwise(F.lit("7d or more"))
     )
+
+
+def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values held by more than one row, with their row count (a documented key broken)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+
+
+def orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
+    """Child rows whose ``on`` value the parent lacks (NULLs included), as a left anti join."""
+    return child.join(parent.select(on).distinct(), on, "left_anti")

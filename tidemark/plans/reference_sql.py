@@ -441,3 +441,44 @@ QUERIES["rejected_change_events"] = (
     "UNION ALL SELECT 'product_changes', product_id, operation, change_time, source_file, landed_at, "
     f"{_failed(_PRODUCT_RULES)} FROM product_changes) WHERE len(failed_rules) > 0"
 )
+
+
+def _history_audit(entity: str, table: str, key: str, values: list[str], latest: str) -> str:
+    same = " AND ".join(f"l.{c} IS NOT DISTINCT FROM o.{c}" for c in values)
+    return f"""
+  SELECT '{entity}' AS entity,
+    (SELECT count(DISTINCT {key}) FROM {table}) AS keys,
+    (SELECT count(*) FROM {table}) AS versions,
+    (SELECT count(DISTINCT {key}) FROM {table} WHERE __END_AT IS NULL) AS open_keys,
+    (SELECT count(*) FROM {table} a JOIN {table} b ON a.{key} = b.{key} AND a.rowid_ < b.rowid_
+       AND COALESCE(a.__START_AT, TIMESTAMPTZ '0001-01-01 00:00:00+00') < COALESCE(b.__END_AT, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+       AND COALESCE(b.__START_AT, TIMESTAMPTZ '0001-01-01 00:00:00+00') < COALESCE(a.__END_AT, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+       AND COALESCE(a.__START_AT, TIMESTAMPTZ '0001-01-01 00:00:00+00') < COALESCE(a.__END_AT, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+       AND COALESCE(b.__START_AT, TIMESTAMPTZ '0001-01-01 00:00:00+00') < COALESCE(b.__END_AT, TIMESTAMPTZ '9999-12-31 00:00:00+00')) AS overlapping_pairs,
+    (SELECT count(*) FROM (SELECT {key} FROM {table} WHERE __END_AT IS NULL GROUP BY 1 HAVING count(*) > 1)) AS multi_open_keys,
+    (SELECT count(DISTINCT COALESCE(l.{key}, o.{key})) FROM {latest} l
+       FULL JOIN (SELECT * FROM {table} WHERE __END_AT IS NULL) o ON l.{key} = o.{key}
+       WHERE (l.is_delete AND o.{key} IS NOT NULL) OR (NOT COALESCE(l.is_delete, false)
+             AND (o.{key} IS NULL OR NOT ({same})))) AS current_mismatches"""
+
+
+_LATEST = """
+customer_latest AS (
+  SELECT customer_id, name, email, region, operation = 'DELETE' AS is_delete FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY change_time DESC NULLS LAST,
+      (operation = 'DELETE') DESC, operation DESC NULLS LAST, name DESC NULLS LAST, email DESC NULLS LAST,
+      region DESC NULLS LAST) AS rn FROM valid_customer_changes) WHERE rn = 1),
+product_latest AS (
+  SELECT product_id, product_name, category, list_price, false AS is_delete FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY change_time DESC NULLS LAST,
+      operation DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST,
+      list_price DESC NULLS LAST) AS rn FROM valid_product_changes) WHERE rn = 1),
+ch AS (SELECT row_number() OVER () AS rowid_, * FROM customer_history),
+ph AS (SELECT row_number() OVER () AS rowid_, * FROM product_history)"""
+
+QUERIES["history_audit"] = (
+    f"WITH {ORDER_MODEL},{_LATEST}\n"
+    + _history_audit("customer", "ch", "customer_id", ["name", "email", "region"], "customer_latest")
+    + " UNION ALL "
+    + _history_audit("product", "ph", "product_id", ["product_name", "category", "list_price"], "product_latest")
+)

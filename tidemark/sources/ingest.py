@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tidemark.schemas import FEEDS
 from tidemark.sources.landing import relative_source
@@ -103,3 +103,10 @@ def run_batches(
     return writer.start()
 
 
+
+
+def bronze_stream(spark: SparkSession, bronze_dir: str, feed: str, schema: StructType | None = None) -> DataFrame:
+    """A bronze table's new rows as a stream (the Parquet sink's log lists committed files)."""
+    fields = list((schema or FEEDS[feed]).fields)
+    full = StructType(fields + [StructField("source_file", StringType()), StructField("_ingested_at", TimestampType())])
+    return spark.readStream.schema(full).parquet(bronze_dir)
