@@ -71,11 +71,15 @@ def rule_counts(df: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame
     return totals.select(F.inline(F.array(*entries)))
 
 
-def expect_or_fail(df: DataFrame, dataset: str, rules: Sequence[Rule]) -> None:
-    """Raise ``ExpectationFailed`` if any row breaks a rule (checked before a write)."""
-    if not rules:
-        return
-    broken = [row for row in rule_counts(df, dataset, rules).collect() if row["failed"] > 0]
+def expect_or_fail(df: DataFrame, dataset: str, rules: Sequence[Rule]) -> int:
+    """Raise ``ExpectationFailed`` if any row breaks a rule; else return the row count.
+
+    Counting rows and violations is one aggregate pass.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(~r.holds()).alias(f"_f{i}") for i, r in enumerate(rules)]
+    totals = df.agg(*aggs).collect()[0]
+    broken = [(r.name, totals[f"_f{i}"]) for i, r in enumerate(rules) if totals[f"_f{i}"] > 0]
     if broken:
-        detail = ", ".join(f"{r['rule']} ({r['failed']} rows)" for r in broken)
+        detail = ", ".join(f"{name} ({n} rows)" for name, n in broken)
         raise ExpectationFailed(f"{dataset}: {detail}")
+    return int(totals["_rows"])

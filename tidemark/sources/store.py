@@ -128,8 +128,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
-        written = self.spark.read.parquet(version)
-        expect_or_fail(written, name, fail_rules)
+        rows = expect_or_fail(self.spark.read.parquet(version), name, fail_rules)
         record = dict(
             seq=seq,
             version=version,
@@ -137,7 +136,7 @@ class TableStore:
             comment=comment,
             kind="snapshot",
             schema=df.schema.json(),
-            rows=written.count(),
+            rows=rows,
             batch_id=batch_id,
         )
         return self._commit(name, record)
@@ -194,9 +193,14 @@ class TableStore:
         return self.spark.createDataFrame([], schema)
 
     # bucketed keyed tables
+    @staticmethod
+    def _mapping(c: dict | None) -> dict[int, tuple[str, int]]:
+        """Bucket -> (version folder holding it, its rows)."""
+        return {int(b): (v, n) for b, (v, n) in json.loads(c["buckets"]).items()} if c else {}
+
     def _read_buckets(self, c: dict, schema: StructType, only: set[int] | None) -> DataFrame:
-        mapping = {int(b): v for b, v in json.loads(c["buckets"]).items()}
-        paths = [f"{v}/{BUCKET}={b}" for b, v in sorted(mapping.items()) if only is None or b in only]
+        mapping = self._mapping(c)
+        paths = [f"{v}/{BUCKET}={b}" for b, (v, _) in sorted(mapping.items()) if only is None or b in only]
         if not paths:
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -224,21 +228,16 @@ class TableStore:
         the version they had.
         """
         prev = self.latest(name)
-        mapping = {int(b): v for b, v in json.loads(prev["buckets"]).items()} if prev else {}
-        prev_rows = prev["rows"] if prev else 0
+        mapping = self._mapping(prev)
         seq, version = self._next(name)
-        old_rows = 0
-        if prev and touched:
-            old = self._read_buckets(prev, StructType.fromJson(json.loads(prev["schema"])), touched)
-            old_rows = old.count()
         tagged = df.withColumn(BUCKET, bucket_of(key, self.buckets))
         tagged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
         written = self.spark.read.parquet(version)
         present = {r[BUCKET]: r["n"] for r in written.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()}
         for b in touched:
             mapping.pop(b, None)
-        for b in present:
-            mapping[b] = version
+        for b, n in present.items():
+            mapping[b] = (version, int(n))
         record = dict(
             seq=seq,
             version=version,
@@ -246,9 +245,9 @@ class TableStore:
             comment=comment,
             kind="buckets",
             key=key,
-            buckets=json.dumps({str(b): v for b, v in sorted(mapping.items())}),
+            buckets=json.dumps({str(b): list(vn) for b, vn in sorted(mapping.items())}),
             schema=df.schema.json(),
-            rows=prev_rows - old_rows + sum(present.values()),
+            rows=sum(n for _, n in mapping.values()),
             batch_id=batch_id,
         )
         return self._commit(name, record)

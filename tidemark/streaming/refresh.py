@@ -126,7 +126,6 @@ def _fail_rules(rules):
 
 def refresh_gold(store: TableStore, date_start: str = dimensions.DATE_SPINE_START, days: int = dimensions.DATE_SPINE_DAYS):
     """Recompute the rollup, dimensions, fact and monthly sales from stored silver tables."""
-    spark = store.spark
     items = maintain.read_items(store)
     base = OrderModel.from_silver(
         items, maintain.read_customer_history(store), maintain.read_product_history(store),
@@ -135,7 +134,9 @@ def refresh_gold(store: TableStore, date_start: str = dimensions.DATE_SPINE_STAR
     store.write(
         "silver_orders", base.silver_orders, "silver", COMMENTS["silver_orders"], _fail_rules(feeds.ORDER_RULES)
     )
-    for name in ("dim_date", "dim_customer", "dim_product"):
+    if not store.exists("dim_date") or store.rows("dim_date") != days:
+        store.write("dim_date", base.dim_date, "gold", COMMENTS["dim_date"])
+    for name in ("dim_customer", "dim_product"):
         store.write(name, getattr(base, name), "gold", COMMENTS[name])
     stored = OrderModel.from_silver(
         items, base.customer_history, base.product_history, date_start=date_start, date_days=days
@@ -155,7 +156,6 @@ def refresh_gold(store: TableStore, date_start: str = dimensions.DATE_SPINE_STAR
         COMMENTS["monthly_product_sales"],
         _fail_rules(feeds.MONTHLY_SALES_RULES),
     )
-    return spark
 
 
 def table_counts(store: TableStore) -> DataFrame:
