@@ -56,6 +56,30 @@ def hot_keys(
     return [(row[key], -(-row["count"] // per_task)) for row in counts]
 
 
+def hot_keys_by_column(
+    df: DataFrame, columns: Sequence[str], per_task: int | None = None, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
+) -> dict[str, list[tuple[object, int]]]:
+    """``hot_keys`` for several string columns in one pass over ``df``."""
+    per_task = per_task or rows_per_task(df.sparkSession)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_key")) for c in columns]))
+    counts = (
+        df.select(pairs.alias("_p"))
+        .select("_p._col", "_p._key")
+        .filter(F.col("_key").isNotNull())
+        .groupBy("_col", "_key")
+        .count()
+        .filter(F.col("count") > per_task)
+        .orderBy(F.desc("count"))
+        .limit(max_hot_keys * len(columns))
+        .collect()
+    )
+    found: dict[str, list[tuple[object, int]]] = {c: [] for c in columns}
+    for row in counts:
+        if len(found[row["_col"]]) < max_hot_keys:
+            found[row["_col"]].append((row["_key"], -(-row["count"] // per_task)))
+    return found
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,

@@ -20,7 +20,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.joins import hot_keys
+from tidemark.operators.joins import hot_keys, hot_keys_by_column
 from tidemark.plans import dimensions, facts, feeds, orders, sales
 from tidemark.sources.tables import read_table
 
@@ -122,14 +122,20 @@ class OrderModel:
             return self.silver_order_items
         return self.valid_order_events
 
+    @cached_property
+    def _hot_lookups(self) -> dict:
+        if not self.split_hot_keys:
+            return {"customer_id": [], "product_id": []}
+        return hot_keys_by_column(self._hot_source, ["customer_id", "product_id"])
+
     @cached_property
     def hot_customers(self) -> list:
-        """Customers with more rows than one task should join alone."""
-        return hot_keys(self._hot_source, "customer_id") if self.split_hot_keys else []
+        """Customers with more rows than one task should join alone (one counting pass for both)."""
+        return self._hot_lookups["customer_id"]
 
     @cached_property
     def hot_products(self) -> list:
-        return hot_keys(self._hot_source, "product_id") if self.split_hot_keys else []
+        return self._hot_lookups["product_id"]
 
     @cached_property
     def fact_rows(self) -> DataFrame:
