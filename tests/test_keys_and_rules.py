@@ -2,7 +2,6 @@
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from tidemark.functions import parse_iso_timestamp, surrogate_key, to_price
 from tidemark.operators.quality import DROP, FAIL, WARN, ExpectationFailed, Rule, expect_or_drop, failed_rules, rule_counts

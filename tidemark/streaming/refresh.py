@@ -59,6 +59,7 @@ COMMENTS = {
     "monthly_product_sales": "Delivered units and revenue per product and month of order date.",
     **maintain.COMMENTS,
 }
+CUSTOMER_HISTORY_NAME, PRODUCT_HISTORY_NAME = maintain.CUSTOMER_HISTORY, maintain.PRODUCT_HISTORY
 FEED_PATH = r"((order_events|customer_changes|product_changes)/[^/]+/[^/]+)$"
 
 
@@ -147,7 +148,9 @@ def refresh_gold(store: TableStore, date_start: str = dimensions.DATE_SPINE_STAR
         dim_customer=store.read("dim_customer"),
         dim_product=store.read("dim_product"),
     )
-    store.write("fact_order_items", stored.fact_order_items, "gold", COMMENTS["fact_order_items"])
+    # Clustered by date key: a month's query then skips row groups by their min/max statistics.
+    fact = stored.fact_order_items.sortWithinPartitions("order_date_key")
+    store.write("fact_order_items", fact, "gold", COMMENTS["fact_order_items"])
     stored.__dict__["fact_order_items"] = store.read("fact_order_items")
     store.write(
         "monthly_product_sales",
@@ -199,3 +202,18 @@ def refresh_order_model(
     ):
         refresh_gold(store)
     return table_counts(store)
+
+
+def read_gold(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """The stored gold tables (and silver ones) by name, for reports over the warehouse.
+
+    For example ``reports.product_sales_last_month(g["fact_order_items"], g["dim_date"],
+    g["dim_product"], as_of)`` answers the best-seller question without refolding events.
+    """
+    store = TableStore(spark, warehouse_dir)
+    tables = {name: store.read(name) for name in TABLES if store.exists(name)}
+    if CUSTOMER_HISTORY_NAME in tables:
+        tables[CUSTOMER_HISTORY_NAME] = maintain.read_customer_history(store)
+    if PRODUCT_HISTORY_NAME in tables:
+        tables[PRODUCT_HISTORY_NAME] = maintain.read_product_history(store)
+    return tables
