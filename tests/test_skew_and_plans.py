@@ -64,3 +64,24 @@ def test_history_with_split_keys_matches(spark):
                 assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (sf, name)
     finally:
         spark.conf.unset("tidemark.skew.rowsPerTask")
+
+
+def test_previous_version_reports_with_split_keys_match(spark):
+    from tidemark.plans import histories
+
+    m = OrderModel.from_tables(spark, data_dir("odd"), split_hot_keys=False)
+    plain = {
+        "moves": histories.customer_region_moves(m.customer_history),
+        "prices": histories.price_change_log(m.product_history),
+    }
+    spark.conf.set("tidemark.skew.rowsPerTask", "3")
+    try:
+        split = {
+            "moves": histories.customer_region_moves(m.customer_history),
+            "prices": histories.price_change_log(m.product_history),
+        }
+        for name in plain:
+            a, b = plain[name], split[name]
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    finally:
+        spark.conf.unset("tidemark.skew.rowsPerTask")

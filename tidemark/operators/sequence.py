@@ -36,6 +36,24 @@ def next_in_key(
     order = F.col(seq).asc_nulls_first()
     if not hot:
         return df.withColumn(out, F.lead(seq).over(Window.partitionBy(key).orderBy(order)))
+    tagged = _chunked(df, key, seq, hot)
+
+    cold = tagged.filter(F.col("_chunk") == -1).drop("_chunk")
+    cold = cold.withColumn(out, F.lead(seq).over(Window.partitionBy(key).orderBy(order)))
+
+    ranged = tagged.filter(F.col("_chunk") >= 0)
+    within = ranged.withColumn("_lead", F.lead(seq).over(Window.partitionBy(key, "_chunk").orderBy(order)))
+    firsts = ranged.groupBy(key, "_chunk").agg(F.min(seq).alias("_first"))
+    following = firsts.withColumn(
+        "_next_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_chunk"))
+    ).select(key, "_chunk", "_next_first")
+    hot_rows = within.join(F.broadcast(following), [key, "_chunk"], "left")
+    hot_rows = hot_rows.withColumn(out, F.coalesce("_lead", "_next_first")).drop("_lead", "_next_first", "_chunk")
+    return cold.unionByName(hot_rows)
+
+
+def _chunked(df: DataFrame, key: str, seq: str, hot: Sequence[tuple[object, int]]) -> DataFrame:
+    """Tag rows of hot keys with ``_chunk`` (their sequence range); other keys get -1."""
     spark = df.sparkSession
     key_type = df.schema[key].dataType.simpleString()
     seq_type = df.schema[seq].dataType.simpleString()
@@ -56,17 +74,41 @@ def next_in_key(
     )
     tagged = df.join(F.broadcast(bounds), key, "left")
     chunk = F.coalesce(F.size(F.filter("_bounds", lambda b: b <= value)), F.lit(0))
-    tagged = tagged.withColumn("_chunk", F.when(F.col("_bounds").isNull(), F.lit(-1)).otherwise(chunk)).drop("_bounds")
+    return tagged.withColumn("_chunk", F.when(F.col("_bounds").isNull(), F.lit(-1)).otherwise(chunk)).drop("_bounds")
 
-    cold = tagged.filter(F.col("_chunk") == -1).drop("_chunk")
-    cold = cold.withColumn(out, F.lead(seq).over(Window.partitionBy(key).orderBy(order)))
 
+def previous_in_key(
+    df: DataFrame, key: str, seq: str, columns: Sequence[str], hot: Sequence[tuple[object, int]] | None = None
+) -> DataFrame:
+    """Add ``_has_prev`` and ``_prev_{c}``: the previous row of the key by ``seq`` (NULL first).
+
+    Rows are distinct per ``(key, seq)``. Hot keys are cut into sequence ranges
+    as in ``next_in_key``; the first row of a range takes the last row of the
+    key's previous non-empty range from a table with one row per range.
+    """
+    order = F.col(seq).asc_nulls_first()
+
+    def within(frame: DataFrame, part: list[str]) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy(order)
+        out = frame.withColumn("_first", F.row_number().over(w) == 1)
+        for c in columns:
+            out = out.withColumn(f"_prev_{c}", F.lag(c).over(w))
+        return out
+
+    if not hot:
+        out = within(df, [key])
+        return out.withColumn("_has_prev", ~F.col("_first")).drop("_first")
+    tagged = _chunked(df, key, seq, hot)
+    cold = within(tagged.filter(F.col("_chunk") == -1), [key]).withColumn("_has_prev", ~F.col("_first"))
     ranged = tagged.filter(F.col("_chunk") >= 0)
-    within = ranged.withColumn("_lead", F.lead(seq).over(Window.partitionBy(key, "_chunk").orderBy(order)))
-    firsts = ranged.groupBy(key, "_chunk").agg(F.min(seq).alias("_first"))
-    following = firsts.withColumn(
-        "_next_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_chunk"))
-    ).select(key, "_chunk", "_next_first")
-    hot_rows = within.join(F.broadcast(following), [key, "_chunk"], "left")
-    hot_rows = hot_rows.withColumn(out, F.coalesce("_lead", "_next_first")).drop("_lead", "_next_first", "_chunk")
-    return cold.unionByName(hot_rows)
+    lasts = ranged.groupBy(key, "_chunk").agg(F.max(F.struct(F.col(seq).isNotNull(), seq, *columns)).alias("_last"))
+    carried = lasts.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk"))).select(
+        key, "_chunk", "_carry"
+    )
+    hot_rows = within(ranged, [key, "_chunk"]).join(F.broadcast(carried), [key, "_chunk"], "left")
+    for c in columns:
+        hot_rows = hot_rows.withColumn(
+            f"_prev_{c}", F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_prev_{c}"))
+        )
+    hot_rows = hot_rows.withColumn("_has_prev", ~F.col("_first") | F.col("_carry").isNotNull()).drop("_carry")
+    return cold.drop("_first", "_chunk").unionByName(hot_rows.drop("_first", "_chunk"))

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import utc_date
 from tidemark.operators.changes import END, START, as_of, history_of
+from tidemark.operators.joins import hot_keys
+from tidemark.operators.sequence import previous_in_key
 
 
-def _previous(history: DataFrame, key: str, col: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col(START).asc_nulls_first())
-    return history.withColumn("_rank", F.row_number().over(w)).withColumn("_prev", F.lag(col).over(w))
+def _previous(history: DataFrame, key: str, col: str, split_hot_keys: bool = True) -> DataFrame:
+    """Each version with its key's previous version's ``col`` (``_prev``) and ``_has_prev``."""
+    hot = hot_keys(history, key) if split_hot_keys else None
+    v = previous_in_key(history, key, START, [col], hot)
+    return v.withColumnRenamed(f"_prev_{col}", "_prev")
 
 
 def customer_region_moves(history: DataFrame) -> DataFrame:
     """Customers moving region per month of the moving version's start (UTC)."""
     v = _previous(history, "customer_id", "region")
-    moves = v.filter(
-        (F.col("_rank") > 1) & ~F.col("region").eqNullSafe(F.col("_prev")) & F.col(START).isNotNull()
-    )
+    moves = v.filter(F.col("_has_prev") & ~F.col("region").eqNullSafe(F.col("_prev")) & F.col(START).isNotNull())
     day = utc_date(START)
     return moves.groupBy(
         F.year(day).alias("year"),
@@ -32,7 +34,7 @@ def customer_region_moves(history: DataFrame) -> DataFrame:
 def price_change_log(history: DataFrame) -> DataFrame:
     """Each product version whose price differs from the version before it."""
     v = _previous(history, "product_id", "list_price")
-    changes = v.filter((F.col("_rank") > 1) & ~F.col("list_price").eqNullSafe(F.col("_prev")))
+    changes = v.filter(F.col("_has_prev") & ~F.col("list_price").eqNullSafe(F.col("_prev")))
     pct = F.lit(100.0) * (F.col("list_price") - F.col("_prev")).cast("double") / F.col("_prev").cast("double")
     return changes.select(
         "product_id",
