@@ -85,3 +85,17 @@ def test_previous_version_reports_with_split_keys_match(spark):
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     finally:
         spark.conf.unset("tidemark.skew.rowsPerTask")
+
+
+def test_overlap_sweep_with_split_keys_matches(spark):
+    from tidemark.operators.audits import overlapping_pairs
+
+    rows = [("k", s, e) for s, e in [(0, 5), (1, 3), (2, 8), (5, 6), (6, 6), (9, None), (None, 1)]] + [("j", 0, 2), ("j", 2, None)]
+    df = spark.createDataFrame(
+        [(k, None if s is None else f"2025-01-{s + 1:02d}", None if e is None else f"2025-01-{e + 1:02d}") for k, s, e in rows],
+        "key string, s string, e string",
+    ).selectExpr("key", "CAST(s AS TIMESTAMP) AS __START_AT", "CAST(e AS TIMESTAMP) AS __END_AT")
+    plain = {r["key"]: r["overlapping_pairs"] for r in overlapping_pairs(df, "key").collect()}
+    split = {r["key"]: r["overlapping_pairs"] for r in overlapping_pairs(df, "key", [("k", 3), ("j", 2)]).collect()}
+    # k: (0,5)&(1,3), (0,5)&(2,8), (1,3)&(2,8), (2,8)&(5,6), (None,1)&(0,5); j: none
+    assert plain == split == {"k": 5, "j": 0}

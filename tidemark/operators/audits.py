@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import END, START
+from tidemark.operators.sequence import running_sum_in_key
 
 
-def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
+def overlapping_pairs(history: DataFrame, key: str, hot=None) -> DataFrame:
     """Per key, the number of version pairs whose ``[start, end)`` intervals overlap.
 
     Sweep: each interval contributes +1 at its start and -1 at its end (NULL
@@ -33,8 +34,7 @@ def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     edges = v.select(key, F.col("_s").alias("_t"), F.lit(1).alias("_d")).unionByName(
         v.select(key, F.col("_e").alias("_t"), F.lit(-1).alias("_d"))
     )
-    w = Window.partitionBy(key).orderBy("_t", "_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    active = edges.withColumn("_active", F.sum("_d").over(w))
+    active = running_sum_in_key(edges, key, "_t", "_d", "_d", "_active", hot)
     starts = active.filter(F.col("_d") == 1)
     return starts.groupBy(key).agg(F.sum(F.col("_active") - 1).alias("overlapping_pairs"))
 

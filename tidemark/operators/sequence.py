@@ -112,3 +112,41 @@ def previous_in_key(
         )
     hot_rows = hot_rows.withColumn("_has_prev", ~F.col("_first") | F.col("_carry").isNotNull()).drop("_carry")
     return cold.drop("_first", "_chunk").unionByName(hot_rows.drop("_first", "_chunk"))
+
+
+def running_sum_in_key(
+    df: DataFrame,
+    key: str,
+    order: str,
+    tie: str,
+    value: str,
+    out: str,
+    hot: Sequence[tuple[object, int]] | None = None,
+) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` over the key's rows ordered by (``order``, ``tie``).
+
+    ``order`` must be numeric and non-NULL. Hot keys are cut into ranges of
+    ``order`` (equal values stay together); a row's sum is its running sum
+    within the range plus the totals of the key's earlier ranges, which come
+    from a table with one row per range.
+    """
+    frame = (Window.unboundedPreceding, Window.currentRow)
+    if not hot:
+        w = Window.partitionBy(key).orderBy(order, tie).rowsBetween(*frame)
+        return df.withColumn(out, F.sum(value).over(w))
+    tagged = _chunked(df, key, order, hot)
+    cold = tagged.filter(F.col("_chunk") == -1)
+    cold = cold.withColumn(out, F.sum(value).over(Window.partitionBy(key).orderBy(order, tie).rowsBetween(*frame)))
+    ranged = tagged.filter(F.col("_chunk") >= 0)
+    totals = ranged.groupBy(key, "_chunk").agg(F.sum(value).alias("_total"))
+    before = totals.withColumn(
+        "_before",
+        F.coalesce(
+            F.sum("_total").over(Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select(key, "_chunk", "_before")
+    inner = Window.partitionBy(key, "_chunk").orderBy(order, tie).rowsBetween(*frame)
+    hot_rows = ranged.withColumn("_inner", F.sum(value).over(inner)).join(F.broadcast(before), [key, "_chunk"], "left")
+    hot_rows = hot_rows.withColumn(out, F.col("_inner") + F.col("_before")).drop("_inner", "_before")
+    return cold.drop("_chunk").unionByName(hot_rows.drop("_chunk"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import surrogate_key, to_price, utc_date
 from tidemark.operators.audits import duplicate_counts, lag_band, late_events, overlapping_pairs
 from tidemark.operators.changes import END, scd1
+from tidemark.operators.joins import hot_keys
 from tidemark.operators.quality import failed_rules, rejected
 from tidemark.plans import feeds
 from tidemark.plans.dimensions import CUSTOMER_DELETE, CUSTOMER_TIE_BREAK, PRODUCT_TIE_BREAK
@@ -125,7 +126,7 @@ def history_audit_one(
     per_key = history.groupBy(key).agg(
         F.count(F.lit(1)).alias("_versions"), F.count_if(F.col(END).isNull()).alias("_open")
     )
-    pairs = overlapping_pairs(history, key)
+    pairs = overlapping_pairs(history, key, hot_keys(history, key))
     latest = _latest_events(valid, key, tie_break, delete_when)
     opened = history.filter(F.col(END).isNull()).select(key, *[F.col(c).alias(f"_o_{c}") for c in values])
     opened = opened.withColumn("_has_open", F.lit(True))

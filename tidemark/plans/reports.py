@@ -65,7 +65,8 @@ def global_position(df: DataFrame, group: list[str], group_order: list[Column],
     """
     w = Window.partitionBy(*group).orderBy(*within)
     numbered = df.withColumn("_in_group", F.row_number().over(w))
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    # Sizes come from the numbered rows, so both branches share the window's shuffle.
+    sizes = numbered.groupBy(*group).agg(F.max("_in_group").alias("_n"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1))
     )
