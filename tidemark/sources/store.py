@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -65,6 +65,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.buckets = int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
         self._known: dict[str, list[dict]] = {}
+        self._loaded = False
 
     # commit log
     def _commits(self, name: str) -> list[dict]:
@@ -73,18 +74,25 @@ class TableStore:
         Two writers cannot both add the same commit (its folder is created
         only if absent), so a stale view makes a writer fail, never overwrite.
         """
-        if name in self._known:
-            return self._known[name]
-        path = f"{self.root}/{name}/_commits"
+        if not self._loaded:
+            self._load()
+        return self._known.setdefault(name, [])
+
+    def _load(self) -> None:
+        """Read the commit records of every table under the root in one pass."""
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{path}/*").collect()
+            raw = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/*/_commits/*")
+            rows = raw.withColumn("_table", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -4)).collect()
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                rows = []
-            else:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-        self._known[name] = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-        return self._known[name]
+            rows = []
+        for r in rows:
+            record = r.asDict()
+            self._known.setdefault(record.pop("_table"), []).append(record)
+        for commits in self._known.values():
+            commits.sort(key=lambda c: c["seq"])
+        self._loaded = True
 
     def latest(self, name: str) -> dict | None:
         commits = self._commits(name)
@@ -124,11 +132,15 @@ class TableStore:
     ) -> dict:
         """Write a new version of ``name``; commit it only if every fail rule holds on it."""
         seq, version = self._next(name)
-        writer = df.write.mode("errorifexists")
+        seen = Observation(f"{name}-{seq}")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
-        rows = expect_or_fail(self.spark.read.parquet(version), name, fail_rules)
+        if fail_rules:
+            rows = expect_or_fail(self.spark.read.parquet(version), name, fail_rules)
+        else:
+            rows = int(seen.get["rows"])
         record = dict(
             seq=seq,
             version=version,
@@ -165,8 +177,9 @@ class TableStore:
             return prev
         parts = json.loads(prev["buckets"]) if prev else []
         seq, version = self._next(name)
-        df.write.mode("errorifexists").parquet(version)
-        added = self.spark.read.parquet(version).count()
+        seen = Observation(f"{name}-{seq}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+        added = int(seen.get["rows"])
         if added:
             parts.append(version)
         record = dict(
@@ -231,9 +244,12 @@ class TableStore:
         mapping = self._mapping(prev)
         seq, version = self._next(name)
         tagged = df.withColumn(BUCKET, bucket_of(key, self.buckets))
-        tagged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
-        written = self.spark.read.parquet(version)
-        present = {r[BUCKET]: r["n"] for r in written.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()}
+        # Rows per touched bucket, counted while writing (one count per bucket, at most ``buckets``).
+        seen = Observation(f"{name}-{seq}")
+        counts = [F.count_if(F.col(BUCKET) == b).alias(f"b{b}") for b in sorted(touched)] or [F.count(F.lit(1))]
+        tagged.observe(seen, *counts).write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+        metrics = seen.get
+        present = {b: int(metrics[f"b{b}"]) for b in sorted(touched) if metrics.get(f"b{b}", 0)}
         for b in touched:
             mapping.pop(b, None)
         for b, n in present.items():
