@@ -43,3 +43,19 @@ def test_last_month_queries_with_data(spark, ducks):
         assert [r["rank"] for r in top] == list(range(1, len(full) + 1))
         best = jobs.most_sold_product_last_month(spark, data_dir(sf), as_of=dt.date(2026, 3, 15)).collect()
         assert best[0]["product_id"] == full[0]["product_id"]
+
+
+def test_open_order_aging_bands(spark, ducks):
+    import datetime as dt
+
+    from tidemark.plans.reference_sql import open_order_aging
+
+    at = dt.datetime(2026, 6, 15, 12, 0, tzinfo=dt.timezone.utc)
+    sql = open_order_aging("TIMESTAMPTZ '2026-06-15 12:00:00+00'")
+    for sf in SAMPLES:
+        df = jobs.open_order_aging(spark, data_dir(sf), as_of=at)
+        cols = df.columns
+        got = spark_rows(df, cols)
+        assert len(got) == 4
+        _, _, a, b = diff(got, duck_rows(ducks[sf], sql, cols))
+        assert (a, b) == (0, 0)

@@ -482,3 +482,16 @@ QUERIES["history_audit"] = (
     + " UNION ALL "
     + _history_audit("product", "ph", "product_id", ["product_name", "category", "list_price"], "product_latest")
 )
+
+def open_order_aging(as_of: str = "now()") -> str:
+    """In-progress orders by age band in whole days at ``as_of`` (an SQL timestamp expression)."""
+    return _with(
+        "SELECT age_band, count(*) AS orders, CAST(sum(item_count) AS BIGINT) AS items, "
+        "min(order_date) AS oldest_order_date FROM (SELECT *, CASE "
+        "WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7' WHEN age <= 30 THEN '8-30' ELSE '31+' END AS age_band "
+        f"FROM (SELECT *, floor((epoch_us({as_of}) - epoch_us(order_date)) / 86400000000) AS age FROM silver_orders "
+        f"WHERE order_status = 'In Progress' AND order_date <= {as_of})) GROUP BY age_band"
+    )
+
+
+QUERIES["open_order_aging"] = open_order_aging()
