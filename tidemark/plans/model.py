@@ -20,7 +20,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.joins import hot_keys, hot_keys_by_column
+from tidemark.operators.joins import hot_keys, hot_keys_by_column, rows_per_task
 from tidemark.plans import dimensions, facts, feeds, orders, sales
 from tidemark.sources.tables import read_table
 
@@ -93,12 +93,14 @@ class OrderModel:
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        hot = hot_keys(self.valid_customer_changes, "customer_id") if self.split_hot_keys else None
+        big = self._may_have_hot_keys(self.bronze_customer_changes)
+        hot = hot_keys(self.valid_customer_changes, "customer_id") if big else None
         return dimensions.customer_history(self.valid_customer_changes, hot=hot)
 
     @cached_property
     def product_history(self) -> DataFrame:
-        hot = hot_keys(self.valid_product_changes, "product_id") if self.split_hot_keys else None
+        big = self._may_have_hot_keys(self.bronze_product_changes)
+        hot = hot_keys(self.valid_product_changes, "product_id") if big else None
         return dimensions.product_history(self.valid_product_changes, hot=hot)
 
     # gold
@@ -114,6 +116,18 @@ class OrderModel:
     def dim_product(self) -> DataFrame:
         return dimensions.dim_product(self.product_history)
 
+    def _may_have_hot_keys(self, raw: DataFrame | None) -> bool:
+        """False when the raw input has too few rows for any key to be hot (a proven bound).
+
+        Counting a stored table reads only file footers, so this is cheap; the
+        per-key counting pass then runs only on inputs large enough to need it.
+        """
+        if not self.split_hot_keys:
+            return False
+        if raw is None:
+            return True
+        return raw.count() > rows_per_task(self.spark)
+
     @property
     def _hot_source(self) -> DataFrame:
         # Raw valid events over-count items, so keys found hot there are a superset;
@@ -124,7 +138,8 @@ class OrderModel:
 
     @cached_property
     def _hot_lookups(self) -> dict:
-        if not self.split_hot_keys:
+        raw = self.bronze_order_events if self.bronze_order_events is not None else self.silver_order_items
+        if not self._may_have_hot_keys(raw):
             return {"customer_id": [], "product_id": []}
         return hot_keys_by_column(self._hot_source, ["customer_id", "product_id"])
 
