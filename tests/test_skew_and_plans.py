@@ -99,3 +99,17 @@ def test_overlap_sweep_with_split_keys_matches(spark):
     split = {r["key"]: r["overlapping_pairs"] for r in overlapping_pairs(df, "key", [("k", 3), ("j", 2)]).collect()}
     # k: (0,5)&(1,3), (0,5)&(2,8), (1,3)&(2,8), (2,8)&(5,6), (None,1)&(0,5); j: none
     assert plain == split == {"k": 5, "j": 0}
+
+
+def test_leaderboard_with_split_months_matches(spark):
+    from tidemark.plans import reports
+
+    monthly = OrderModel.from_tables(spark, data_dir("sf0.001")).monthly_product_sales
+    plain = reports.monthly_position(monthly, split_hot_keys=False)
+    spark.conf.set("tidemark.skew.rowsPerTask", "4")
+    try:
+        split = reports.monthly_position(monthly)
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+        assert sorted(r[0] for r in split.select("position").collect()) == list(range(1, monthly.count() + 1))
+    finally:
+        spark.conf.unset("tidemark.skew.rowsPerTask")

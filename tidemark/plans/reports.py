@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import hot_keys
+from tidemark.operators.sequence import running_sum_in_key
+
 from tidemark.plans.sales import delivered
 
 
@@ -55,36 +58,36 @@ def ranked(df: DataFrame, metric: str, n: int, rank_col: str | None = None, tie:
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def global_position(df: DataFrame, group: list[str], group_order: list[Column], within: list[Column]) -> DataFrame:
-    """1-based position in a total order sorted by ``group`` then ``within``.
+def monthly_position(monthly: DataFrame, split_hot_keys: bool = True) -> DataFrame:
+    """1-based position ordered by year and month descending, then units descending, then product_id.
 
-    Rows are numbered inside each group (one window per group) and shifted by
-    the number of rows in the groups before it. The per-group counts form a
-    table with one row per group, which is small when the groups are months,
-    so no task ever holds more than one group.
+    Within a month the position is a running count in (units descending,
+    product_id) order; a month with more rows than one task should hold is
+    cut into units ranges (``sequence.running_sum_in_key``). Months are then
+    shifted by the rows of the months after them, from a table with one row
+    per month (bounded by the calendar).
     """
-    w = Window.partitionBy(*group).orderBy(*within)
-    numbered = df.withColumn("_in_group", F.row_number().over(w))
-    # Sizes come from the numbered rows, so both branches share the window's shuffle.
-    sizes = numbered.groupBy(*group).agg(F.max("_in_group").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1))
-    )
-    offsets = offsets.select(*group, F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    joined = numbered.join(F.broadcast(offsets), group, "inner")
-    return joined.withColumn("position", (F.col("_offset") + F.col("_in_group")).cast("long")).drop(
-        "_offset", "_in_group"
+    keyed = monthly.withColumns(
+        {
+            "_m": (F.col("year") * 100 + F.col("month")).cast("int"),
+            "_neg_units": -F.col("total_units_sold"),
+            "_one": F.lit(1),
+        }
     )
+    hot = hot_keys(keyed, "_m") if split_hot_keys else None
+    numbered = running_sum_in_key(keyed, "_m", "_neg_units", "product_id", "_one", "_in_group", hot)
+    sizes = numbered.groupBy("_m").agg(F.max("_in_group").alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset", F.sum("_n").over(Window.orderBy(F.desc("_m")).rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_m", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    joined = numbered.join(F.broadcast(offsets), "_m", "inner")
+    position = (F.col("_offset") + F.col("_in_group")).cast("long")
+    return joined.withColumn("position", position).drop("_m", "_neg_units", "_one", "_in_group", "_offset")
 
 
 def monthly_leaderboard(monthly: DataFrame) -> DataFrame:
     """All monthly sales, newest month first, best seller first within each month."""
-    board = global_position(
-        monthly,
-        ["year", "month"],
-        [F.desc("year"), F.desc("month")],
-        [F.desc("total_units_sold"), F.asc("product_id")],
-    )
+    board = monthly_position(monthly)
     return board.select(
         "position",
         "year",
