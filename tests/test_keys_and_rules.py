@@ -61,3 +61,20 @@ def test_failing_rule_keeps_previous_version(spark, tmp_store):
         tmp_store.write("monthly", bad, "gold", "monthly", rule)
     assert sorted(r[0] for r in tmp_store.read("monthly").collect()) == [1, 2]
     assert tmp_store.tags("monthly") == ("gold", "monthly")
+
+
+def test_store_reopens_at_latest_versions(spark, tmp_path):
+    from tidemark.sources.store import TableStore
+
+    root = str(tmp_path / "wh")
+    first = TableStore(spark, root)
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    first.write("t1", df, "gold", "first")
+    first.write("t1", df.limit(1), "gold", "second")
+    first.write_buckets("t2", df, "v", first.touched_buckets(df, "v"), "silver", "keyed", batch_id=7)
+    first.append("t3", df, "bronze", "parts", batch_id=3)
+    first.append("t3", df, "bronze", "parts", batch_id=3)
+    again = TableStore(spark, root)
+    assert again.tags("t1") == ("gold", "second") and again.read("t1").count() == 1
+    assert again.last_batch("t2") == 7 and again.read("t2").count() == 2
+    assert again.read("t3").count() == 2 and not again.exists("missing")

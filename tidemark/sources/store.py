@@ -79,19 +79,31 @@ class TableStore:
         return self._known.setdefault(name, [])
 
     def _load(self) -> None:
-        """Read the commit records of every table under the root in one pass."""
+        """Read the latest commit record of every table under the root.
+
+        Commit files are listed by path only (their contents are not read);
+        the newest per table is then read, so loading does not grow with the
+        number of commits a long-running stream has made.
+        """
         try:
-            raw = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/*/_commits/*")
-            rows = raw.withColumn("_table", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -4)).collect()
+            listing = (
+                self.spark.read.format("binaryFile")
+                .load(f"{self.root}/*/_commits/*/*.json")
+                .select(F.col("path"))
+                .withColumn("_table", F.element_at(F.split("path", "/"), -4))
+                .withColumn("_seq", F.element_at(F.split("path", "/"), -2).cast("long"))
+            )
+            newest = listing.groupBy("_table").agg(F.max(F.struct("_seq", "path")).alias("_m")).collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            rows = []
-        for r in rows:
-            record = r.asDict()
-            self._known.setdefault(record.pop("_table"), []).append(record)
-        for commits in self._known.values():
-            commits.sort(key=lambda c: c["seq"])
+            newest = []
+        if newest:
+            paths = {r["_m"]["path"]: r["_table"] for r in newest}
+            raw = self.spark.read.schema(COMMIT_SCHEMA).json(list(paths))
+            for r in raw.withColumn("_path", F.col("_metadata.file_path")).collect():
+                record = r.asDict()
+                self._known[paths[record.pop("_path")]] = [record]
         self._loaded = True
 
     def latest(self, name: str) -> dict | None:
