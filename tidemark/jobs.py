@@ -11,14 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.functions import utc_date
 from tidemark.operators.quality import rule_counts
-from tidemark.plans import approx, audits, feeds, fulfilment, histories, reports
-from tidemark.plans.facts import region_in_force
+from tidemark.plans import approx, audits, feeds, fulfilment, histories, reports, sales
 from tidemark.plans.model import OrderModel
-from tidemark.plans.sales import delivered
 from tidemark.session import run_dir
 from tidemark.sources import lines
 from tidemark.sources.landing import land_events, land_snapshot_changes, read_landed
@@ -178,16 +174,7 @@ def price_restatement_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 def monthly_region_sales_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
-    rows = delivered(m.fact_rows).filter(F.col("order_date").isNotNull())
-    with_region = region_in_force(rows, m.customer_history, m.hot_customers)
-    day = utc_date("order_date")
-    return with_region.groupBy(
-        F.year(day).alias("year"), F.month(day).alias("month"), F.col("region_then").alias("region")
-    ).agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.sum("quantity").cast("long").alias("total_units_sold"),
-        F.sum("line_amount").alias("total_revenue"),
-    )
+    return sales.monthly_region_sales_point_in_time(m.fact_rows, m.customer_history, m.hot_customers)
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:

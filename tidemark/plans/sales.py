@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import utc_date
+from tidemark.plans.facts import region_in_force
+
 MONTHLY_COLUMNS = (
     "year",
     "month",
@@ -53,3 +56,22 @@ def monthly_product_sales(fact: DataFrame, dates: DataFrame, products: DataFrame
 def monthly_sales_point_in_time(pit_fact: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
     """As ``monthly_product_sales`` with revenue at the price in force on each order date."""
     return _monthly(pit_fact, dates, products).select(*PIT_MONTHLY_COLUMNS)
+
+
+def monthly_region_sales_point_in_time(fact_rows: DataFrame, customer_history: DataFrame, hot_customers=None) -> DataFrame:
+    """Delivered units, revenue and orders per order month and the customer's region at order time.
+
+    The region is that of the customer version in force at the order date
+    (unknown, deleted or not yet created customers give NULL); rows without an
+    order date are left out.
+    """
+    rows = delivered(fact_rows).filter(F.col("order_date").isNotNull())
+    with_region = region_in_force(rows, customer_history, hot_customers)
+    day = utc_date("order_date")
+    return with_region.groupBy(
+        F.year(day).alias("year"), F.month(day).alias("month"), F.col("region_then").alias("region")
+    ).agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("quantity").cast("long").alias("total_units_sold"),
+        F.sum("line_amount").alias("total_revenue"),
+    )
