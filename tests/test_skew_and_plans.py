@@ -113,3 +113,8 @@ def test_leaderboard_with_split_months_matches(spark):
         assert sorted(r[0] for r in split.select("position").collect()) == list(range(1, monthly.count() + 1))
     finally:
         spark.conf.unset("tidemark.skew.rowsPerTask")
+
+
+def test_fact_folds_items_once(spark):
+    text = plan(jobs.fact_order_items(spark, data_dir("sf0.001")))
+    assert text.count("partial_max(struct(event_time") == 1
