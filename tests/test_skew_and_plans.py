@@ -118,3 +118,27 @@ def test_leaderboard_with_split_months_matches(spark):
 def test_fact_folds_items_once(spark):
     text = plan(jobs.fact_order_items(spark, data_dir("sf0.001")))
     assert text.count("partial_max(struct(event_time") == 1
+
+
+def test_version_numbering_and_merges_with_split_keys_match(spark, tmp_path):
+    from tidemark.plans import feeds, histories
+    from tidemark.sources.store import TableStore
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming import maintain
+
+    m = OrderModel.from_tables(spark, data_dir("odd"), split_hot_keys=False)
+    plain = histories.customer_version_history(m.customer_history, "C0000000001", split_hot_keys=False)
+    changes = read_table(spark, data_dir("odd"), "customer_changes")
+    spark.conf.set("tidemark.skew.rowsPerTask", "3")
+    try:
+        split = histories.customer_version_history(m.customer_history, "C0000000001")
+        assert plain.count() > 3
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+        store = TableStore(spark, str(tmp_path / "wh"))
+        halves = changes.randomSplit([0.5, 0.5], seed=7)
+        for part in halves:
+            maintain.merge_customer_history(store, feeds.valid_customer_changes(part))
+        merged = maintain.read_customer_history(store)
+        assert merged.exceptAll(m.customer_history).count() == 0 and m.customer_history.exceptAll(merged).count() == 0
+    finally:
+        spark.conf.unset("tidemark.skew.rowsPerTask")

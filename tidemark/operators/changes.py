@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import next_in_key
+from tidemark.operators.sequence import next_in_key, running_sum_in_key
 
 START, END = "__START_AT", "__END_AT"
 
@@ -110,7 +110,14 @@ def as_of(history: DataFrame, at) -> DataFrame:
     return history.filter(in_force(F.col(START), F.col(END), at_col))
 
 
-def history_of(history: DataFrame, key: str, value: str) -> DataFrame:
-    """All versions of one key in time order, numbered from 1 (a NULL start first)."""
-    w = Window.partitionBy(key).orderBy(F.col(START).asc_nulls_first())
-    return history.filter(F.col(key) == F.lit(value)).withColumn("version_no", F.row_number().over(w))
+def history_of(history: DataFrame, key: str, value: str, hot: Sequence[tuple[object, int]] | None = None) -> DataFrame:
+    """All versions of one key in time order, numbered from 1 (a NULL start first).
+
+    The numbering is a running count over the start time; a key listed in
+    ``hot`` is numbered range by range, so its versions are not sorted in one task.
+    """
+    versions = history.filter(F.col(key) == F.lit(value)).withColumns(
+        {"_start": F.coalesce(F.unix_micros(START), F.lit(-(2**62))), "_one": F.lit(1)}
+    )
+    numbered = running_sum_in_key(versions, key, "_start", "_start", "_one", "version_no", hot)
+    return numbered.drop("_start", "_one")

@@ -53,8 +53,10 @@ def products_as_of(history: DataFrame, at) -> DataFrame:
     return as_of(history, at).select("product_id", "product_name", "category", "list_price", START, END)
 
 
-def customer_version_history(history: DataFrame, customer_id: str) -> DataFrame:
-    versions = history_of(history, "customer_id", customer_id)
+def customer_version_history(history: DataFrame, customer_id: str, split_hot_keys: bool = True) -> DataFrame:
+    one = history.filter(F.col("customer_id") == F.lit(customer_id))
+    hot = hot_keys(one, "customer_id") if split_hot_keys else None
+    versions = history_of(history, "customer_id", customer_id, hot)
     return versions.select(
         F.col("version_no").cast("int"), "customer_id", "name", "email", "region", START, END
     )

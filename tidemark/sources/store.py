@@ -280,6 +280,11 @@ class TableStore:
         )
         return self._commit(name, record)
 
+    def bucket_rows(self, name: str, buckets: set[int]) -> int:
+        """Rows stored in the given buckets, from the commit record (no scan)."""
+        mapping = self._mapping(self.latest(name))
+        return sum(n for b, (_, n) in mapping.items() if b in buckets)
+
     def touched_buckets(self, df: DataFrame, key: str) -> set[int]:
         """Buckets holding the keys of ``df`` (at most ``buckets`` values)."""
         rows = df.select(bucket_of(key, self.buckets).alias("b")).distinct().collect()

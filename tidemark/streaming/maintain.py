@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import hot_keys, rows_per_task
 from tidemark.plans import dimensions, orders
 from tidemark.sources.store import TableStore
 
@@ -86,6 +87,13 @@ def merge_items_with_counts(store: TableStore, valid_events: DataFrame, counts_t
     store.write(counts_table, snapshot, "gold", "Current items and units per item status.", batch_id=batch_id)
 
 
+def _hot(store: TableStore, name: str, touched: set[int], rows: DataFrame, key: str):
+    """Hot keys of a re-fold, counted only when the stored rows of its buckets could hold one."""
+    if store.bucket_rows(name, touched) <= rows_per_task(store.spark):
+        return None
+    return hot_keys(rows, key)
+
+
 def merge_customer_history(store: TableStore, valid_changes: DataFrame, batch_id: int | None = None) -> dict | None:
     """Fold validated customer changes into the stored history (delete markers kept)."""
     events = valid_changes.select(*CUSTOMER_EVENT_COLUMNS)
@@ -94,7 +102,8 @@ def merge_customer_history(store: TableStore, valid_changes: DataFrame, batch_id
         return None
     stored_schema = dimensions.customer_history(events, keep_deletes=True).schema
     old = store.read_buckets(CUSTOMER_HISTORY, stored_schema, touched).select(*CUSTOMER_EVENT_COLUMNS)
-    merged = dimensions.customer_history(old.unionByName(events), keep_deletes=True)
+    both = old.unionByName(events)
+    merged = dimensions.customer_history(both, keep_deletes=True, hot=_hot(store, CUSTOMER_HISTORY, touched, both, "customer_id"))
     return store.write_buckets(
         CUSTOMER_HISTORY, merged, "customer_id", touched, "silver", COMMENTS[CUSTOMER_HISTORY], batch_id
     )
@@ -108,7 +117,8 @@ def merge_product_history(store: TableStore, valid_changes: DataFrame, batch_id:
         return None
     stored_schema = dimensions.product_history(events, keep_operation=True).schema
     old = store.read_buckets(PRODUCT_HISTORY, stored_schema, touched).select(*PRODUCT_EVENT_COLUMNS)
-    merged = dimensions.product_history(old.unionByName(events), keep_operation=True)
+    both = old.unionByName(events)
+    merged = dimensions.product_history(both, keep_operation=True, hot=_hot(store, PRODUCT_HISTORY, touched, both, "product_id"))
     return store.write_buckets(
         PRODUCT_HISTORY, merged, "product_id", touched, "silver", COMMENTS[PRODUCT_HISTORY], batch_id
     )
