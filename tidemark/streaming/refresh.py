@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import hot_keys, rows_per_task
 from tidemark.plans import dimensions, feeds, orders
 from tidemark.plans.model import OrderModel
 from tidemark.schemas import FEEDS
@@ -104,6 +105,13 @@ def _ingest_batch(store: TableStore, full: bool):
     return handle
 
 
+def _replay_hot(store: TableStore, feed: str, events: DataFrame, key: str):
+    """Hot keys of a replayed feed, counted only if its bronze table could hold one."""
+    if store.rows(BRONZE[feed]) <= rows_per_task(store.spark):
+        return None
+    return hot_keys(events, key)
+
+
 def _replay_silver(store: TableStore) -> None:
     """Fold every bronze row again and replace all buckets of the silver tables."""
     every = set(range(store.buckets))
@@ -112,12 +120,14 @@ def _replay_silver(store: TableStore) -> None:
         items = orders.silver_order_items(feeds.valid_order_events(bronze["order_events"]))
         store.write_buckets(maintain.ITEMS, items, "order_item_id", every, "silver", COMMENTS[maintain.ITEMS])
     if "customer_changes" in bronze:
-        events = feeds.valid_customer_changes(bronze["customer_changes"])
-        hist = dimensions.customer_history(events.select(*maintain.CUSTOMER_EVENT_COLUMNS), keep_deletes=True)
+        events = feeds.valid_customer_changes(bronze["customer_changes"]).select(*maintain.CUSTOMER_EVENT_COLUMNS)
+        hot = _replay_hot(store, "customer_changes", events, "customer_id")
+        hist = dimensions.customer_history(events, keep_deletes=True, hot=hot)
         store.write_buckets(maintain.CUSTOMER_HISTORY, hist, "customer_id", every, "silver", COMMENTS["customer_history"])
     if "product_changes" in bronze:
-        events = feeds.valid_product_changes(bronze["product_changes"])
-        hist = dimensions.product_history(events.select(*maintain.PRODUCT_EVENT_COLUMNS), keep_operation=True)
+        events = feeds.valid_product_changes(bronze["product_changes"]).select(*maintain.PRODUCT_EVENT_COLUMNS)
+        hot = _replay_hot(store, "product_changes", events, "product_id")
+        hist = dimensions.product_history(events, keep_operation=True, hot=hot)
         store.write_buckets(maintain.PRODUCT_HISTORY, hist, "product_id", every, "silver", COMMENTS["product_history"])
 
 
