@@ -152,7 +152,11 @@ def top_product_by_revenue_last_month(
 
 
 def monthly_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_leaderboard(_model(spark, tables_dir).monthly_product_sales)
+    m = _model(spark, tables_dir)
+    # A month has one row per product sold, and there are no more products than
+    # product change rows: below one task's worth of those, no month can be hot.
+    split = m.may_have_hot_keys(m.bronze_product_changes)
+    return reports.monthly_leaderboard(m.monthly_product_sales, split)
 
 
 def latest_month_best_seller(spark: SparkSession, tables_dir: str) -> DataFrame:

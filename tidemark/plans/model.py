@@ -93,13 +93,13 @@ class OrderModel:
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        big = self._may_have_hot_keys(self.bronze_customer_changes)
+        big = self.may_have_hot_keys(self.bronze_customer_changes)
         hot = hot_keys(self.valid_customer_changes, "customer_id") if big else None
         return dimensions.customer_history(self.valid_customer_changes, hot=hot)
 
     @cached_property
     def product_history(self) -> DataFrame:
-        big = self._may_have_hot_keys(self.bronze_product_changes)
+        big = self.may_have_hot_keys(self.bronze_product_changes)
         hot = hot_keys(self.valid_product_changes, "product_id") if big else None
         return dimensions.product_history(self.valid_product_changes, hot=hot)
 
@@ -116,7 +116,7 @@ class OrderModel:
     def dim_product(self) -> DataFrame:
         return dimensions.dim_product(self.product_history)
 
-    def _may_have_hot_keys(self, raw: DataFrame | None) -> bool:
+    def may_have_hot_keys(self, raw: DataFrame | None) -> bool:
         """False when the raw input has too few rows for any key to be hot (a proven bound).
 
         Counting a stored table reads only file footers, so this is cheap; the
@@ -139,7 +139,7 @@ class OrderModel:
     @cached_property
     def _hot_lookups(self) -> dict:
         raw = self.bronze_order_events if self.bronze_order_events is not None else self.silver_order_items
-        if not self._may_have_hot_keys(raw):
+        if not self.may_have_hot_keys(raw):
             return {"customer_id": [], "product_id": []}
         return hot_keys_by_column(self._hot_source, ["customer_id", "product_id"])
 

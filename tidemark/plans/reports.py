@@ -75,7 +75,11 @@ def monthly_position(monthly: DataFrame, split_hot_keys: bool = True) -> DataFra
         }
     )
     hot = hot_keys(keyed, "_m") if split_hot_keys else None
-    numbered = running_sum_in_key(keyed, "_m", "_neg_units", "product_id", "_one", "_in_group", hot)
+    if hot:
+        numbered = running_sum_in_key(keyed, "_m", "_neg_units", "product_id", "_one", "_in_group", hot)
+    else:
+        w = Window.partitionBy("_m").orderBy("_neg_units", "product_id")
+        numbered = keyed.withColumn("_in_group", F.row_number().over(w))
     sizes = numbered.groupBy("_m").agg(F.max("_in_group").alias("_n"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy(F.desc("_m")).rowsBetween(Window.unboundedPreceding, -1))
@@ -85,9 +89,9 @@ def monthly_position(monthly: DataFrame, split_hot_keys: bool = True) -> DataFra
     return joined.withColumn("position", position).drop("_m", "_neg_units", "_one", "_in_group", "_offset")
 
 
-def monthly_leaderboard(monthly: DataFrame) -> DataFrame:
+def monthly_leaderboard(monthly: DataFrame, split_hot_keys: bool = True) -> DataFrame:
     """All monthly sales, newest month first, best seller first within each month."""
-    board = monthly_position(monthly)
+    board = monthly_position(monthly, split_hot_keys)
     return board.select(
         "position",
         "year",
