@@ -9,8 +9,8 @@ from tidemark.sources.tables import read_table
 
 
 def test_held_out_documents(spark):
-    labels = read_table(spark, data_dir("sf0.01"), "labels").dropDuplicates(["doc_id"])
-    scored = document_toxicity(spark, data_dir("sf0.01")).join(labels, "doc_id").filter("held_out").collect()
+    labels = read_table(spark, data_dir("sf0.1"), "labels").dropDuplicates(["doc_id"])
+    scored = document_toxicity(spark, data_dir("sf0.1")).join(labels, "doc_id").filter("held_out").collect()
     right = [r.predicted == r.toxic for r in scored]
     assert len(right) > 100 and sum(right) / len(right) >= 0.97
 

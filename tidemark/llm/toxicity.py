@@ -3,12 +3,13 @@
 A document is a bag of sentences and is toxic if any of them is: sentence
 probabilities are combined by noisy-or, and only that combination is held
 against the labels, so training itself finds which sentences offend. A
-sentence's score is a sum of its words' weights, so scoring needs one small
-table and streams over whole texts.
+sentence's score is a sum of weights for its words and for how they begin, as
+insults are inflected and compounded. Scoring streams over whole texts.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -20,12 +21,16 @@ from tidemark.llm.arrow_text import with_text_columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SAMPLE_ROWS = 4_000
+SAMPLE_ROWS = 2_000
 """Labelled documents of each label to learn from."""
 SAMPLE_CHARS = 20_000
 """Longer documents are not learnt from; they are scored like all others."""
 MIN_DOCUMENTS = 5
-"""A word needs this many learnt documents to get a weight."""
+"""A word or beginning needs this many learnt documents to get a weight."""
+BEGINNINGS = range(4, 8)
+"""Lengths, in bytes, of the beginnings that count."""
+CACHE_SIZE = 300_000
+"""Word scores a worker keeps before it starts its cache anew."""
 
 #: Maps UTF-8 bytes one to one: letters to lower case, sentence ends to line feeds, other ASCII but digits to blanks.
 SENTENCE_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 10 if b in b".!?\n" else 32 for b in range(256))
@@ -36,6 +41,11 @@ def sentences(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(SENTENCE_BYTES).split(b"\n")
 
 
+def features(word: bytes) -> list[bytes]:
+    """The word itself, marked by a blank, and its beginnings."""
+    return [word + b" ", *(word[:n] for n in BEGINNINGS if n <= len(word))]
+
+
 def balanced_sample(docs: DataFrame, labels: DataFrame, text: str, key: str, label: str, rows: int = SAMPLE_ROWS) -> list[tuple[bytes, int]]:
     """Up to ``rows`` documents of each label, chosen by a hash of the key.
 
@@ -52,8 +62,8 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, text: str, key: str, lab
     return [(r[1].encode(), r[2]) for r in rows_]
 
 
-def train(sample: list[tuple[bytes, int]], epochs: int = 60, batch: int = 256, rate: float = 0.1, decay: float = 1e-4) -> tuple[dict[bytes, float], float]:
-    """Word weights and the bias of a sentence's log odds.
+def train(sample: list[tuple[bytes, int]], steps: int = 500, batch: int = 128, rate: float = 0.1, decay: float = 1e-4) -> tuple[dict[bytes, float], float]:
+    """Feature weights and the bias of a sentence's log odds.
 
     With p(s) the sigmoid of a sentence's score, a document is toxic with
     1 - product(1 - p(s)). Adam minimises the log loss of that; ``decay`` pulls
@@ -63,7 +73,7 @@ def train(sample: list[tuple[bytes, int]], epochs: int = 60, batch: int = 256, r
     seen: list[int] = []
     docs = []
     for text, _ in sample:
-        bags = [{vocabulary.setdefault(w, len(vocabulary)) for w in s.split()} for s in sentences(text)]
+        bags = [[vocabulary.setdefault(f, len(vocabulary)) for w in set(s.split()) for f in features(w)] for s in sentences(text)]
         docs.append([b for b in bags if b])
         seen.extend({i for b in bags for i in b})
     labels = np.array([y for _, y in sample], float)
@@ -79,11 +89,12 @@ def train(sample: list[tuple[bytes, int]], epochs: int = 60, batch: int = 256, r
     mean, square, step = np.zeros_like(theta), np.zeros_like(theta), 0
     flat = []
     for bags in docs:
-        ids = [renumber[list(b)] for b in bags]
+        ids = [renumber[b] for b in bags]
         flat.append([i[i >= 0] for i in ids] or [np.empty(0, int)])
     rng = np.random.default_rng(0)
-    for _ in range(epochs):
-        for chosen in np.array_split(rng.permutation(len(flat)), max(1, len(flat) // batch)):
+    parts = max(1, len(flat) // batch)
+    for _ in range(-(-steps // parts)):
+        for chosen in np.array_split(rng.permutation(len(flat)), parts):
             bags = [b for d in chosen for b in flat[d]]
             owner = np.repeat(np.arange(len(chosen)), [len(flat[d]) for d in chosen])
             sentence = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
@@ -114,24 +125,28 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[bytes, float], float], tex
 
     def start():
         weights, bias = shared.value
-        weight = weights.get
-        known = weights.keys()
-        plain = float(np.logaddexp(0, bias))
-        least = float(np.log(flag / (1 - flag)))
+        least = math.log(flag / (1 - flag))
+        known: dict[bytes, float] = {}
+
+        def score(word: bytes) -> float:
+            found = known.get(word)
+            if found is None:
+                if len(known) >= CACHE_SIZE:
+                    known.clear()
+                found = known[word] = sum(weights.get(f, 0.0) for f in features(word))
+            return found
 
         def one(text: bytes | None) -> tuple[float, list]:
             none, at, found = 0.0, 0, []
             for s in sentences(text):
-                words = known & s.split()
+                words = set(s.split())
                 if words:
-                    score = bias + sum(map(weight, words))
-                    none += float(np.logaddexp(0, score))
-                    if score >= least:
+                    odds = bias + sum(map(score, words))
+                    none += max(odds, 0.0) + math.log1p(math.exp(-abs(odds)))
+                    if odds >= least:
                         found.append({"start": at, "end": at + len(s)})
-                elif not s.isspace() and s:
-                    none += plain
                 at += len(s) + 1
-            return -float(np.expm1(-(none or plain))), found
+            return -math.expm1(-(none or math.log1p(math.exp(bias)))), found
 
         def work(texts: list) -> tuple:
             done = [one(t) for t in texts]
