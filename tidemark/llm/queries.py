@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, pieces, token_counts, toxicity
+from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, token_counts, toxicity
 from tidemark.sources.tables import read_table
 
 #: Longest rule first decides; a rule covers a host, its subdomains and a path prefix.
@@ -97,3 +97,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which row of each text stays when copies that differ only in blanks go."""
     return exact_duplicates.copy_report(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, words=3, percent=90).select("doc_id", "n_shingles", "component_id")
