@@ -61,7 +61,9 @@ def made_up(groups=12, seed=3):
 
 
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_groups(spark, odd_docs, words, percent):
+def test_groups(spark, odd_docs, words, percent, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 20 if percent == 90 else near.BLOCK)
+    monkeypatch.setattr(near, "COLUMNS", 50 if percent == 90 else near.COLUMNS)
     made = spark.createDataFrame(made_up(), "doc_id long, text string")
     for docs in (made, odd_docs, read_table(spark, data_dir("sf0.01"), "documents"), read_table(spark, data_dir("odd"), "documents"), odd_docs.limit(0)):
         got = near.near_duplicate_groups(docs, words=words, percent=percent).collect()

@@ -7,10 +7,9 @@ part into cells; leaving out each cell in turn gives signatures, one of which
 both sets share. Only sets that share a signature are compared, by their exact
 Jaccard similarity, so no link is missed and none is wrong.
 
-Equal sets are one node. A bucket of sets with one signature is first compared
-with a single member; only sets that are still apart after that are compared
-with each other, and then only if the distances to that member allow a link. A
-group of many near copies so costs comparisons in proportion to its size.
+Equal sets are one node. Buckets with the same smallest set form a family, whose
+sets are compared in blocks of bounded size. A task reports links that connect
+what it found similar, at most one for each set, never all pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow_text import SLICE_ROWS, with_text_columns
@@ -37,6 +36,10 @@ CELLS = 3
 """Cells in a part; each signature leaves one out."""
 FEWEST = 2
 """Signatures of fewer shingles say little and are left out where others suffice."""
+BLOCK = 1_000
+"""About as many sets of a family in a block; a task compares two blocks at once."""
+COLUMNS = 4_096
+"""Shingles taken at once when sets are compared."""
 SEEN = 1_000_000
 """Sets a task remembers, to send the signatures of equal sets once."""
 
@@ -158,15 +161,6 @@ def set_signatures(docs: DataFrame, text: str, words: int, percent: int) -> Data
     return docs.select(text).mapInArrow(run, "signature long, node long")
 
 
-def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, shared, total``: the sizes of each pair's intersection and union."""
-    one = sets.select(F.col("node").alias("a"), F.col("runs").alias("runs_a"))
-    other = sets.select(F.col("node").alias("b"), F.col("runs").alias("runs_b"))
-    shared = F.size(F.array_intersect("runs_a", "runs_b"))
-    both = pairs.join(one, "a").join(other, "b").select("a", "b", shared.alias("shared"), (F.size("runs_a") + F.size("runs_b")).alias("sizes"))
-    return both.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
-
-
 def _node_sets(docs: DataFrame, owners: DataFrame, nodes: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """``node, runs``: the shingles of the given nodes, each from one document that has them."""
     keys = owners.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")).select("key").distinct()
@@ -183,35 +177,52 @@ def _node_sets(docs: DataFrame, owners: DataFrame, nodes: DataFrame, key: str, t
     return found.filter("node IS NOT NULL").dropDuplicates(["node"])
 
 
-def _is_link(percent: int) -> Column:
-    return F.col("shared") * 100 >= F.col("total") * percent
+def connect_similar(sizes: np.ndarray, runs: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one that links reach; ``runs`` has the sets' shingles in turn."""
+    count = len(sizes)
+    owner = np.repeat(np.arange(count), sizes)
+    _, column, holders = np.unique(runs, return_inverse=True, return_counts=True)
+    common = holders[column] > 1  # a shingle of one set adds to no intersection
+    owner, column = owner[common], (np.cumsum(holders > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((count, count), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (low, low + COLUMNS)))
+        has = np.zeros((count, min(COLUMNS, int(column[-1]) + 1 - low)), np.float32)
+        has[owner[part], column[part] - low] = 1
+        shared += has @ has.T
+    linked = shared * 100 >= (sizes[:, None] + sizes[None, :] - shared) * percent
+    first = np.full(count, -1)
+    for i in range(count):
+        reached = np.array([i]) if first[i] < 0 else np.empty(0, int)
+        while len(reached):
+            first[reached] = i
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+    return first
 
 
 def set_links(docs: DataFrame, owners: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` between nodes that join every two similar sets, directly or through others."""
     bucket = Window.partitionBy("signature")
     members = set_signatures(docs, text, words, percent)
-    members = members.withColumns({"first": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
-    # Most signatures have one set; what is left is read several times, so it is written once.
-    members = members.filter("first != last").select("signature", "node", "first").distinct().checkpoint()
-    sets = _node_sets(docs, owners, members.select("node").distinct(), key, text, words).checkpoint()
-    pairs = members.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    compared = _similarities(pairs, sets).checkpoint()
-    links = compared.filter(_is_link(percent)).select("a", "b")
-
-    groups = connected_components(links).withColumnRenamed("component", "group")
-    distance = compared.select(F.col("a").alias("node"), F.col("b").alias("first"), (1 - F.col("shared") / F.col("total")).alias("distance"))
-    placed = members.join(distance, ["node", "first"], "left").fillna(0.0, ["distance"]).join(groups, "node", "left")
-    placed = placed.withColumn("group", F.coalesce("group", "node"))
-    placed = placed.withColumns({"least": F.min("group").over(bucket), "most": F.max("group").over(bucket)})
-    placed = placed.filter("least != most").select("signature", "node", "group", "distance").checkpoint()
-    a, b = placed.alias("a"), placed.alias("b")
-    # Jaccard distance is a metric: sets that are near each other are about as far from a third.
-    reach = 1 - percent / 100 + 1e-9
-    near = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.group") < F.col("b.group")) & (F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
-    apart = a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    more = _similarities(apart, sets).filter(_is_link(percent)).select("a", "b")
-    return links.unionByName(more)
+    members = members.withColumns({"family": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
+    # Most signatures have one set; what is left is small and read three times.
+    members = members.filter("family != last").select("node", "family").distinct().checkpoint()
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # Every two blocks of a family meet in one group; a family of one block is one group.
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    placed = members.join(sizes, "family").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("node", "family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    sets = _node_sets(docs, owners, members.select("node").distinct(), key, text, words)
+
+    def compare(group: pa.Table) -> pa.Table:
+        nodes, runs = group.column("node").to_numpy(), group.column("runs").combine_chunks()
+        first = connect_similar(runs.value_lengths().to_numpy(), runs.flatten().to_numpy(), percent)
+        apart = first != np.arange(len(nodes))
+        return pa.table({"a": nodes[apart], "b": nodes[first[apart]]})
+
+    return placed.join(sets, "node").groupBy("family", "one", "two").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
