@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, token_counts, toxicity
+from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, text_likelihood, token_counts, toxicity
 from tidemark.sources.tables import read_table
 
 #: Longest rule first decides; a rule covers a host, its subdomains and a path prefix.
@@ -103,3 +103,11 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = read_table(spark, tables_dir, "documents")
     return near_duplicates.near_duplicate_groups(docs, words=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log likelihood of every document, learnt from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    scored = text_likelihood.text_likelihoods(docs, ~held_out, tokenizer_file("piece_bpe_32k.model"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
