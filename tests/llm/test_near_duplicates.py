@@ -83,7 +83,9 @@ def test_similar_sets_share_a_signature():
             other = np.unique(np.concatenate([one[drop:], draw.integers(0, 2**64, change, np.uint64)]))
             shared = len(np.intersect1d(one, other))
             if 100 * shared >= percent * (len(one) + len(other) - shared) and len(one) + len(other) > 2 * shared:
-                assert len(np.intersect1d(near.signatures(one, bands), near.signatures(other, bands)))
+                (a, from_a), (b, from_b) = near.signatures(one, bands), near.signatures(other, bands)
+                common = from_a[np.isin(a, b)]
+                assert len(common) and any(len(np.unique(common[common >> 44 == band])) >= common[common >> 44 == band].max() % 4096 for band in np.unique(common >> 44))
 
 
 def test_one_document_of_each_group_stays(spark, odd_docs):

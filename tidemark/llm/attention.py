@@ -49,24 +49,29 @@ _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 def _attend(model: dict, inputs: np.ndarray) -> tuple:
     x = model["token"][inputs] + model["place"]
     q, k, v = (x @ model[name] for name in ("query", "key", "value"))
-    weights = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + _MASK
-    weights = np.exp(weights - weights.max(axis=-1, keepdims=True))
+    weights = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
+    weights += _MASK
+    weights -= weights.max(axis=-1, keepdims=True)
+    np.exp(weights, out=weights)
     weights /= weights.sum(axis=-1, keepdims=True)
     return x, q, k, v, weights, x + weights @ v
 
 
-def log_chances(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, batch: int = 256) -> np.ndarray:
-    """Natural log chance of each scored target, in order."""
+def log_chances(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, batch: int = 32) -> np.ndarray:
+    """Natural log chance of each scored target, in order; ``batch`` windows fit a core's cache."""
     parts = (slice(low, low + batch) for low in range(0, len(inputs), batch))
     return np.concatenate([_log_chances(model, inputs[p], targets[p], scored[p]) for p in parts])
 
 
 def _log_chances(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
     hidden = _attend(model, inputs)[-1][scored]
-    logits = hidden @ model["out"] + model["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
+    logits = hidden @ model["out"]
+    logits += model["bias"]
+    if logits.max(initial=0) > 60:  # the exponentials would overflow
+        logits -= logits.max(axis=1, keepdims=True)
     own = logits[np.arange(len(logits)), targets[scored]]
-    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    np.exp(logits, out=logits)
+    return own - np.log(logits @ np.ones(logits.shape[1], np.float32))
 
 
 def gradients(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> tuple[float, dict]:

@@ -34,6 +34,7 @@ PERCENT = 80
 
 CELLS = 3
 """Cells in a part; each signature leaves one out."""
+PART, NEED = 32, 12
 FEWEST = 2
 """Signatures of fewer shingles say little and are left out where others suffice."""
 BLOCK = 1_000
@@ -95,15 +96,18 @@ class Bands:
         return 2 * self.ends[band] * (100 - self.percent) // (100 + self.percent)
 
 
-def signatures(runs: np.ndarray, bands: Bands) -> np.ndarray:
-    """The set's signatures, for its own band and for the next one.
+def signatures(runs: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
+    """The set's signatures, for its own band and for the next one, and where each comes from.
+
+    The second array packs the band, the part and the number of parts in which
+    any similar set must share a signature (``PART`` and ``NEED`` bits).
 
     With at most k differences and more than k / 2 parts, some part has one
     difference at most. There are some parts to spare: if a set has few parts
     with a signature under ``FEWEST`` shingles, one of its other parts must
     match, and as equal signatures have equal sizes, both sets have it.
     """
-    own, out = bands.of(len(runs)), []
+    own, out, places = bands.of(len(runs)), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     spread = _mix(runs + _ODD)
     for band in (own, own + 1):
         apart = bands.most_apart(band)
@@ -120,9 +124,12 @@ def signatures(runs: np.ndarray, bands: Bands) -> np.ndarray:
         weak = counts.sum(axis=1, keepdims=True) - counts < FEWEST
         place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS) + (np.uint64(band) << np.uint64(40))
         found = _mix(_mix(place * _ODD) + rest)
-        enough = 2 * (parts - int(weak.any(axis=1).sum())) > apart
-        out.append(found[~weak] if enough else found.ravel())
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+        need = parts - int(weak.any(axis=1).sum()) - apart // 2
+        sent = ~weak if need > 0 else np.ones_like(weak)
+        part = np.repeat(np.arange(parts)[:, None], CELLS, axis=1)
+        out.append(found[sent])
+        places.append(((band << PART) + part[sent] << NEED) + min(max(need, 1), 2**NEED - 1))
+    return np.concatenate(out), np.concatenate(places)
 
 
 def with_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
@@ -139,13 +146,13 @@ def with_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
 
 
 def set_signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """``signature, node`` for every set; a task sends equal sets once."""
+    """``signature, node, place`` for every set; a task sends equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
         for batch in batches:
             for low in range(0, batch.num_rows, SLICE_ROWS):
-                found, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                found, places, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
                 for value in batch.column(0).slice(low, SLICE_ROWS).cast(pa.binary()).to_pylist():
                     runs = shingles(value, words)
                     node = node_of(runs)
@@ -154,11 +161,14 @@ def set_signatures(docs: DataFrame, text: str, words: int, percent: int) -> Data
                     if len(seen) >= SEEN:
                         seen.clear()
                     seen.add(node)
-                    found.append(signatures(runs, bands))
-                    nodes.append(np.full(len(found[-1]), node))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))], ["signature", "node"])
+                    own, from_ = signatures(runs, bands)
+                    found.append(own)
+                    places.append(from_)
+                    nodes.append(np.full(len(own), node))
+                columns = np.concatenate(found).view(np.int64), np.concatenate(nodes), np.concatenate(places)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "node", "place"])
 
-    return docs.select(text).mapInArrow(run, "signature long, node long")
+    return docs.select(text).mapInArrow(run, "signature long, node long, place long")
 
 
 def _node_sets(docs: DataFrame, owners: DataFrame, nodes: DataFrame, key: str, text: str, words: int) -> DataFrame:
@@ -205,10 +215,20 @@ def connect_similar(sizes: np.ndarray, runs: np.ndarray, percent: int) -> np.nda
 def set_links(docs: DataFrame, owners: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` between nodes that join every two similar sets, directly or through others."""
     bucket = Window.partitionBy("signature")
-    members = set_signatures(docs, text, words, percent)
-    members = members.withColumns({"family": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
-    # Most signatures have one set; what is left is small and read three times.
-    members = members.filter("family != last").select("node", "family").distinct().checkpoint()
+
+    def shared(members: DataFrame) -> DataFrame:
+        """Without the signatures that only one set has."""
+        ends = {"family": F.min("node").over(bucket), "last": F.max("node").over(bucket)}
+        return members.withColumns(ends).filter("family != last").drop("last")
+
+    # Most signatures have one set; what is left is small and read again.
+    members = shared(set_signatures(docs, text, words, percent)).drop("family").checkpoint()
+    # A set that shares too few of a band's parts with others has nothing similar there.
+    band = F.shiftright("place", PART + NEED).alias("band")
+    parts = members.select("node", band, "place").distinct().groupBy("node", "band")
+    able = parts.agg(F.count("*").alias("parts"), F.max(F.col("place") % 2**NEED).alias("need")).filter("parts >= need").select("node", "band")
+    members = members.withColumn("band", band).join(able, ["node", "band"], "left_semi")
+    members = shared(members).select("node", "family").distinct().checkpoint()
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     # Every two blocks of a family meet in one group; a family of one block is one group.
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
