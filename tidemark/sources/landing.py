@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,30 +35,57 @@ LANDED_COUNTS = "written boolean, files bigint"
 
 
 def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+    """A path that tasks can open; other file systems are refused, not taken for a folder name."""
+    if re.match("[A-Za-z][A-Za-z0-9+.-]+:", path) and not path.startswith("file:"):
+        raise ValueError(f"landing needs a folder that every executor mounts, not {path}")
+    return re.sub("^file:(//(?=/))?", "", path)
+
+
+class _LandedFile:
+    """A file written under a hidden name and published whole, unless the target exists."""
+
+    def __init__(self, root: str, source_file: str, landed: float | None):
+        self.source_file, self.landed = source_file, landed
+        self.target = os.path.join(root, source_file)
+        folder, name = os.path.split(self.target)
+        os.makedirs(folder, exist_ok=True)
+        self.hidden = os.path.join(folder, f".{name}.{uuid.uuid4().hex}")
+        self.file = None if os.path.exists(self.target) else open(self.hidden, "x", encoding="utf-8", newline="\n")
+
+    def write(self, lines: pd.Series) -> None:
+        if self.file:
+            self.file.write("\n".join(lines) + "\n")
+
+    def publish(self) -> tuple[str, bool]:
+        if not self.file:
+            return self.source_file, False
+        self.file.close()
+        if self.landed is not None and not pd.isna(self.landed):
+            os.utime(self.hidden, (float(self.landed), float(self.landed)))
+        try:
+            os.link(self.hidden, self.target)
+        except FileExistsError:
+            return self.source_file, False
+        finally:
+            os.unlink(self.hidden)
+        return self.source_file, True
 
 
 def _write_files(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come sorted by file, so one file is open at a time, across batches."""
+        current = None
         for pdf in batches:
-            if pdf.empty:
-                continue
             done = []
             for source_file, group in pdf.groupby("source_file", sort=False):
-                group = group.sort_values("_ord")
-                target = os.path.join(root, source_file)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                try:
-                    with open(target, "x", encoding="utf-8", newline="\n") as fh:
-                        fh.write("\n".join(group["_line"]) + "\n")
-                except FileExistsError:
-                    done.append((source_file, False))
-                    continue
-                landed = group["_landed"].iloc[0]
-                if landed is not None and not pd.isna(landed):
-                    os.utime(target, (float(landed), float(landed)))
-                done.append((source_file, True))
+                if current is None or current.source_file != source_file:
+                    if current:
+                        done.append(current.publish())
+                    current = _LandedFile(root, source_file, group["_landed"].iloc[0])
+                current.write(group["_line"])
             yield pd.DataFrame(done, columns=["source_file", "written"])
+        if current:
+            yield pd.DataFrame([current.publish()], columns=["source_file", "written"])
 
     return write
 
@@ -80,7 +109,7 @@ def _write(rows: DataFrame, landing_dir: str, files_per_task: int) -> DataFrame:
     if n_files == 0:
         return rows.sparkSession.createDataFrame([], LANDED_COUNTS)
     parts = max(1, -(-n_files // files_per_task))
-    written = rows.repartitionByRange(parts, "source_file").mapInPandas(_write_files(_local(landing_dir)), LANDED)
+    written = rows.repartitionByRange(parts, "source_file").sortWithinPartitions("source_file", "_ord").mapInPandas(_write_files(_local(landing_dir)), LANDED)
     counts = written.groupBy("written").agg(F.count(F.lit(1)).alias("files")).collect()
     return rows.sparkSession.createDataFrame([(r["written"], r["files"]) for r in counts], LANDED_COUNTS)
 
