@@ -9,6 +9,7 @@ vocabulary is checked for it), so words are encoded once per worker and reused.
 from __future__ import annotations
 
 import re
+import struct
 import sys
 
 import numpy as np
@@ -38,6 +39,8 @@ def source_lengths(processor, text: str, pieces: list[str]) -> list[int]:
     character's bytes count with its last byte piece.
     """
     normal, origin = processor.normalize(text, with_offsets=True)
+    if text.isascii() and normal == SPACE + text and sum(map(len, pieces)) == len(normal):
+        return [len(pieces[0]) - 1, *map(len, pieces[1:])]  # every character is its own byte
     ends = np.cumsum([0, *(len(c.encode()) for c in text)])
     taken, at, waiting, out = 0, 0, 0, []
     for piece in pieces:
@@ -82,7 +85,8 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
         def encode(word: str) -> tuple[bytes, bytes, int]:
             ids = processor.encode(word)
             lengths = source_lengths(processor, word, processor.id_to_piece(ids)) if ids else []
-            return np.array(ids, "<u4").tobytes(), np.array(lengths, "<u4").tobytes(), len(ids)
+            layout = f"<{len(ids)}I"
+            return struct.pack(layout, *ids), struct.pack(layout, *lengths), len(ids)
 
         def one(value: bytes | None) -> tuple[bytes, bytes, str]:
             whole = (value or b"").decode()
