@@ -83,9 +83,16 @@ def test_similar_sets_share_a_signature():
             other = np.unique(np.concatenate([one[drop:], draw.integers(0, 2**64, change, np.uint64)]))
             shared = len(np.intersect1d(one, other))
             if 100 * shared >= percent * (len(one) + len(other) - shared) and len(one) + len(other) > 2 * shared:
-                (a, from_a), (b, from_b) = near.signatures(one, bands), near.signatures(other, bands)
-                common = from_a[np.isin(a, b)]
-                assert len(common) and any(len(np.unique(common[common >> 44 == band])) >= common[common >> 44 == band].max() % 4096 for band in np.unique(common >> 44))
+                assert len(np.intersect1d(near.signatures(one, bands), near.signatures(other, bands)))
+                sketches = [near.sketch_of(one), near.sketch_of(other)]
+                assert near.connect_possible(np.array([len(one), len(other)]), sketches, percent).tolist() == [0, 0]
+
+
+def test_sketches_tell_different_sets_apart():
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.integers(0, 2**64, size, np.uint64)) for size in (300, 310, 520, 700)]
+    first = near.connect_possible(np.array([len(s) for s in sets]), [near.sketch_of(s) for s in sets], 80)
+    assert first.tolist() == [0, 1, 2, 3]
 
 
 def test_one_document_of_each_group_stays(spark, odd_docs):

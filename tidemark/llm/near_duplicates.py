@@ -8,8 +8,10 @@ both sets share. Only sets that share a signature are compared, by their exact
 Jaccard similarity, so no link is missed and none is wrong.
 
 Equal sets are one node. Buckets with the same smallest set form a family, whose
-sets are compared in blocks of bounded size. A task reports links that connect
-what it found similar, at most one for each set, never all pairs.
+sets are compared in blocks of bounded size: first by small sketches that bound the
+number of differences from below, then, where those leave a chance, in full. A task
+reports links that connect what it found similar, at most one for each set, never
+all pairs.
 """
 
 from __future__ import annotations
@@ -34,13 +36,13 @@ PERCENT = 80
 
 CELLS = 3
 """Cells in a part; each signature leaves one out."""
-PART, NEED = 32, 12
 FEWEST = 2
 """Signatures of fewer shingles say little and are left out where others suffice."""
 BLOCK = 1_000
 """About as many sets of a family in a block; a task compares two blocks at once."""
 COLUMNS = 4_096
 """Shingles taken at once when sets are compared."""
+SIGNATURE_BITS = 48
 SEEN = 1_000_000
 """Sets a task remembers, to send the signatures of equal sets once."""
 
@@ -75,6 +77,18 @@ def node_of(runs: np.ndarray) -> int | None:
     return int(_mix(_mix(runs).sum(keepdims=True)).view(np.int64)[0]) if len(runs) else None
 
 
+def sketch_of(runs: np.ndarray) -> bytes:
+    """For each of two to four bits a shingle, whether an odd number of shingles falls there.
+
+    A shingle that only one of two sets has changes one bit, so the bits that
+    differ are never more than the shingles that do. XOR of its halves gives the
+    sketch of half the length.
+    """
+    bits = max(64, 2 << len(runs).bit_length())
+    place = (runs >> np.uint64(32)) & np.uint64(bits - 1)
+    return np.packbits(np.bincount(place.astype(np.int64), minlength=bits) & 1 == 1).tobytes()
+
+
 class Bands:
     """Size bands: sets that can be similar are in one band or in two neighbouring ones."""
 
@@ -96,18 +110,15 @@ class Bands:
         return 2 * self.ends[band] * (100 - self.percent) // (100 + self.percent)
 
 
-def signatures(runs: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """The set's signatures, for its own band and for the next one, and where each comes from.
-
-    The second array packs the band, the part and the number of parts in which
-    any similar set must share a signature (``PART`` and ``NEED`` bits).
+def signatures(runs: np.ndarray, bands: Bands) -> np.ndarray:
+    """The set's signatures, for its own band and for the next one.
 
     With at most k differences and more than k / 2 parts, some part has one
     difference at most. There are some parts to spare: if a set has few parts
     with a signature under ``FEWEST`` shingles, one of its other parts must
     match, and as equal signatures have equal sizes, both sets have it.
     """
-    own, out, places = bands.of(len(runs)), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    own, out = bands.of(len(runs)), [np.empty(0, np.uint64)]
     spread = _mix(runs + _ODD)
     for band in (own, own + 1):
         apart = bands.most_apart(band)
@@ -124,35 +135,33 @@ def signatures(runs: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
         weak = counts.sum(axis=1, keepdims=True) - counts < FEWEST
         place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS) + (np.uint64(band) << np.uint64(40))
         found = _mix(_mix(place * _ODD) + rest)
-        need = parts - int(weak.any(axis=1).sum()) - apart // 2
-        sent = ~weak if need > 0 else np.ones_like(weak)
-        part = np.repeat(np.arange(parts)[:, None], CELLS, axis=1)
-        out.append(found[sent])
-        places.append(((band << PART) + part[sent] << NEED) + min(max(need, 1), 2**NEED - 1))
-    return np.concatenate(out), np.concatenate(places)
+        enough = parts - int(weak.any(axis=1).sum()) > apart // 2
+        out.append(found[~weak] if enough else found.ravel())
+    # Shorter numbers take less room in a shuffle; a chance match costs one comparison.
+    return np.concatenate(out) >> np.uint64(64 - SIGNATURE_BITS)
 
 
 def with_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """Add ``n_shingles`` and ``_node``, which equal sets share."""
+    """Add ``n_shingles``, ``_node``, which equal sets share, and ``_sketch``."""
 
     def start():
         def work(texts: list) -> tuple:
             sets = [shingles(t, words) for t in texts]
-            return [len(s) for s in sets], [node_of(s) for s in sets]
+            return [len(s) for s in sets], [node_of(s) for s in sets], [sketch_of(s) for s in sets]
 
         return work
 
-    return with_text_columns(docs, text, "n_shingles long, _node long", start)
+    return with_text_columns(docs, text, "n_shingles long, _node long, _sketch binary", start)
 
 
 def set_signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """``signature, node, place`` for every set; a task sends equal sets once."""
+    """``signature, node`` for every set; a task sends equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
         for batch in batches:
             for low in range(0, batch.num_rows, SLICE_ROWS):
-                found, places, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                found, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
                 for value in batch.column(0).slice(low, SLICE_ROWS).cast(pa.binary()).to_pylist():
                     runs = shingles(value, words)
                     node = node_of(runs)
@@ -161,14 +170,12 @@ def set_signatures(docs: DataFrame, text: str, words: int, percent: int) -> Data
                     if len(seen) >= SEEN:
                         seen.clear()
                     seen.add(node)
-                    own, from_ = signatures(runs, bands)
-                    found.append(own)
-                    places.append(from_)
-                    nodes.append(np.full(len(own), node))
-                columns = np.concatenate(found).view(np.int64), np.concatenate(nodes), np.concatenate(places)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "node", "place"])
+                    found.append(signatures(runs, bands))
+                    nodes.append(np.full(len(found[-1]), node))
+                columns = np.concatenate(found).view(np.int64), np.concatenate(nodes)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "node"])
 
-    return docs.select(text).mapInArrow(run, "signature long, node long, place long")
+    return docs.select(text).mapInArrow(run, "signature long, node long")
 
 
 def _node_sets(docs: DataFrame, owners: DataFrame, nodes: DataFrame, key: str, text: str, words: int) -> DataFrame:
@@ -187,6 +194,27 @@ def _node_sets(docs: DataFrame, owners: DataFrame, nodes: DataFrame, key: str, t
     return found.filter("node IS NOT NULL").dropDuplicates(["node"])
 
 
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each set the first one that links reach."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        reached = np.array([i]) if first[i] < 0 else np.empty(0, int)
+        while len(reached):
+            first[reached] = i
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+    return first
+
+
+def connect_possible(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """As ``connect_similar``, for sets whose sketches allow that they are similar."""
+    width = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0) for s in sketches])
+    apart = np.zeros((len(sizes), len(sizes)), np.int32)
+    for word in bits.T:
+        apart += np.bitwise_count(word[:, None] ^ word[None, :])
+    return _first_reached(apart * (100 + percent) <= (sizes[:, None] + sizes[None, :]) * (100 - percent))
+
+
 def connect_similar(sizes: np.ndarray, runs: np.ndarray, percent: int) -> np.ndarray:
     """For each set the first one that links reach; ``runs`` has the sets' shingles in turn."""
     count = len(sizes)
@@ -202,38 +230,38 @@ def connect_similar(sizes: np.ndarray, runs: np.ndarray, percent: int) -> np.nda
         has = np.zeros((count, min(COLUMNS, int(column[-1]) + 1 - low)), np.float32)
         has[owner[part], column[part] - low] = 1
         shared += has @ has.T
-    linked = shared * 100 >= (sizes[:, None] + sizes[None, :] - shared) * percent
-    first = np.full(count, -1)
-    for i in range(count):
-        reached = np.array([i]) if first[i] < 0 else np.empty(0, int)
-        while len(reached):
-            first[reached] = i
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
-    return first
-
+    return _first_reached(shared * 100 >= (sizes[:, None] + sizes[None, :] - shared) * percent)
 
-def set_links(docs: DataFrame, owners: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between nodes that join every two similar sets, directly or through others."""
-    bucket = Window.partitionBy("signature")
 
-    def shared(members: DataFrame) -> DataFrame:
-        """Without the signatures that only one set has."""
-        ends = {"family": F.min("node").over(bucket), "last": F.max("node").over(bucket)}
-        return members.withColumns(ends).filter("family != last").drop("last")
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (``node, family``) in groups ``family, one, two`` of bounded size.
 
-    # Most signatures have one set; what is left is small and read again.
-    members = shared(set_signatures(docs, text, words, percent)).drop("family").checkpoint()
-    # A set that shares too few of a band's parts with others has nothing similar there.
-    band = F.shiftright("place", PART + NEED).alias("band")
-    parts = members.select("node", band, "place").distinct().groupBy("node", "band")
-    able = parts.agg(F.count("*").alias("parts"), F.max(F.col("place") % 2**NEED).alias("need")).filter("parts >= need").select("node", "band")
-    members = members.withColumn("band", band).join(able, ["node", "band"], "left_semi")
-    members = shared(members).select("node", "family").distinct().checkpoint()
+    Every two blocks of a family meet in one group; a family of one block is one group.
+    """
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # Every two blocks of a family meet in one group; a family of one block is one group.
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = members.join(sizes, "family").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("node", "family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    return placed.select("node", "family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+
+
+def set_links(docs: DataFrame, owners: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between nodes that join every two similar sets, directly or through others."""
+    bucket = Window.partitionBy("signature")
+    ends = {"family": F.min("node").over(bucket), "last": F.max("node").over(bucket)}
+    # Most signatures have one set; what is left is small and read again.
+    members = set_signatures(docs, text, words, percent).withColumns(ends).filter("family != last").select("node", "family").distinct().checkpoint()
+
+    def sift(group: pa.Table) -> pa.Table:
+        nodes = group.column("node").to_numpy()
+        order = np.argsort(nodes)
+        sketches = group.column("_sketch").to_pylist()
+        first = connect_possible(group.column("n_shingles").to_numpy()[order], [sketches[i] for i in order], percent)
+        many = np.bincount(first, minlength=len(first))[first] > 1
+        return pa.table({"node": nodes[order][many], "family": nodes[order][first[many]]})
+
+    sketches = owners.select("node", "n_shingles", "_sketch").dropDuplicates(["node"])
+    sifted = _in_blocks(members).join(sketches, "node").groupBy("family", "one", "two").applyInArrow(sift, "node long, family long")
+    members = sifted.distinct().checkpoint()
     sets = _node_sets(docs, owners, members.select("node").distinct(), key, text, words)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -242,7 +270,7 @@ def set_links(docs: DataFrame, owners: DataFrame, key: str, text: str, words: in
         apart = first != np.arange(len(nodes))
         return pa.table({"a": nodes[apart], "b": nodes[first[apart]]})
 
-    return placed.join(sets, "node").groupBy("family", "one", "two").applyInArrow(compare, "a long, b long")
+    return _in_blocks(members).join(sets, "node").groupBy("family", "one", "two").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -257,7 +285,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     owners = with_sets(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", words).drop("text").checkpoint()
     full = owners.filter("_node IS NOT NULL").withColumnRenamed("_node", "node")
     groups = connected_components(set_links(docs, full, key, text, words, percent))
-    full = full.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    full = full.drop("_sketch").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     # Written first, so that a join with a very large group can be split.
     least = full.groupBy("component").agg(F.min("key").alias("component_id")).checkpoint()
     full = full.join(least, "component").select("key", "n_shingles", "component_id", F.col("node").alias("_node"))
