@@ -13,6 +13,9 @@ such a key to one task. ``lookup_join`` splits hot keys instead:
    salt. The join runs on ``(key, salt)``, so a hot key's rows spread over
    ``splits`` tasks and no row is dropped or duplicated.
 
+Rows of the big side without a key match nothing, yet a left join keeps them;
+they are always spread by the hash of the row.
+
 Without hot keys the plan is an ordinary equi-join, which adaptive execution
 turns into a broadcast join when the looked-up side is measured small, and a
 sort-merge join otherwise.
@@ -101,28 +104,26 @@ def lookup_join(
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
     spark = left.sparkSession
-    l, r = left.alias("l"), right.alias("r")
-    if not hot:
-        cond = F.col(f"l.{on}") == F.col(f"r.{on}")
-        if condition is not None:
-            cond = cond & condition
-        joined = l.join(r, cond, how)
-        return joined.select("l.*", *[F.col(f"r.{c}") for c in right.columns if c != on])
-
-    key_type = left.schema[on].dataType
-    splits = spark.createDataFrame([(k, int(n)) for k, n in hot], f"_hk {key_type.simpleString()}, _splits int")
-    splits = F.broadcast(splits)
-    salt_cols = list(salt_from or left.columns)
-    salted_left = (
-        left.join(splits, left[on] == splits["_hk"], "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.coalesce(F.col("_splits"), F.lit(1))).cast("int"))
-        .drop("_hk", "_splits")
-    )
-    salted_right = (
-        right.join(splits, right[on] == splits["_hk"], "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))
-        .drop("_hk", "_splits")
-    )
+    row_hash = F.xxhash64(*(salt_from or left.columns))
+
+    def salt(splits: Column) -> Column:
+        return F.when(F.col(on).isNull(), row_hash).otherwise(F.pmod(row_hash, splits))
+
+    if hot:
+        key_type = left.schema[on].dataType
+        splits = spark.createDataFrame([(k, int(n)) for k, n in hot], f"_hk {key_type.simpleString()}, _splits int")
+        splits = F.broadcast(splits)
+        count = F.coalesce(F.col("_splits"), F.lit(1)).cast("long")
+        salted_left = left.join(splits, left[on] == splits["_hk"], "left").withColumn("_salt", salt(count)).drop("_hk", "_splits")
+        salted_right = (
+            right.join(splits, right[on] == splits["_hk"], "left")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+            .drop("_hk", "_splits")
+        )
+    else:
+        salted_left = left.withColumn("_salt", salt(F.lit(1)))
+        # Always 0, but not a literal: the optimizer would take that out of the join's keys.
+        salted_right = right.withColumn("_salt", F.pmod(F.xxhash64(on), F.lit(1)))
     l, r = salted_left.alias("l"), salted_right.alias("r")
     cond = (F.col(f"l.{on}") == F.col(f"r.{on}")) & (F.col("l._salt") == F.col("r._salt"))
     if condition is not None:

@@ -46,10 +46,8 @@ def fact_rows(
 ) -> DataFrame:
     """Fact rows with the item's own ``customer_id``, ``product_id`` and ``order_date`` kept.
 
-    ``items`` should be hash-partitioned by ``order_id`` (see ``OrderModel``):
-    each item gets the status of every rollup row of its order from windows
-    over that partitioning (``orders.with_order_status``), the same rows a
-    join to ``silver_orders`` on ``order_id`` gives. Keys come from the
+    Each item gets the status of every rollup row of its order from windows
+    (``orders.with_order_status``), the same rows a join to ``silver_orders`` on ``order_id`` gives. Keys come from the
     dimensions by join, so a deleted, unknown or NULL id gives a NULL key and
     the row stays. Customer and product lookups split hot keys
     (``lookup_join``) because a few accounts and products carry a large share

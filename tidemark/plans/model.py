@@ -9,9 +9,8 @@
                                                             dim_date ---+
 
 Every attribute is a lazy plan, built once per model; nothing runs until an
-action or a write. Silver items are hash-partitioned by ``order_id`` once,
-and both the order rollup and the fact's order-status join reuse that
-partitioning.
+action or a write. The order rollup sums up within each task before its
+shuffle, so the many items that may lack an order collapse early.
 """
 
 from __future__ import annotations
@@ -83,13 +82,9 @@ class OrderModel:
     def silver_order_items(self) -> DataFrame:
         return orders.silver_order_items(self.valid_order_events)
 
-    @cached_property
-    def items_by_order(self) -> DataFrame:
-        return self.silver_order_items.repartition("order_id")
-
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return orders.silver_orders(self.items_by_order)
+        return orders.silver_orders(self.silver_order_items)
 
     @cached_property
     def customer_history(self) -> DataFrame:
@@ -155,7 +150,7 @@ class OrderModel:
     @cached_property
     def fact_rows(self) -> DataFrame:
         return facts.fact_rows(
-            self.items_by_order,
+            self.silver_order_items,
             self.dim_customer,
             self.dim_product,
             hot_customers=self.hot_customers,

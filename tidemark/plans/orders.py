@@ -65,24 +65,27 @@ def silver_orders(items: DataFrame) -> DataFrame:
     return rolled.withColumn("order_status", status).select(*ORDER_COLUMNS)
 
 
-def with_order_status(items_by_order: DataFrame) -> DataFrame:
+def with_order_status(items: DataFrame) -> DataFrame:
     """Each item once per rollup row of its order, with that row's ``order_status``.
 
     Equal to joining the items to ``silver_orders`` on ``order_id``: an order
     whose items name two customers has two rollup rows, so its items appear
     twice; an item without ``order_id`` matches nothing and keeps one row with
-    a NULL status. Computed with windows over the ``order_id`` partitioning
-    (an order has few items), so the items are folded once and no join back
-    to the rollup is needed.
+    a NULL status. Computed with windows over one partitioning by order (an
+    order has few items), so the items are folded once and no join back to the
+    rollup is needed. Items without ``order_id`` may be many; each is dealt out
+    by its own id.
     """
-    group = Window.partitionBy("order_id", "customer_id")
+    alone = F.when(F.col("order_id").isNull(), F.col("order_item_id"))
+    by_order = items.withColumn("_alone", alone).repartition("order_id", "_alone")
+    group = Window.partitionBy("order_id", "_alone", "customer_id")
     status = order_status(
         F.count_if(F.col("item_status") == "Delivered").over(group),
         F.count_if(F.col("item_status") == "Returned").over(group),
         F.count(F.lit(1)).over(group),
     )
     per_order = F.collect_set(F.struct(F.col("customer_id").alias("c"), status.alias("s"))).over(
-        Window.partitionBy("order_id")
+        Window.partitionBy("order_id", "_alone")
     )
-    tagged = items_by_order.withColumn("_rollups", F.when(F.col("order_id").isNotNull(), per_order))
-    return tagged.withColumn("order_status", F.explode_outer("_rollups.s")).drop("_rollups")
+    tagged = by_order.withColumn("_rollups", F.when(F.col("order_id").isNotNull(), per_order))
+    return tagged.withColumn("order_status", F.explode_outer("_rollups.s")).drop("_rollups", "_alone")

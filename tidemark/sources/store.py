@@ -255,13 +255,11 @@ class TableStore:
         prev = self.latest(name)
         mapping = self._mapping(prev)
         seq, version = self._next(name)
-        tagged = df.withColumn(BUCKET, bucket_of(key, self.buckets))
-        # Rows per touched bucket, counted while writing (one count per bucket, at most ``buckets``).
-        seen = Observation(f"{name}-{seq}")
-        counts = [F.count_if(F.col(BUCKET) == b).alias(f"b{b}") for b in sorted(touched)] or [F.count(F.lit(1))]
-        tagged.observe(seen, *counts).write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
-        metrics = seen.get
-        present = {b: int(metrics[f"b{b}"]) for b in sorted(touched) if metrics.get(f"b{b}", 0)}
+        # A bucket's rows are brought together first, so it gets few files; adaptive execution splits large ones.
+        tagged = df.withColumn(BUCKET, bucket_of(key, self.buckets)).hint("rebalance", F.col(BUCKET))
+        tagged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+        written = self.spark.read.schema(tagged.schema).parquet(version)
+        present = {r[BUCKET]: r["count"] for r in written.groupBy(BUCKET).count().collect()}
         for b in touched:
             mapping.pop(b, None)
         for b, n in present.items():
@@ -289,6 +287,3 @@ class TableStore:
         """Buckets holding the keys of ``df`` (at most ``buckets`` values)."""
         rows = df.select(bucket_of(key, self.buckets).alias("b")).distinct().collect()
         return {r["b"] for r in rows}
-
-    def in_buckets(self, df: DataFrame, key: str, buckets: set[int]) -> DataFrame:
-        return df.filter(bucket_of(key, self.buckets).isin(sorted(buckets)))

@@ -3,7 +3,7 @@
 The feed folder is read as a text stream, so no schema is fixed when the
 stream starts. Each micro-batch first looks for top-level fields its lines
 hold that the stored schema lacks (``detect_schema_drift``), adds them as
-nullable columns (``evolve_schema``), then parses the batch with the widened
+nullable text columns, as later lines may hold values of another type, then parses the batch with the widened
 schema and appends it. Parts written earlier simply read NULL for the new
 columns, and a field is never dropped from a file taken after it appears. A
 restart continues from the checkpoint with the schema stored so far.
@@ -15,7 +15,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.schemas import FEEDS
 from tidemark.sources.ingest import MAX_FILE_AGE, run_batches
@@ -61,7 +61,8 @@ def ingest_evolving(
         schema = stored_schema(store, name, feed)
         drift = detect_schema_drift(batch, {feed: schema}).collect()
         if drift:
-            schema = evolve_schema(schema, drift)
+            known = set(schema.fieldNames())
+            schema = StructType([f if f.name in known else StructField(f.name, StringType()) for f in evolve_schema(schema, drift)])
         parsed = parse_lines(batch, feed, schema).drop("line_no").withColumn("_ingested_at", F.current_timestamp())
         store.append(name, parsed, "bronze", f"Landed {feed} lines, schema widened as new fields appear.", batch_id)
         batch.unpersist()

@@ -12,9 +12,8 @@ events gives the same result as folding every event ever seen:
   the version it falls into and a delete landing early is still applied.
 
 Only the touched buckets are read and rewritten; every other key keeps its
-stored version. Re-running a batch gives the same rows, so a retried batch
-is harmless; counters, which are not idempotent, skip batch ids already
-committed.
+stored version. Re-running a batch gives the same rows and counts, so a
+retried batch is harmless.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.joins import hot_keys, rows_per_task
 from tidemark.plans import dimensions, orders
-from tidemark.sources.store import TableStore
+from tidemark.sources.store import TableStore, bucket_of
 
 ITEMS = "silver_order_items"
 CUSTOMER_HISTORY = "customer_history"
@@ -39,52 +38,37 @@ CUSTOMER_EVENT_COLUMNS = ("customer_id", "name", "email", "region", "operation",
 PRODUCT_EVENT_COLUMNS = ("product_id", "product_name", "category", "list_price", "operation", "change_time")
 
 
-def _items_merge(store: TableStore, valid_events: DataFrame):
-    batch = orders.silver_order_items(valid_events)
-    touched = store.touched_buckets(batch, "order_item_id")
-    old = store.read_buckets(ITEMS, batch.schema, touched)
-    merged = orders.silver_order_items(old.unionByName(batch))
-    return old, merged, touched
-
-
 def merge_items(store: TableStore, valid_events: DataFrame, batch_id: int | None = None) -> dict | None:
     """Fold validated order events into the stored current-state items table."""
-    _, merged, touched = _items_merge(store, valid_events)
+    batch = orders.silver_order_items(valid_events)
+    touched = store.touched_buckets(batch, "order_item_id")
     if not touched:
         return None
+    merged = orders.silver_order_items(store.read_buckets(ITEMS, batch.schema, touched).unionByName(batch))
     return store.write_buckets(ITEMS, merged, "order_item_id", touched, "silver", COMMENTS[ITEMS], batch_id)
 
 
 def merge_items_with_counts(store: TableStore, valid_events: DataFrame, counts_table: str, batch_id: int) -> None:
-    """As ``merge_items``, also moving each changed item between per-status counts.
+    """As ``merge_items``, also keeping the number of items and units per status.
 
-    The counts change by (new rows - old rows) of the touched buckets only, so
-    the work per batch follows the batch, not the table.
+    Counts are kept per bucket and taken anew from the stored rows of the
+    touched buckets. So the work follows the batch, and a batch that is run
+    again after a stop between the commits gives the same counts.
     """
-    if batch_id <= store.last_batch(counts_table):
-        merge_items(store, valid_events, batch_id)
+    if merge_items(store, valid_events, batch_id) is None or batch_id <= store.last_batch(counts_table):
         return
-    old, merged, touched = _items_merge(store, valid_events)
-    if not touched:
-        return
-    before = old.groupBy("item_status").agg(
-        (-F.count(F.lit(1))).alias("items"), (-F.sum("quantity")).cast("long").alias("units")
-    )
-    after = merged.groupBy("item_status").agg(
-        F.count(F.lit(1)).alias("items"), F.sum("quantity").cast("long").alias("units")
-    )
-    delta = before.unionByName(after)
-    if store.exists(counts_table):
-        delta = delta.unionByName(store.read(counts_table))
-    totals = (
-        delta.groupBy("item_status")
-        .agg(F.sum("items").cast("long").alias("items"), F.sum("units").cast("long").alias("units"))
-        .filter(F.col("items") != 0)
-        .collect()
-    )
-    store.write_buckets(ITEMS, merged, "order_item_id", touched, "silver", COMMENTS[ITEMS], batch_id)
-    snapshot = store.spark.createDataFrame(totals, "item_status string, items bigint, units bigint")
-    store.write(counts_table, snapshot, "gold", "Current items and units per item status.", batch_id=batch_id)
+    per_bucket = f"{counts_table}_by_bucket"
+    totals = F.sum("items").cast("long").alias("items"), F.sum("units").cast("long").alias("units")
+    bucket = bucket_of("order_item_id", store.buckets).alias("bucket")
+    rows = store.read(ITEMS)
+    if store.exists(per_bucket):
+        touched = store.touched_buckets(valid_events, "order_item_id")
+        rows = store.read_buckets(ITEMS, rows.schema, touched)
+    counts = rows.groupBy(bucket, "item_status").agg(F.count("*").alias("items"), F.sum("quantity").cast("long").alias("units"))
+    if store.exists(per_bucket):
+        counts = counts.unionByName(store.read(per_bucket).filter(~F.col("bucket").isin(sorted(touched))))
+    store.write(per_bucket, counts, "silver", "Current items and units per bucket and item status.")
+    store.write(counts_table, store.read(per_bucket).groupBy("item_status").agg(*totals), "gold", "Current items and units per item status.", batch_id=batch_id)
 
 
 def _hot(store: TableStore, name: str, touched: set[int], rows: DataFrame, key: str):

@@ -61,7 +61,8 @@ COMMENTS = {
     **maintain.COMMENTS,
 }
 CUSTOMER_HISTORY_NAME, PRODUCT_HISTORY_NAME = maintain.CUSTOMER_HISTORY, maintain.PRODUCT_HISTORY
-FEED_PATH = r"((order_events|customer_changes|product_changes)/[^/]+/[^/]+)$"
+# Files may lie in the feed's folder itself or at any depth below it.
+FEED_PATH = r"^(?:.*/)?((order_events|customer_changes|product_changes)/.+)$"
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,17 +90,17 @@ def split_feeds(lines: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def _ingest_batch(store: TableStore, full: bool):
+def _ingest_batch(store: TableStore):
+    # Silver follows bronze in every run, so a full refresh that stops before its replay loses nothing.
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         parts = split_feeds(batch)
         for feed in FEED_NAMES:
             bronze = parts[feed].drop("landed_at").withColumn("_ingested_at", F.current_timestamp())
             store.append(BRONZE[feed], bronze, "bronze", COMMENTS[BRONZE[feed]], batch_id)
-        if not full:
-            maintain.merge_items(store, feeds.valid_order_events(parts["order_events"]), batch_id)
-            maintain.merge_customer_history(store, feeds.valid_customer_changes(parts["customer_changes"]), batch_id)
-            maintain.merge_product_history(store, feeds.valid_product_changes(parts["product_changes"]), batch_id)
+        maintain.merge_items(store, feeds.valid_order_events(parts["order_events"]), batch_id)
+        maintain.merge_customer_history(store, feeds.valid_customer_changes(parts["customer_changes"]), batch_id)
+        maintain.merge_product_history(store, feeds.valid_product_changes(parts["product_changes"]), batch_id)
         batch.unpersist()
 
     return handle
@@ -131,6 +132,21 @@ def _replay_silver(store: TableStore) -> None:
         store.write_buckets(maintain.PRODUCT_HISTORY, hist, "product_id", every, "silver", COMMENTS["product_history"])
 
 
+def _add_missing_silver(store: TableStore) -> None:
+    """Empty silver tables for feeds that have had no valid rows, so that gold is always complete."""
+    none = {feed: store.spark.createDataFrame([], FEEDS[feed]) for feed in FEED_NAMES}
+    customers = feeds.valid_customer_changes(none["customer_changes"]).select(*maintain.CUSTOMER_EVENT_COLUMNS)
+    products = feeds.valid_product_changes(none["product_changes"]).select(*maintain.PRODUCT_EVENT_COLUMNS)
+    tables = (
+        (maintain.ITEMS, "order_item_id", orders.silver_order_items(feeds.valid_order_events(none["order_events"]))),
+        (maintain.CUSTOMER_HISTORY, "customer_id", dimensions.customer_history(customers, keep_deletes=True)),
+        (maintain.PRODUCT_HISTORY, "product_id", dimensions.product_history(products, keep_operation=True)),
+    )
+    for name, key, rows in tables:
+        if not store.exists(name):
+            store.write_buckets(name, rows, key, set(), "silver", COMMENTS[name])
+
+
 def _fail_rules(rules):
     return tuple(r for r in rules if r.severity == "fail")
 
@@ -204,13 +220,11 @@ def refresh_order_model(
     store = TableStore(spark, warehouse_dir)
     checkpoint = f"{store.root}/_checkpoints/landed"
     stream = landed_lines(spark, landing_dir, max_files_per_trigger)
-    run_batches(stream, _ingest_batch(store, full), checkpoint).awaitTermination()
+    run_batches(stream, _ingest_batch(store), checkpoint).awaitTermination()
     if full:
         _replay_silver(store)
-    if store.exists(maintain.ITEMS) and store.exists(maintain.PRODUCT_HISTORY) and store.exists(
-        maintain.CUSTOMER_HISTORY
-    ):
-        refresh_gold(store)
+    _add_missing_silver(store)
+    refresh_gold(store)
     return table_counts(store)
 
 
