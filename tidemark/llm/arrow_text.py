@@ -8,7 +8,7 @@ repeats its tasks.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,6 +21,31 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SLICE_ROWS = 256
+CACHE_SIZE = 300_000
+"""Words a worker keeps before it starts its cache anew."""
+CACHED_LENGTH = 64
+"""Longer words are computed each time, so the cache stays small."""
+
+
+def remembered(compute: Callable[[list], Iterable]) -> Callable[[list], list]:
+    """``compute`` for lists of words, called only for those that the worker does not remember."""
+    cache: dict = {}
+
+    def look_up(words: list) -> list:
+        new = {w for w in words if w not in cache}
+        if new:
+            if len(cache) + len(new) > CACHE_SIZE:
+                cache.clear()
+                new = set(words)
+            listed = list(new)
+            cache.update(zip(listed, compute(listed), strict=True))
+        found = [cache[w] for w in words]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del cache[word]
+        return found
+
+    return look_up
 
 
 def with_text_columns(docs: DataFrame, text: str, added: str, start: Callable[[], Callable[..., tuple]], also: Sequence[str] = ()) -> DataFrame:

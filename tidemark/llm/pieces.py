@@ -11,21 +11,18 @@ from __future__ import annotations
 import re
 import struct
 import sys
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrow_text import with_text_columns
+from tidemark.llm.arrow_text import remembered, with_text_columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CACHE_SIZE = 300_000
-"""Words a worker keeps before it starts its cache anew."""
-CACHED_LENGTH = 64
-"""Longer words are encoded each time, so the cache stays small."""
-
 SPACE = "▁"
 """What the model writes for a space."""
 _CUT = re.compile("(?<=[^ ]) (?=[^ ])")
@@ -39,9 +36,7 @@ def source_lengths(processor, text: str, pieces: list[str]) -> list[int]:
     character's bytes count with its last byte piece.
     """
     normal, origin = processor.normalize(text, with_offsets=True)
-    if text.isascii() and normal == SPACE + text and sum(map(len, pieces)) == len(normal):
-        return [len(pieces[0]) - 1, *map(len, pieces[1:])]  # every character is its own byte
-    ends = np.cumsum([0, *(len(c.encode()) for c in text)])
+    ends = range(len(text) + 1) if text.isascii() else [0, *accumulate([len(c.encode()) for c in text])]
     taken, at, waiting, out = 0, 0, 0, []
     for piece in pieces:
         if len(piece) == 6 and piece.startswith("<0x"):
@@ -50,7 +45,7 @@ def source_lengths(processor, text: str, pieces: list[str]) -> list[int]:
             at += not waiting
         else:
             at += len(piece)
-        end = taken if waiting else int(ends[origin[at]] if at < len(normal) else ends[-1])
+        end = taken if waiting else ends[origin[at]] if at < len(normal) else ends[-1]
         out.append(end - taken)
         taken = end
     return out
@@ -80,13 +75,21 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
     def start():
         processor, apart = load_model(model_path)
         begin, end = processor.bos_id(), processor.eos_id()
-        cache: dict = {}
-
-        def encode(word: str) -> tuple[bytes, bytes, int]:
-            ids = processor.encode(word)
-            lengths = source_lengths(processor, word, processor.id_to_piece(ids)) if ids else []
-            layout = f"<{len(ids)}I"
-            return struct.pack(layout, *ids), struct.pack(layout, *lengths), len(ids)
+        names = processor.id_to_piece(list(range(processor.get_piece_size())))
+        sizes = [len(name.encode()) for name in names]
+
+        def encode(words: list[str]) -> Iterator[tuple[bytes, bytes, int]]:
+            for word, ids in zip(words, processor.encode(words, num_threads=1), strict=True):
+                spelled = [names[i] for i in ids]
+                if "".join(spelled) == SPACE + word:  # nothing was rewritten
+                    lengths = [sizes[i] for i in ids]
+                    lengths[0] -= len(SPACE.encode())
+                else:
+                    lengths = source_lengths(processor, word, spelled) if ids else []
+                layout = f"<{len(ids)}I"
+                yield struct.pack(layout, *ids), struct.pack(layout, *lengths), len(ids)
+
+        look_up = remembered(encode)
 
         def one(value: bytes | None) -> tuple[bytes, bytes, str]:
             whole = (value or b"").decode()
@@ -95,16 +98,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
                 words = [whole]
             elif "" in words:
                 words = _CUT.split(whole)
-            found = []
-            for word in words:
-                hit = cache.get(word)
-                if hit is None:
-                    hit = encode(word)
-                    if len(word) <= CACHED_LENGTH:
-                        if len(cache) >= CACHE_SIZE:
-                            cache.clear()
-                        cache[word] = hit
-                found.append(hit)
+            found = look_up(words)
             ids = np.frombuffer(b"".join([np.uint32(begin).tobytes(), *(f[0] for f in found), np.uint32(end).tobytes()]), "<u4")
             lengths = np.frombuffer(b"".join([b"\0" * 4, *(f[1] for f in found), b"\0" * 4]), "<u4").copy()
             if len(words) > 1:  # the space before a word belongs to its first piece
