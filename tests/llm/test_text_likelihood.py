@@ -13,7 +13,7 @@ from tidemark.sources.tables import read_table
 
 
 def test_each_token_is_scored_once_and_sees_no_later_one():
-    model = attention.new_model(9)
+    model = attention.reader(attention.new_model(9))
     for length in (1, 3, 4, 5, 15, 16, 17, 28, 29, 200):
         classes = np.random.default_rng(length).integers(0, 8, length).astype(np.uint8)
         inputs, targets, scored = attention.cut_windows(classes, 8)
@@ -25,6 +25,16 @@ def test_each_token_is_scored_once_and_sees_no_later_one():
             assert np.allclose(before[:-1], attention.log_chances(model, *attention.cut_windows(changed, 8))[:-1], atol=1e-5)
 
 
+def test_scoring_agrees_with_training():
+    windows = attention.cut_windows(np.random.default_rng(1).integers(0, 8, 100).astype(np.uint8), 8)
+    for scale in (1, 30):  # the large weights would overflow without care
+        model = {n: p * np.float32(scale) for n, p in attention.new_model(9).items()}
+        scorer = attention.reader(model)
+        assert scorer.steep == (scale > 1)
+        loss = attention.gradients(model, *windows)[0]
+        assert abs(-np.maximum(attention.log_chances(scorer, *windows), np.log(1e-30)).mean() - loss) < 1e-3 * max(1, loss)
+
+
 def test_gradients():
     model = {n: p.astype(float) for n, p in attention.new_model(7).items()}
     windows = attention.cut_windows(np.random.default_rng(0).integers(0, 6, 40), 6)

@@ -8,6 +8,7 @@ keeps each position from seeing later ones.
 from __future__ import annotations
 
 import sys
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -18,6 +19,9 @@ WINDOW = 16
 OVERLAP = 4
 """Positions that a window only reads, since the window before it scored them."""
 WIDTH = 16
+PRODUCT_ROWS = 32
+"""Scoring multiplies so many rows at once. Larger products would start threads in every
+task, which cost more than they do."""
 
 
 def cut_windows(classes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,6 +48,7 @@ def new_model(classes: int, seed: int = 0) -> dict[str, np.ndarray]:
 
 
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
 def _attend(model: dict, inputs: np.ndarray) -> tuple:
@@ -57,21 +62,53 @@ def _attend(model: dict, inputs: np.ndarray) -> tuple:
     return x, q, k, v, weights, x + weights @ v
 
 
-def log_chances(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, batch: int = 32) -> np.ndarray:
+class Reader(NamedTuple):
+    """A trained model, laid out for scoring."""
+
+    rows: np.ndarray
+    """For each place and class: query, key, value, a one that sums the weights, and the input itself."""
+    out: np.ndarray
+    bias: np.ndarray
+    steep: bool
+    """Whether a weight's exponential could leave the range of its type."""
+
+
+def reader(model: dict) -> Reader:
+    """Project every class at every place once, so scoring only looks projections up."""
+    x = model["token"] + model["place"][:, None]
+    query, key, value = (x @ model[name] for name in ("query", "key", "value"))
+    query = query * np.float32(WIDTH**-0.5)
+    longest = np.linalg.norm(query, axis=-1).max() * np.linalg.norm(key, axis=-1).max()
+    rows = np.concatenate([query, key, value, np.ones((*x.shape[:2], 1), x.dtype), x], axis=-1)
+    return Reader(rows.reshape(-1, rows.shape[-1]), model["out"], model["bias"], bool(longest > 60))
+
+
+def log_chances(model: Reader, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, batch: int = 64) -> np.ndarray:
     """Natural log chance of each scored target, in order; ``batch`` windows fit a core's cache."""
     parts = (slice(low, low + batch) for low in range(0, len(inputs), batch))
     return np.concatenate([_log_chances(model, inputs[p], targets[p], scored[p]) for p in parts])
 
 
-def _log_chances(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-    hidden = _attend(model, inputs)[-1][scored]
-    logits = hidden @ model["out"]
-    logits += model["bias"]
+def _log_chances(model: Reader, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
+    found = model.rows[inputs + np.arange(WINDOW) * (len(model.rows) // WINDOW)]
+    query, key, value, x = np.split(found, (WIDTH, 2 * WIDTH, 3 * WIDTH + 1), axis=-1)
+    weights = query @ key.transpose(0, 2, 1)
+    if model.steep:
+        weights += _MASK
+        weights -= weights.max(axis=-1, keepdims=True)
+    np.exp(weights, out=weights)
+    weights *= _SEEN
+    mixed = weights @ value
+    hidden = (x + mixed[..., :WIDTH] / mixed[..., WIDTH:])[scored]
+    blocks = np.zeros((-(-len(hidden) // PRODUCT_ROWS), PRODUCT_ROWS, WIDTH), hidden.dtype)
+    blocks.reshape(-1, WIDTH)[: len(hidden)] = hidden
+    logits = blocks @ model.out
+    logits += model.bias
     if logits.max(initial=0) > 60:  # the exponentials would overflow
-        logits -= logits.max(axis=1, keepdims=True)
-    own = logits[np.arange(len(logits)), targets[scored]]
+        logits -= logits.max(axis=-1, keepdims=True)
+    own = logits.reshape(-1, logits.shape[-1])[np.arange(len(hidden)), targets[scored]]
     np.exp(logits, out=logits)
-    return own - np.log(logits @ np.ones(logits.shape[1], np.float32))
+    return own - np.log(logits @ np.ones(logits.shape[-1], logits.dtype)).ravel()[: len(hidden)]
 
 
 def gradients(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> tuple[float, dict]:
