@@ -33,6 +33,20 @@ def test_refresh_takes_files_at_any_depth_and_writes_every_table(spark, tmp_path
     assert (rows["customer_history"], rows["dim_product"]) == (0, 0)
 
 
+def test_refreshed_tables_report_rules_and_rejected_events(spark, tmp_path):
+    path = tmp_path / "landing/order_events/a.json"
+    path.parent.mkdir(parents=True)
+    path.write_text(order_line("I1") + order_line("I2", quantity=-1) + order_line("I3", event_time=None))
+    warehouse = str(tmp_path / "warehouse")
+    refresh.refresh_order_model(spark, str(tmp_path / "landing"), warehouse)
+    dropped = refresh.quarantine(spark, warehouse, "order_events").collect()
+    assert [(r.order_item_id, r.failed_rules) for r in dropped] == [("I2", ["valid_quantity"])]
+    report = {(r.dataset, r.rule): (r.severity, r.passed, r.failed) for r in refresh.rule_report(spark, warehouse).collect()}
+    assert report["order_events", "valid_quantity"] == ("drop", 2, 1)
+    assert report["order_events", "has_event_time"] == ("warn", 2, 1)
+    assert {d for d, _ in report} == {"orders", "monthly_product_sales", *refresh.FEED_NAMES}
+
+
 def test_status_counts_survive_a_stop_between_commits(spark, tmp_path, monkeypatch):
     def merge(batch: int) -> None:
         store = TableStore(spark, str(tmp_path / "wh"))

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.quality import rule_counts
 from tidemark.plans import approx, audits, feeds, fulfilment, histories, reports, sales
 from tidemark.plans.model import OrderModel
 from tidemark.session import run_dir
@@ -63,21 +62,12 @@ def rejected_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expectation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passes and failures of all fourteen rules, each on its dataset's whole input."""
     m = _model(spark, tables_dir)
-    parts = [
-        rule_counts(feeds.typed_order_events(m.bronze_order_events), "order_events", feeds.ORDER_EVENT_RULES),
-        rule_counts(
-            feeds.typed_customer_changes(m.bronze_customer_changes), "customer_changes", feeds.CUSTOMER_CHANGE_RULES
-        ),
-        rule_counts(
-            feeds.typed_product_changes(m.bronze_product_changes), "product_changes", feeds.PRODUCT_CHANGE_RULES
-        ),
-        rule_counts(m.silver_orders, "orders", feeds.ORDER_RULES),
-        rule_counts(m.monthly_product_sales, "monthly_product_sales", feeds.MONTHLY_SALES_RULES),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bronze = {
+        "order_events": m.bronze_order_events,
+        "customer_changes": m.bronze_customer_changes,
+        "product_changes": m.bronze_product_changes,
+    }
+    return feeds.rule_report(bronze, m.silver_orders, m.monthly_product_sales)
 
 
 # silver

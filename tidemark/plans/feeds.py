@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import parse_iso_timestamp, to_price
-from tidemark.operators.quality import DROP, FAIL, WARN, Rule, expect_or_drop
+from tidemark.operators.quality import DROP, FAIL, WARN, Rule, expect_or_drop, rule_counts
 
 ITEM_STATUSES = ("Placed", "Packed", "Shipped", "Delivered", "Returned")
 ORDER_STATUSES = ("Completed", "Partially Returned", "In Progress")
@@ -100,3 +100,19 @@ VALID = {
     "customer_changes": valid_customer_changes,
     "product_changes": valid_product_changes,
 }
+
+
+TYPED = {
+    "order_events": typed_order_events,
+    "customer_changes": typed_customer_changes,
+    "product_changes": typed_product_changes,
+}
+
+
+def rule_report(bronze: dict[str, DataFrame], silver_orders: DataFrame, monthly_product_sales: DataFrame) -> DataFrame:
+    """Passes and failures of every rule, each over its dataset's whole input."""
+    report = rule_counts(silver_orders, "orders", ORDER_RULES)
+    report = report.unionByName(rule_counts(monthly_product_sales, "monthly_product_sales", MONTHLY_SALES_RULES))
+    for feed, events in bronze.items():
+        report = report.unionByName(rule_counts(TYPED[feed](events), feed, FEED_RULES[feed]))
+    return report

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import hot_keys, rows_per_task
+from tidemark.operators.quality import rejected
 from tidemark.plans import dimensions, feeds, orders
 from tidemark.plans.model import OrderModel
 from tidemark.schemas import FEEDS
@@ -241,3 +242,19 @@ def read_gold(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     if PRODUCT_HISTORY_NAME in tables:
         tables[PRODUCT_HISTORY_NAME] = maintain.read_product_history(store)
     return tables
+
+
+def rule_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Passes and failures of every rule, warnings included, over the tables as last refreshed."""
+    store = TableStore(spark, warehouse_dir)
+    bronze = {feed: store.read(BRONZE[feed]) for feed in FEED_NAMES}
+    return feeds.rule_report(bronze, store.read("silver_orders"), store.read("monthly_product_sales"))
+
+
+def quarantine(spark: SparkSession, warehouse_dir: str, feed: str) -> DataFrame:
+    """Events of a feed that its drop rules keep out of silver, with the rules they break.
+
+    Bronze keeps every event, so they are read from there and not stored twice.
+    """
+    events = feeds.TYPED[feed](TableStore(spark, warehouse_dir).read(BRONZE[feed]))
+    return rejected(events, feeds.drop_rules(feed))
