@@ -62,3 +62,18 @@ def test_revealing_words(spark, odd_docs):
     clean = {r.text for r in disclosure.sanitise(found).filter("text LIKE '%email%'").collect()}
     assert clean == {f"{i}: ask  at [email] about this thing" for i in range(6)}
     assert disclosure.find_disclosures(docs.limit(0)).count() == 0
+
+
+def clues(found):
+    return {(r.doc_id, c.value) for r in found.collect() for c in r.clues}
+
+
+def test_one_text_is_enough(spark):
+    # Made up for the test: names whose addresses stand in one and in two texts.
+    rows = [(0, "please write to Quillon, quillon@mail.example.com, this week")]
+    rows += [(i, f"{i}: please write to Ottoline, otti@mail.example.com, this week") for i in (1, 2)]
+    rows += [(i, f"please write to someone else this week, says text {i}") for i in range(3, 200)]
+    found = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert clues(found) == {(0, "quillon"), (1, "ottoline"), (2, "ottoline")}
+    # A single text is no ground to tell its words apart.
+    assert not clues(disclosure.find_disclosures(spark.createDataFrame(rows[:1], "doc_id long, text string")))

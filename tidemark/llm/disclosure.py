@@ -1,11 +1,11 @@
 """Remove personal data, and the words that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers. Words that stand
-near one of them in several texts may reveal it even after it is gone: the
-corpus tells how strongly, as the mutual information of word and entity over
-the entity's own information. It is 1 when the word never occurs without the
-entity and falls as the word turns up elsewhere. Words above one threshold are
-generalised, words above a higher one removed.
+near one of them may reveal it even after it is gone: the corpus tells how
+strongly, as the mutual information of word and entity over the entity's own
+information. It nears 1 when the word never occurs without the entity, the more
+texts show it the closer, and falls as the word turns up elsewhere. Words above
+one threshold are generalised, words above a higher one removed.
 
 Everything here is built-in column functions. A pattern's positions come from
 the lengths of its matches and of the text between them.
@@ -32,8 +32,9 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 REACH = 40
 """Characters on either side of an entity in which a word counts as near."""
-SUPPORT = 3
-"""Different texts in which word and entity must meet."""
+DOUBT = 0.5
+"""Texts by which each word is taken to be commoner than seen, with the entity there by chance only.
+It tempers what one or two texts show, and hardly matters for many."""
 GENERALISE = 0.8
 REMOVE = 0.95
 """Shares of an entity's information that a word may reveal."""
@@ -100,7 +101,7 @@ def _near_words(text: Column, entity: Column) -> Column:
     return F.concat(before, side(entity.end, entity.end + REACH))
 
 
-def revealing_words(docs: DataFrame, text: str = "text", support: int = SUPPORT, least: float = GENERALISE) -> DataFrame:
+def revealing_words(docs: DataFrame, text: str = "text", least: float = GENERALISE) -> DataFrame:
     """Where words stand that reveal a nearby entity: ``_key, word, start, end, revealed``.
 
     ``docs`` has ``entities``. ``_key`` is ``text_key`` of the text. Texts that
@@ -111,14 +112,15 @@ def revealing_words(docs: DataFrame, text: str = "text", support: int = SUPPORT,
     near = near.select("_key", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.explode(_near_words(F.col("_text"), F.col("e"))).alias("w"))
     # Equal texts give equal rows; written once, since both the counts and the places come from it.
     near = near.select("_key", "entity", "w.*").distinct().checkpoint()
-    joint = near.select("entity", "word", "_key").distinct().groupBy("entity", "word").agg(F.count("*").alias("both")).filter(F.col("both") >= support)
+    joint = near.select("entity", "word", "_key").distinct().groupBy("entity", "word").agg(F.count("*").alias("both"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(r"\p{L}{4,}+"), F.lit(0)))
     words = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     holders = near.select("entity", "_key").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
     corpus = F.lit(float(docs.select(F.count("*")).first()[0]))
-    known = F.log(corpus / F.col("holders"))
-    shared = F.log(F.col("both") * corpus / (F.col("holders") * F.greatest("texts", "both")))
-    strong = joint.join(words, "word").join(holders, "entity").withColumn("revealed", shared / known).filter(F.col("revealed") >= least)
+    # An entity of every text holds no information that a word could reveal.
+    holders = holders.withColumn("chance", F.col("holders") / corpus).filter(F.col("chance") < 1)
+    given = (F.col("both") + DOUBT * F.col("chance")) / (F.greatest("texts", "both") + DOUBT)
+    strong = joint.join(words, "word").join(holders, "entity").withColumn("revealed", 1 - F.log(given) / F.log("chance")).filter(F.col("revealed") >= least)
     return near.join(strong.select("entity", "word", "revealed"), ["entity", "word"]).select("_key", "word", "start", (F.col("start") + F.col("length")).alias("end"), "revealed")
 
 
