@@ -77,3 +77,11 @@ def test_one_text_is_enough(spark):
     assert clues(found) == {(0, "quillon"), (1, "ottoline"), (2, "ottoline")}
     # A single text is no ground to tell its words apart.
     assert not clues(disclosure.find_disclosures(spark.createDataFrame(rows[:1], "doc_id long, text string")))
+
+
+def test_copies_do_not_hide_a_word(spark):
+    # Made up for the test: a name by its address in three texts, one of them copied very often.
+    rows = [(i, f"{min(i, 2)}: please write to Perpetua, pet@mail.example.com, this week") for i in range(302)]
+    rows += [(i, f"please write to someone else this week, says text {i}") for i in range(302, 1000)]
+    found = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert clues(found) == {(i, "perpetua") for i in range(302)}

@@ -107,8 +107,10 @@ def revealing_words(docs: DataFrame, text: str = "text", least: float = GENERALI
     ``docs`` has ``entities``. ``_key`` is ``text_key`` of the text. Texts that
     are equal count once, so copies prove nothing.
     """
-    texts = docs.select(text_key(text), F.col(text).alias("_text"), "entities")
-    near = texts.filter(F.size("entities") > 0).select("_key", "_text", F.explode("entities").alias("e"))
+    rows = docs.select(text_key(text), F.col(text).alias("_text"), "entities")
+    # Each task keeps one of its equal texts, so that large groups of copies never meet in one place.
+    texts = rows.select("_key", "_text").dropDuplicates(["_key"])
+    near = rows.filter(F.size("entities") > 0).select("_key", "_text", F.explode("entities").alias("e"))
     near = near.select("_key", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.explode(_near_words(F.col("_text"), F.col("e"))).alias("w"))
     # Equal texts give equal rows; written once, since both the counts and the places come from it.
     near = near.select("_key", "entity", "w.*").distinct().checkpoint()
@@ -116,7 +118,7 @@ def revealing_words(docs: DataFrame, text: str = "text", least: float = GENERALI
     words = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(r"\p{L}{4,}+"), F.lit(0)))
     words = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     holders = near.select("entity", "_key").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
-    corpus = F.lit(float(docs.select(F.count("*")).first()[0]))
+    corpus = F.lit(float(rows.select("_key").distinct().count()))
     # An entity of every text holds no information that a word could reveal.
     holders = holders.withColumn("chance", F.col("holders") / corpus).filter(F.col("chance") < 1)
     given = (F.col("both") + DOUBT * F.col("chance")) / (F.greatest("texts", "both") + DOUBT)
