@@ -51,7 +51,7 @@ def test_patterns(spark, odd_docs):
 def test_revealing_words(spark, odd_docs):
     # Made up for the test: one name that always stands by its address, and common words that do not.
     rows = [(i, f"{i}: ask Zebediah at zeb@mail.example.com about this thing", 0, "") for i in range(6)]
-    rows += [(10 + i, f"ask anyone about this thing, says text {i}", 0, "") for i in range(60)]
+    rows += [(10 + i, f"ask anyone at all about this thing, says text {i}", 0, "") for i in range(60)]
     docs = odd_docs.unionByName(spark.createDataFrame(rows, odd_docs.schema))
     found = disclosure.find_disclosures(docs)
     assert found.count() == docs.count()
@@ -85,3 +85,16 @@ def test_copies_do_not_hide_a_word(spark):
     rows += [(i, f"please write to someone else this week, says text {i}") for i in range(302, 1000)]
     found = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string"))
     assert clues(found) == {(i, "perpetua") for i in range(302)}
+
+
+def test_revealing_words_are_marked_everywhere(spark):
+    # Made up for the test: a short name by its address, far from it, and without it.
+    far = "please write to someone else this week, says text 0. " * 3
+    rows = [(i, f"{i}: please write to Lee, box@mail.example.com, this week. {far}LEE") for i in range(6)]
+    rows += [(6, f"{far}Lee, says Lee-Lee, but not Leeward"), (7, "Lee")]
+    rows += [(i, f"please write to someone else this week, but not Leeward, says text {i}") for i in range(8, 300)]
+    found = disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = dict(rows)
+    marked = {r.doc_id: [texts[r.doc_id][c.start : c.end] for c in r.clues] for r in found.collect() if r.clues}
+    assert marked == {i: ["Lee", "LEE"] for i in range(6)} | {6: ["Lee"] * 3, 7: ["Lee"]}
+    assert disclosure.sanitise(found).filter(r"text RLIKE '(?i)\\blee\\b'").count() == 0

@@ -5,7 +5,8 @@ near one of them may reveal it even after it is gone: the corpus tells how
 strongly, as the mutual information of word and entity over the entity's own
 information. It nears 1 when the word never occurs without the entity, the more
 texts show it the closer, and falls as the word turns up elsewhere. Words above
-one threshold are generalised, words above a higher one removed.
+one threshold are generalised, words above a higher one removed, wherever they
+stand in any text.
 
 Everything here is built-in column functions. A pattern's positions come from
 the lengths of its matches and of the text between them.
@@ -13,11 +14,14 @@ the lengths of its matches and of the text between them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import run_dir
+
 # Each pattern starts where no shorter start could match, and never backs off
 # (++), so long runs of its characters take linear time.
 _MAIL = "A-Za-z0-9._%+-"
@@ -51,10 +55,9 @@ def _valid(kind: str, value: Column) -> Column:
     return F.char_length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def matches(text: Column, kind: str) -> Column:
-    """All of a kind's valid matches with their places in code points, end exclusive."""
-    pattern = PATTERNS[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _locate(text: Column, pattern: Column, describe: Callable[[Column, Column, Column], Column]) -> Column:
+    """``describe(start, end, value)`` of all matches, with places in code points, end exclusive."""
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.char_length)
     # Adds up the text before each match; the last part, after all matches, is left out.
     none = F.struct(F.lit(0).alias("at"), F.expr("array()").cast(_SPAN).alias("spans"))
@@ -62,12 +65,20 @@ def matches(text: Column, kind: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state.at + pair.gap
         end = start + F.char_length(pair.value)
-        span = F.struct(start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), pair.value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(state.spans, F.array(describe(start, end, pair.value))).alias("spans"))
 
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    spans = F.filter(F.aggregate(pairs, none, add, lambda s: s.spans), lambda s: _valid(kind, s.value))
-    return F.when(F.size(found) > 0, spans).otherwise(F.expr("array()").cast(_SPAN))
+    return F.when(F.size(found) > 0, F.aggregate(pairs, none, add, lambda s: s.spans)).otherwise(F.expr("array()").cast(_SPAN))
+
+
+def _span(start: Column, rank: int, kind: Column, end: Column, value: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), kind.alias("kind"), end.alias("end"), value.alias("value"))
+
+
+def matches(text: Column, kind: str) -> Column:
+    """All of a kind's valid matches."""
+    spans = _locate(text, F.lit(PATTERNS[kind]), lambda start, end, value: _span(start, list(PATTERNS).index(kind), F.lit(kind), end, value))
+    return F.filter(spans, lambda s: _valid(kind, s.value))
 
 
 def find_entities(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -79,43 +90,38 @@ def find_entities(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("entities", F.array_sort(F.concat(*spans)))
 
 
+def _forms(text: Column) -> Column:
+    """A text's different words, as they are written there."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}++"), F.lit(0)))
+
+
 def _near_words(text: Column, entity: Column) -> Column:
-    """Whole words of four letters or more within reach of an entity, with their places."""
-    pattern = r"(?<=[^\p{L}])\p{L}{4,}+(?=[^\p{L}])"
+    """Whole words within reach of an entity, in lower case."""
 
     def side(first: Column, last: Column) -> Column:
         # A blank stands in for the text's ends, so that words there are whole too.
         part = F.substring(F.concat(F.lit(" "), text, F.lit(" ")), first + 1, last - first)
-        found = F.regexp_extract_all(part, F.lit(pattern), F.lit(0))
-        gaps = F.transform(F.split(part, pattern, -1), F.char_length)
-        return F.transform(
-            found,
-            lambda word, i: F.struct(
-                F.lower(word).alias("word"),
-                (first - 1 + F.aggregate(F.slice(gaps, F.lit(1), i + 1), F.lit(0), lambda a, g: a + g) + F.aggregate(F.slice(found, F.lit(1), i), F.lit(0), lambda a, w: a + F.char_length(w))).alias("start"),
-                F.char_length(word).alias("length"),
-            ),
-        )
+        return F.regexp_extract_all(part, F.lit(r"(?<=[^\p{L}])\p{L}++(?=[^\p{L}])"), F.lit(0))
 
     before = side(F.greatest(entity.start - REACH, F.lit(0)), entity.start + 1)
-    return F.concat(before, side(entity.end, entity.end + REACH))
+    return F.transform(F.concat(before, side(entity.end, entity.end + REACH)), lambda w: F.lower(w))
 
 
 def revealing_words(docs: DataFrame, text: str = "text", least: float = GENERALISE) -> DataFrame:
-    """Where words stand that reveal a nearby entity: ``_key, word, start, end, revealed``.
+    """Words, in lower case, that reveal an entity they stand near: ``word, revealed``.
 
-    ``docs`` has ``entities``. ``_key`` is ``text_key`` of the text. Texts that
-    are equal count once, so copies prove nothing.
+    ``docs`` has ``entities``. Texts that are equal count once, so copies prove
+    nothing.
     """
     rows = docs.select(text_key(text), F.col(text).alias("_text"), "entities")
     # Each task keeps one of its equal texts, so that large groups of copies never meet in one place.
     texts = rows.select("_key", "_text").dropDuplicates(["_key"])
     near = rows.filter(F.size("entities") > 0).select("_key", "_text", F.explode("entities").alias("e"))
-    near = near.select("_key", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.explode(_near_words(F.col("_text"), F.col("e"))).alias("w"))
-    # Equal texts give equal rows; written once, since both the counts and the places come from it.
-    near = near.select("_key", "entity", "w.*").distinct().checkpoint()
-    joint = near.select("entity", "word", "_key").distinct().groupBy("entity", "word").agg(F.count("*").alias("both"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(r"\p{L}{4,}+"), F.lit(0)))
+    near = near.select("_key", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.explode(_near_words(F.col("_text"), F.col("e"))).alias("word"))
+    # Equal texts give equal rows; written once, since two counts come from it.
+    near = near.distinct().checkpoint()
+    joint = near.groupBy("entity", "word").agg(F.count("*").alias("both"))
+    words = F.array_distinct(F.transform(_forms(F.col("_text")), lambda w: F.lower(w)))
     words = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     holders = near.select("entity", "_key").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
     corpus = F.lit(float(rows.select("_key").distinct().count()))
@@ -123,7 +129,7 @@ def revealing_words(docs: DataFrame, text: str = "text", least: float = GENERALI
     holders = holders.withColumn("chance", F.col("holders") / corpus).filter(F.col("chance") < 1)
     given = (F.col("both") + DOUBT * F.col("chance")) / (F.greatest("texts", "both") + DOUBT)
     strong = joint.join(words, "word").join(holders, "entity").withColumn("revealed", 1 - F.log(given) / F.log("chance")).filter(F.col("revealed") >= least)
-    return near.join(strong.select("entity", "word", "revealed"), ["entity", "word"]).select("_key", "word", "start", (F.col("start") + F.col("length")).alias("end"), "revealed")
+    return strong.groupBy("word").agg(F.max("revealed").alias("revealed"))
 
 
 def text_key(text: str) -> Column:
@@ -131,22 +137,32 @@ def text_key(text: str) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b")).alias("_key")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written once. Spark then knows their size, and does not shuffle all texts to join a few rows."""
+    folder = run_dir(rows.sparkSession, "clues")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def find_disclosures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``entities`` and ``clues`` to every row.
 
-    ``clues`` are the spans of revealing words outside the entities, of kind
+    ``clues`` are all places of revealing words outside the entities, of kind
     ``clue`` (to generalise) or ``giveaway`` (to remove). Null and empty texts
     have neither. Columns of these names are replaced.
     """
     docs = find_entities(docs.drop("clues"), text)
-    found = revealing_words(docs, text).groupBy("_key", "start", "end", "word").agg(F.max("revealed").alias("revealed"))
-    kind = F.when(F.col("revealed") >= REMOVE, "giveaway").otherwise("clue")
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), kind.alias("kind"), "end", F.col("word").alias("value"))
-    # A text's clues all stand within reach of its entities.
-    found = found.groupBy("_key").agg(F.array_sort(F.collect_list(span)).alias("_clues"))
-    joined = docs.withColumn("_key", text_key(text)).join(found, "_key", "left")
+    kind = F.when(F.col("revealed") >= REMOVE, "giveaway").otherwise("clue").alias("kind")
+    strong = _stored(revealing_words(docs, text).select("word", kind))
+    forms = docs.select(text_key(text), F.explode(_forms(F.col(text))).alias("form")).withColumn("word", F.lower("form"))
+    forms = _stored(forms.join(strong, "word").groupBy("_key").agg(F.collect_set(F.struct("form", "kind")).alias("_forms")))
+    joined = docs.withColumn("_key", text_key(text)).join(forms, "_key", "left")
+    kinds = F.map_from_entries("_forms")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys(kinds), "|"), F.lit(r")(?!\p{L})"))
+    places = _locate(F.col(text), pattern, lambda start, end, form: _span(start, len(PATTERNS), F.element_at(kinds, form), end, F.lower(form)))
+    joined = joined.withColumn("_clues", F.when(F.col("_forms").isNotNull(), places))
     apart = F.filter("_clues", lambda c: ~F.exists("entities", lambda e: (e.start < c.end) & (c.start < e.end)))
-    return joined.withColumn("clues", F.coalesce(apart, F.expr("array()").cast(_SPAN))).drop("_key", "_clues")
+    return joined.withColumn("clues", F.coalesce(apart, F.expr("array()").cast(_SPAN))).drop("_key", "_forms", "_clues")
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
