@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from tests.conftest import data_dir
-from tidemark.llm import attention
+from tidemark.llm import attention, text_likelihood
 from tidemark.llm.queries import document_likelihoods
 from tidemark.sources.tables import read_table
 
@@ -77,3 +77,15 @@ def test_empty_table(spark, odd_docs):
     assert text_likelihoods(odd_docs.limit(0), F.lit(True), tokenizer_file("piece_bpe_32k.model")).count() == 0
     nothing = text_likelihoods(odd_docs, F.lit(False), tokenizer_file("piece_bpe_32k.model")).collect()
     assert len(nothing) == odd_docs.count() and all(r.n_known == 0 and r.train_tokens == 0 and math.isfinite(r.score) for r in nothing)
+
+
+def test_rare_words_are_known_as_wholes_too(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "STEPS", 20)
+
+    def scores(frequent):
+        monkeypatch.setattr(text_likelihood, "FREQUENT", frequent)
+        return {r.doc_id: r.score for r in document_likelihoods(spark, data_dir("sf0.001")).collect()}
+
+    few, all_words = scores(50), scores(100_000)
+    assert few.keys() == all_words.keys()
+    assert all(math.isclose(few[k], all_words[k], rel_tol=1e-4) for k in few)
