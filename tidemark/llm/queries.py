@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, text_likelihood, token_counts, toxicity
+from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, quality_rules, text_likelihood, token_counts, toxicity
 from tidemark.sources.tables import read_table
 
 #: Longest rule first decides; a rule covers a host, its subdomains and a path prefix.
@@ -111,3 +111,13 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     scored = text_likelihood.text_likelihoods(docs, ~held_out, tokenizer_file("piece_bpe_32k.model"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep: those that pass two plain rules and are not odd in their statistics."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    forest = quality_rules.learn(docs, read_table(spark, tables_dir, "labels"))
+    judged = quality_rules.judge_quality(docs, forest)
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *columns, failed.alias("base_failed"), (~failed & ~F.col("anomalous")).alias("kept"), "path_length")
