@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, quality_rules, text_likelihood, token_counts, toxicity
+from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, quality_rules, text_likelihood, token_counts, toxicity, whitening
 from tidemark.sources.tables import read_table
 
 #: Longest rule first decides; a rule covers a host, its subdomains and a path prefix.
@@ -121,3 +121,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *columns, failed.alias("base_failed"), (~failed & ~F.col("anomalous")).alias("kept"), "path_length")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place along the 32 directions in which all of them vary most."""
+    vectors = whitening.usable(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    fitted = whitening.fit(vectors)
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
