@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, quality_rules, text_likelihood, token_counts, toxicity, whitening
+from tidemark.llm import collocations, decontaminate, disclosure, exact_duplicates, hilbert_shards, host_trust, near_duplicates, pieces, quality_rules, text_likelihood, token_counts, toxicity, whitening
 from tidemark.sources.tables import read_table
 
 #: Longest rule first decides; a rule covers a host, its subdomains and a path prefix.
@@ -138,3 +138,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(fitted.identity_error).alias("identity_error"),
     )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
