@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.conftest import data_dir
-from tidemark.llm import collocations, queries
+from tidemark.llm import collocations, number_filter, queries
 from tidemark.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def test_sample_tables(spark, sf):
 def test_other_lengths_and_a_full_filter(spark, monkeypatch):
     docs = read_table(spark, data_dir("sf0.001"), "documents").repartition(7)
     rows = [(r.lang, r.text) for r in docs.collect()]
-    monkeypatch.setattr(collocations, "MAX_CELLS", 32768)
+    monkeypatch.setattr(number_filter, "MAX_CELLS", 32768)
     monkeypatch.setattr(collocations, "PORTION", 5_000)
     for longest in (2, 4):
         found = collocations.collocations(docs, support=5, longest=longest, inside_percent=70, most=50)

@@ -22,16 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import ODD, mix, word_hashes
+from tidemark.llm.number_filter import filter_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARDS = 4
 PORTION = 4 << 20
 """Bytes of text that a task looks at together."""
-BITS = 16
-"""Filter cells for each candidate; with two tests, some 1 % of rare phrases pass."""
-MAX_CELLS = 2**30
-"""The largest filter: 128 MB to broadcast. Past it more rare phrases are counted too, and results stay the same."""
 
 BREAK = b"."
 #: A-Z to lower case, marks and line ends to breaks between pieces, tabs to blanks.
@@ -80,31 +77,6 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
     yield held
 
 
-class Filter:
-    """Which phrase numbers may be candidates; those that are always pass."""
-
-    def __init__(self, cells: int, blocks: list[tuple[int, bytes]]):
-        self.cells, self.bits = cells, np.zeros(-(-cells // 32768) * 4096, np.uint8)
-        for block, bits in blocks:
-            self.bits[(block - 1) * 4096 : block * 4096] = np.frombuffer(bits, np.uint8)
-
-    def __call__(self, numbers: np.ndarray) -> np.ndarray:
-        passed = np.ones(len(numbers), bool)
-        for part in (numbers, numbers >> np.uint64(32)):
-            cell = (part & np.uint64(self.cells - 1)).astype(np.int64)
-            passed &= (self.bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
-        return passed
-
-
-def candidate_filter(candidates: DataFrame) -> Filter:
-    """A filter of bounded size over the column ``number``."""
-    rows = candidates.count()
-    cells = min(MAX_CELLS, 1 << max(15, (BITS * rows).bit_length()))
-    hits = F.array(*(F.pmod(part, F.lit(cells)) + 1 for part in (F.col("number"), F.shiftrightunsigned("number", 32))))
-    hits = candidates.select(F.explode(hits).alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("block"))
-    return Filter(cells, [tuple(r) for r in hits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell"))).collect()])
-
-
 def mine(texts: DataFrame, support: int, pick: Callable[[Seen], list[np.ndarray]], longest: int) -> DataFrame:
     """``number`` of every phrase among those of ``pick`` that is frequent in some shard.
 
@@ -131,7 +103,7 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
     broadcast = texts.sparkSession.sparkContext.broadcast
     candidates = mine(texts, support, lambda seen: seen[1][:2], min(2, longest))
     for length in range(3, longest + 1):
-        halves = broadcast(candidate_filter(candidates))
+        halves = broadcast(filter_of(candidates, "number"))
 
         def pick(seen: Seen, length: int = length, halves=halves) -> list[np.ndarray]:
             numbers, starts = seen[1][length - 1], seen[2][length - 1]
@@ -140,7 +112,7 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
             return [numbers[shorter[starts] & shorter[starts + 1]]]
 
         candidates = candidates.unionByName(mine(texts, support, pick, length))
-    kept = broadcast(candidate_filter(candidates))
+    kept = broadcast(filter_of(candidates, "number"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):

@@ -28,16 +28,18 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrow_text import SLICE_ROWS, with_text_columns
 from tidemark.llm.components import connected_components
+from tidemark.llm.hashing import ODD, mix, word_hashes
+from tidemark.llm.number_filter import filter_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORDS = 5
 PERCENT = 80
 
-CELLS = 3
+CELLS = 2
 """Cells in a part; each signature leaves one out."""
-FEWEST = 2
-"""Signatures of fewer shingles say little and are left out where others suffice."""
+FEWEST = 1
+"""Signatures of fewer shingles say nothing and are left out where others suffice."""
 BLOCK = 1_000
 """About as many sets of a family in a block; a task compares two blocks at once."""
 COLUMNS = 4_096
@@ -46,35 +48,23 @@ SIGNATURE_BITS = 48
 SEEN = 1_000_000
 """Sets a task remembers, to send the signatures of equal sets once."""
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread each value over all 64 bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingles(text: bytes | None, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``words`` words; a shorter text is one run."""
-    import xxhash
-
     own = (text or b"").lower().split()
     if not own:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own))
+    hashes = word_hashes(own)
     length = min(words, len(own))
     count = len(own) - length + 1
     runs = np.full(count, length, np.uint64)
     for i in range(length):
-        runs = _mix(runs * _ODD + hashes[i : i + count])
+        runs = mix(runs * ODD + hashes[i : i + count])
     return np.unique(runs)
 
 
 def node_of(runs: np.ndarray) -> int | None:
     """A number for the whole set; null for an empty one."""
-    return int(_mix(_mix(runs).sum(keepdims=True)).view(np.int64)[0]) if len(runs) else None
+    return int(mix(mix(runs).sum(keepdims=True)).view(np.int64)[0]) if len(runs) else None
 
 
 def sketch_of(runs: np.ndarray) -> bytes:
@@ -119,13 +109,13 @@ def signatures(runs: np.ndarray, bands: Bands) -> np.ndarray:
     match, and as equal signatures have equal sizes, both sets have it.
     """
     own, out = bands.of(len(runs)), [np.empty(0, np.uint64)]
-    spread = _mix(runs + _ODD)
+    spread = mix(runs + ODD)
     for band in (own, own + 1):
         apart = bands.most_apart(band)
         if not apart:
             continue  # only equal sets are similar
         parts = apart // 2 + 1
-        parts += parts // 8 + 1
+        parts += parts // 4 + 1
         cell = (runs % np.uint64(parts * CELLS)).astype(np.int64)
         # Sums of 32-bit halves are exact in floating point.
         low, high = (np.bincount(cell, half.astype(float), parts * CELLS).astype(np.uint64) for half in (spread & np.uint64(0xFFFFFFFF), spread >> np.uint64(32)))
@@ -134,24 +124,29 @@ def signatures(runs: np.ndarray, bands: Bands) -> np.ndarray:
         rest = sums.sum(axis=1, keepdims=True) - sums
         weak = counts.sum(axis=1, keepdims=True) - counts < FEWEST
         place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS) + (np.uint64(band) << np.uint64(40))
-        found = _mix(_mix(place * _ODD) + rest)
+        found = mix(mix(place * ODD) + rest)
         enough = parts - int(weak.any(axis=1).sum()) > apart // 2
         out.append(found[~weak] if enough else found.ravel())
     # Shorter numbers take less room in a shuffle; a chance match costs one comparison.
     return np.concatenate(out) >> np.uint64(64 - SIGNATURE_BITS)
 
 
+def text_digests(texts: list[bytes | None]) -> np.ndarray:
+    """A number for each whole text; null counts as empty."""
+    return word_hashes([t or b"" for t in texts])
+
+
 def with_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """Add ``n_shingles``, ``_node``, which equal sets share, and ``_sketch``."""
+    """Add ``n_shingles``, ``_node``, which equal sets share, ``_sketch``, and ``_digest``, which equal texts share."""
 
     def start():
         def work(texts: list) -> tuple:
             sets = [shingles(t, words) for t in texts]
-            return [len(s) for s in sets], [node_of(s) for s in sets], [sketch_of(s) for s in sets]
+            return [len(s) for s in sets], [node_of(s) for s in sets], [sketch_of(s) for s in sets], text_digests(texts).view(np.int64)
 
         return work
 
-    return with_text_columns(docs, text, "n_shingles long, _node long, _sketch binary", start)
+    return with_text_columns(docs, text, "n_shingles long, _node long, _sketch binary, _digest long", start)
 
 
 def set_signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
@@ -178,20 +173,32 @@ def set_signatures(docs: DataFrame, text: str, words: int, percent: int) -> Data
     return docs.select(text).mapInArrow(run, "signature long, node long")
 
 
-def _node_sets(docs: DataFrame, owners: DataFrame, nodes: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``node, runs``: the shingles of the given nodes, each from one document that has them."""
-    keys = owners.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")).select("key").distinct()
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(keys, F.col("_key").eqNullSafe(F.col("key")), "left_semi").select("text")
+def _node_sets(docs: DataFrame, nodes: DataFrame, text: str, words: int) -> DataFrame:
+    """``node, runs``: the shingles of the given nodes.
 
-    def start():
-        def work(texts: list) -> tuple:
-            sets = [shingles(t, words) for t in texts]
-            return [node_of(s) for s in sets], [s.view(np.int64) for s in sets]
+    Every task sends a node's set once. Texts are never shuffled, and the sets of
+    other nodes hardly ever.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(nodes, "node"))
 
-        return work
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
+        for batch in batches:
+            for low in range(0, batch.num_rows, SLICE_ROWS):
+                found = {}
+                for value in batch.column(0).slice(low, SLICE_ROWS).cast(pa.binary()).to_pylist():
+                    runs = shingles(value, words)
+                    node = node_of(runs)
+                    if node is not None and node not in sent:
+                        found[node] = runs.view(np.int64)
+                listed = np.fromiter(found, np.int64, len(found))
+                passed = listed[wanted.value(listed.view(np.uint64))].tolist()
+                if len(sent) + len(passed) > SEEN:
+                    sent.clear()
+                sent.update(passed)
+                yield pa.RecordBatch.from_arrays([pa.array(passed, pa.int64()), pa.array([found[n] for n in passed], pa.list_(pa.int64()))], ["node", "runs"])
 
-    found = with_text_columns(texts, "text", "node long, runs array<long>", start).drop("text")
-    return found.filter("node IS NOT NULL").dropDuplicates(["node"])
+    return docs.select(text).mapInArrow(run, "node long, runs array<long>").dropDuplicates(["node"])
 
 
 def _first_reached(linked: np.ndarray) -> np.ndarray:
@@ -244,7 +251,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return placed.select("node", "family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
 
 
-def set_links(docs: DataFrame, owners: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+def set_links(docs: DataFrame, owners: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` between nodes that join every two similar sets, directly or through others."""
     bucket = Window.partitionBy("signature")
     ends = {"family": F.min("node").over(bucket), "last": F.max("node").over(bucket)}
@@ -262,7 +269,7 @@ def set_links(docs: DataFrame, owners: DataFrame, key: str, text: str, words: in
     sketches = owners.select("node", "n_shingles", "_sketch").dropDuplicates(["node"])
     sifted = _in_blocks(members).join(sketches, "node").groupBy("family", "one", "two").applyInArrow(sift, "node long, family long")
     members = sifted.distinct().checkpoint()
-    sets = _node_sets(docs, owners, members.select("node").distinct(), key, text, words)
+    sets = _node_sets(docs, members.select("node").distinct(), text, words)
 
     def compare(group: pa.Table) -> pa.Table:
         nodes, runs = group.column("node").to_numpy(), group.column("runs").combine_chunks()
@@ -274,7 +281,7 @@ def set_links(docs: DataFrame, owners: DataFrame, key: str, text: str, words: in
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``key``, ``n_shingles``, ``component_id`` and ``_node`` for each row.
+    """``key``, ``n_shingles``, ``component_id`` and ``_digest`` for each row.
 
     Two documents are linked when their sets of word shingles have a Jaccard
     similarity of ``percent`` or more; ``component_id`` is the smallest key
@@ -284,12 +291,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     owners = with_sets(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", words).drop("text").checkpoint()
     full = owners.filter("_node IS NOT NULL").withColumnRenamed("_node", "node")
-    groups = connected_components(set_links(docs, full, key, text, words, percent))
+    groups = connected_components(set_links(docs, full, text, words, percent))
     full = full.drop("_sketch").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     # Written first, so that a join with a very large group can be split.
     least = full.groupBy("component").agg(F.min("key").alias("component_id")).checkpoint()
-    full = full.join(least, "component").select("key", "n_shingles", "component_id", F.col("node").alias("_node"))
-    empty = owners.filter("_node IS NULL").select("key", "n_shingles", F.col("key").alias("component_id"), "_node")
+    full = full.join(least, "component").select("key", "n_shingles", "component_id", "_digest")
+    empty = owners.filter("_node IS NULL").select("key", "n_shingles", F.col("key").alias("component_id"), "_digest")
     return full.unionByName(empty).withColumnRenamed("key", key)
 
 
@@ -297,10 +304,21 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     """``docs`` with one document of each near-duplicate group: that with the smallest key.
 
     Texts without words all stay. Of rows that share a key, those with equal
-    words stay or go together.
+    texts stay or go together.
     """
     groups = near_duplicate_groups(docs, key, text, words, percent)
-    gone = groups.filter(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_key"), F.col("_node").alias("_gone")).distinct()
-    marked = with_sets(docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("_row"), F.col(text).alias("_text")), "_text", words)
-    kept = marked.join(gone, F.col(f"_row.{key}").eqNullSafe(F.col("_key")) & (F.col("_node") == F.col("_gone")), "left_anti")
-    return kept.select("_row.*")
+    gone = groups.filter(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_key"), F.col("_digest").alias("_gone")).distinct().checkpoint()
+    listed = docs.sparkSession.sparkContext.broadcast(filter_of(gone, "_gone"))
+
+    def start():
+        def work(texts: list) -> tuple:
+            digests = text_digests(texts)
+            return digests.view(np.int64), listed.value(digests)
+
+        return work
+
+    rows = docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("_row"), F.col(text).alias("_text"))
+    marked = with_text_columns(rows, "_text", "_digest long, _listed boolean", start)
+    # Only rows that may have to go are shuffled.
+    doubtful = marked.filter("_listed").join(gone, F.col(f"_row.{key}").eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_gone")), "left_anti")
+    return marked.filter("NOT _listed").unionByName(doubtful).select("_row.*")
