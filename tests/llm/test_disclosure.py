@@ -45,7 +45,7 @@ def test_patterns(spark, odd_docs):
         rows = disclosure.find_entities(docs.select("doc_id", "text")).collect()
         assert len(rows) == docs.count()
         for r in rows:
-            assert [tuple(e) for e in r.entities] == brute(r.text), r.doc_id
+            assert [tuple(e)[:5] for e in r.entities] == brute(r.text), r.doc_id
 
 
 def test_revealing_words(spark, odd_docs):
@@ -98,3 +98,13 @@ def test_revealing_words_are_marked_everywhere(spark):
     marked = {r.doc_id: [texts[r.doc_id][c.start : c.end] for c in r.clues] for r in found.collect() if r.clues}
     assert marked == {i: ["Lee", "LEE"] for i in range(6)} | {6: ["Lee"] * 3, 7: ["Lee"]}
     assert disclosure.sanitise(found).filter(r"text RLIKE '(?i)\\blee\\b'").count() == 0
+
+
+def test_very_many_entities_in_one_text(spark):
+    # Made up for the test: 100,000 addresses in a single text, and many runs of numbers that are none.
+    mails = " ".join(f"u{i}@mail.example.com" for i in range(100_000))
+    docs = spark.createDataFrame([(1, mails), (2, "999.1.1.1 " * 20_000 + "1.2.3.4")], "_key long, text string")
+    found = disclosure.find_disclosures(docs)
+    assert found.columns == ["_key", "text", "entities", "clues"]
+    rows = found.selectExpr("_key", "size(entities) AS n", "element_at(entities, -1) AS last", "char_length(text) AS length").collect()
+    assert {r["_key"]: r.n for r in rows} == {1: 100_000, 2: 1} and all(r.last.end == r.length for r in rows)

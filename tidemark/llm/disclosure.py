@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.exact_duplicates import CELLS_PER_TEXT, HASHES, MAX_CELLS, bitmaps_of, cell_of, split_by_bitmaps, split_by_filter
 from tidemark.session import run_dir
 
 # Each pattern starts where no shorter start could match, and never backs off
@@ -35,15 +36,17 @@ PATTERNS = {
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 REACH = 40
-"""Characters on either side of an entity in which a word counts as near."""
+"""Characters on either side of an entity, up to the next one of its kind, in which a word counts as near."""
 DOUBT = 0.5
 """Texts by which each word is taken to be commoner than seen, with the entity there by chance only.
 It tempers what one or two texts show, and hardly matters for many."""
+BLOCK = 256
+"""Matches whose places are added up together."""
 GENERALISE = 0.8
 REMOVE = 0.95
 """Shares of an entity's information that a word may reveal."""
 
-_SPAN = "array<struct<start: int, rank: int, kind: string, end: int, value: string>>"
+_SPAN = "array<struct<start: int, rank: int, kind: string, end: int, value: string, near: array<string>>>"
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -55,29 +58,66 @@ def _valid(kind: str, value: Column) -> Column:
     return F.char_length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _locate(text: Column, pattern: Column, describe: Callable[[Column, Column, Column], Column]) -> Column:
-    """``describe(start, end, value)`` of all matches, with places in code points, end exclusive."""
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), F.char_length)
-    # Adds up the text before each match; the last part, after all matches, is left out.
-    none = F.struct(F.lit(0).alias("at"), F.expr("array()").cast(_SPAN).alias("spans"))
+    """``describe(start, end, match)`` of all matches, with places in code points, end exclusive.
+
+    A match has its ``value`` and the characters within reach ``before`` and
+    ``after`` it, up to the next match and one more. Places are added up in
+    blocks and then over blocks, so time grows with the number of matches.
+    """
+    found = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("parts"))
+    none = F.expr("array()").cast(_SPAN)
+
+    def match(m: Column, value: Column, i: Column) -> Column:
+        gap, following = F.get(m["parts"], i), F.get(m["parts"], i + 1)
+        return F.struct(value.alias("value"), F.char_length(gap).alias("gap"), F.right(gap, F.lit(REACH + 1)).alias("before"), F.left(following, F.lit(REACH + 1)).alias("after"))
+
+    def add(state: Column, m: Column) -> Column:
+        start = state["at"] + m["gap"]
+        end = start + F.char_length(m["value"])
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(describe(start, end, m))).alias("spans"))
+
+    def blocks(matches: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK))
+        return F.transform(firsts, lambda f: F.aggregate(F.slice(matches, f, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+
+    def joined(blocks: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("at"), F.expr("array()").cast("array<int>").alias("starts"))
+        starts = F.aggregate(blocks, begin, lambda s, b: F.struct((s["at"] + b["at"]).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts")), lambda s: s["starts"])
+        return F.flatten(F.zip_with(blocks, starts, lambda b, at: F.transform(b["spans"], lambda s: s.withField("start", s["start"] + at).withField("end", s["end"] + at))))
+
+    def place(matches: Column) -> Column:
+        return F.when(F.size(matches) > 0, _bound(blocks(matches), joined)).otherwise(none)
+
+    return _bound(_bound(found, lambda m: F.transform(m["values"], lambda v, i: match(m, v, i))), place)
+
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state.at + pair.gap
-        end = start + F.char_length(pair.value)
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(describe(start, end, pair.value))).alias("spans"))
+def _span(start: Column, rank: int, kind: Column, end: Column, value: Column, near: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), kind.alias("kind"), end.alias("end"), value.alias("value"), near.alias("near"))
 
-    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, none, add, lambda s: s.spans)).otherwise(F.expr("array()").cast(_SPAN))
 
+def _near_words(match: Column) -> Column:
+    """Whole words within reach of a match and on this side of the next one, in lower case."""
 
-def _span(start: Column, rank: int, kind: Column, end: Column, value: Column) -> Column:
-    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), kind.alias("kind"), end.alias("end"), value.alias("value"))
+    def whole(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.lit(r"(?<=[^\p{L}])\p{L}++(?=[^\p{L}])"), F.lit(0))
+
+    # Blanks stand in for the text's ends and the neighbouring match, so that words there are whole too.
+    before, after = match["before"], match["after"]
+    before = F.concat(F.when(F.char_length(before) > REACH, "").otherwise(" "), before, F.left(match["value"], F.lit(1)))
+    after = F.concat(F.right(match["value"], F.lit(1)), after, F.when(F.char_length(after) > REACH, "").otherwise(" "))
+    return F.transform(F.concat(whole(before), whole(after)), lambda w: F.lower(w))
 
 
 def matches(text: Column, kind: str) -> Column:
     """All of a kind's valid matches."""
-    spans = _locate(text, F.lit(PATTERNS[kind]), lambda start, end, value: _span(start, list(PATTERNS).index(kind), F.lit(kind), end, value))
+    rank = list(PATTERNS).index(kind)
+    spans = _locate(text, F.lit(PATTERNS[kind]), lambda start, end, m: _span(start, rank, F.lit(kind), end, m["value"], _near_words(m)))
     return F.filter(spans, lambda s: _valid(kind, s.value))
 
 
@@ -95,36 +135,24 @@ def _forms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}++"), F.lit(0)))
 
 
-def _near_words(text: Column, entity: Column) -> Column:
-    """Whole words within reach of an entity, in lower case."""
-
-    def side(first: Column, last: Column) -> Column:
-        # A blank stands in for the text's ends, so that words there are whole too.
-        part = F.substring(F.concat(F.lit(" "), text, F.lit(" ")), first + 1, last - first)
-        return F.regexp_extract_all(part, F.lit(r"(?<=[^\p{L}])\p{L}++(?=[^\p{L}])"), F.lit(0))
-
-    before = side(F.greatest(entity.start - REACH, F.lit(0)), entity.start + 1)
-    return F.transform(F.concat(before, side(entity.end, entity.end + REACH)), lambda w: F.lower(w))
-
-
 def revealing_words(docs: DataFrame, text: str = "text", least: float = GENERALISE) -> DataFrame:
     """Words, in lower case, that reveal an entity they stand near: ``word, revealed``.
 
     ``docs`` has ``entities``. Texts that are equal count once, so copies prove
     nothing.
     """
-    rows = docs.select(text_key(text), F.col(text).alias("_text"), "entities")
-    # Each task keeps one of its equal texts, so that large groups of copies never meet in one place.
-    texts = rows.select("_key", "_text").dropDuplicates(["_key"])
-    near = rows.filter(F.size("entities") > 0).select("_key", "_text", F.explode("entities").alias("e"))
-    near = near.select("_key", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.explode(_near_words(F.col("_text"), F.col("e"))).alias("word"))
+    single, shared = split_by_filter(docs.select(F.col(text).alias("_text")), "_text")
+    # Only texts that may have copies are shuffled; each task keeps one of its equal texts, so large groups never meet in one place.
+    texts = single.unionByName(shared.select(text_key("_text"), "_text").dropDuplicates(["_key"]).select("_text"))
+    near = docs.filter(F.size("entities") > 0).select(text_key(text), F.explode("entities").alias("e"))
+    near = near.select("_key", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.explode("e.near").alias("word"))
     # Equal texts give equal rows; written once, since two counts come from it.
     near = near.distinct().checkpoint()
     joint = near.groupBy("entity", "word").agg(F.count("*").alias("both"))
     words = F.array_distinct(F.transform(_forms(F.col("_text")), lambda w: F.lower(w)))
     words = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     holders = near.select("entity", "_key").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
-    corpus = F.lit(float(rows.select("_key").distinct().count()))
+    corpus = F.lit(float(docs.select(text_key(text)).distinct().count()))
     # An entity of every text holds no information that a word could reveal.
     holders = holders.withColumn("chance", F.col("holders") / corpus).filter(F.col("chance") < 1)
     given = (F.col("both") + DOUBT * F.col("chance")) / (F.greatest("texts", "both") + DOUBT)
@@ -144,25 +172,42 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``_hash`` is surely not among the ``keys``, and all others.
+
+    The keys' Bloom filter is broadcast and bounded; past its bound more rows are in the second part.
+    """
+    cells = min(MAX_CELLS, 1 << max(15, (CELLS_PER_TEXT * keys.count()).bit_length()))
+    bitmaps = F.broadcast(bitmaps_of(keys.select(F.explode(F.array(*(cell_of(i, cells) for i in range(HASHES)))).alias("cell"))))
+    return split_by_bitmaps(rows, bitmaps, cells)
+
+
 def find_disclosures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``entities`` and ``clues`` to every row.
 
     ``clues`` are all places of revealing words outside the entities, of kind
     ``clue`` (to generalise) or ``giveaway`` (to remove). Null and empty texts
-    have neither. Columns of these names are replaced.
+    have neither, repeated rows have the same, and an empty table gives an empty
+    one. Time grows with a text's length and its number of entities. Columns of
+    these names are replaced.
     """
-    docs = find_entities(docs.drop("clues"), text)
+    kept = [c for c in docs.columns if c.lower() not in ("entities", "clues")]
+    rows = docs.select(F.struct(*(F.col(c) for c in kept)).alias("_row"), F.col(text).alias("_text"))
     kind = F.when(F.col("revealed") >= REMOVE, "giveaway").otherwise("clue").alias("kind")
-    strong = _stored(revealing_words(docs, text).select("word", kind))
-    forms = docs.select(text_key(text), F.explode(_forms(F.col(text))).alias("form")).withColumn("word", F.lower("form"))
+    strong = _stored(revealing_words(find_entities(rows.select("_text"), "_text"), "_text").select("word", kind))
+    forms = rows.select(text_key("_text"), F.explode(_forms(F.col("_text"))).alias("form")).withColumn("word", F.lower("form"))
     forms = _stored(forms.join(strong, "word").groupBy("_key").agg(F.collect_set(F.struct("form", "kind")).alias("_forms")))
-    joined = docs.withColumn("_key", text_key(text)).join(forms, "_key", "left")
+    plain, marked = split_by_keys(rows.withColumn("_hash", F.xxhash64("_text")), forms.select(F.col("_key.a").alias("_hash")))
+    none = F.expr("array()").cast(_SPAN)
+    # Only texts with revealing words are shuffled.
+    marked = find_entities(marked.withColumn("_key", text_key("_text")).join(forms, "_key", "left"), "_text")
     kinds = F.map_from_entries("_forms")
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys(kinds), "|"), F.lit(r")(?!\p{L})"))
-    places = _locate(F.col(text), pattern, lambda start, end, form: _span(start, len(PATTERNS), F.element_at(kinds, form), end, F.lower(form)))
-    joined = joined.withColumn("_clues", F.when(F.col("_forms").isNotNull(), places))
+    places = _locate(F.col("_text"), pattern, lambda start, end, m: _span(start, len(PATTERNS), F.element_at(kinds, m["value"]), end, F.lower(m["value"]), F.expr("array()").cast("array<string>")))
+    marked = marked.withColumn("_clues", F.when(F.col("_forms").isNotNull(), places))
     apart = F.filter("_clues", lambda c: ~F.exists("entities", lambda e: (e.start < c.end) & (c.start < e.end)))
-    return joined.withColumn("clues", F.coalesce(apart, F.expr("array()").cast(_SPAN))).drop("_key", "_forms", "_clues")
+    marked = marked.select("_row.*", "entities", F.coalesce(apart, none).alias("clues"))
+    return find_entities(plain, "_text").select("_row.*", "entities", none.alias("clues")).unionByName(marked)
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -28,14 +28,18 @@ def without_blanks(text: str | Column) -> Column:
     return out
 
 
-def _cell(number: int, cells: int) -> Column:
+def cell_of(number: int, cells: int) -> Column:
     return F.pmod(F.xxhash64("_hash", F.lit(number)), F.lit(cells)) + 1
 
 
 def repeated_cells(hashed: DataFrame, cells: int) -> DataFrame:
     """The filter's cells that several texts hit, as bitmaps: ``_block, _bits``."""
-    hits = hashed.select(F.explode(F.array(*(_cell(i, cells) for i in range(HASHES)))).alias("cell"))
-    hits = hits.groupBy("cell").agg(F.count("*").alias("n")).filter("n > 1")
+    hits = hashed.select(F.explode(F.array(*(cell_of(i, cells) for i in range(HASHES)))).alias("cell"))
+    return bitmaps_of(hits.groupBy("cell").agg(F.count("*").alias("n")).filter("n > 1"))
+
+
+def bitmaps_of(hits: DataFrame) -> DataFrame:
+    """The column ``cell`` as bitmaps: ``_block, _bits``."""
     return hits.groupBy(F.bitmap_bucket_number("cell").alias("_block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("_bits"))
 
 
@@ -51,12 +55,18 @@ def split_by_filter(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Dat
     cells = min(MAX_CELLS, 1 << max(15, (CELLS_PER_TEXT * rows - 1).bit_length()))
     hashed = docs.withColumn("_hash", F.xxhash64(without_blanks(text)))
     bitmaps = F.broadcast(repeated_cells(hashed.select("_hash"), cells))
+    single, shared = split_by_bitmaps(hashed, bitmaps, cells)
+    return single.select(*docs.columns), shared.select(*docs.columns)
+
+
+def split_by_bitmaps(hashed: DataFrame, bitmaps: DataFrame, cells: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with a cell of their ``_hash`` outside the bitmaps, and all others."""
     tested, every = hashed, F.lit(True)
     for i in range(HASHES):
         named = bitmaps.select(F.col("_block").alias(f"_block{i}"), F.col("_bits").alias(f"_bits{i}"))
-        tested = tested.join(named, F.bitmap_bucket_number(_cell(i, cells)) == F.col(f"_block{i}"), "left")
-        every = every & _has_bit(F.col(f"_bits{i}"), _cell(i, cells))
-    return tested.filter(~every).select(*docs.columns), tested.filter(every).select(*docs.columns)
+        tested = tested.join(named, F.bitmap_bucket_number(cell_of(i, cells)) == F.col(f"_block{i}"), "left")
+        every = every & _has_bit(F.col(f"_bits{i}"), cell_of(i, cells))
+    return tested.filter(~every).select(*hashed.columns), tested.filter(every).select(*hashed.columns)
 
 
 def _rank(text: str, key: str) -> list[Column]:
