@@ -33,18 +33,50 @@ def test_refresh_takes_files_at_any_depth_and_writes_every_table(spark, tmp_path
     assert (rows["customer_history"], rows["dim_product"]) == (0, 0)
 
 
-def test_refreshed_tables_report_rules_and_rejected_events(spark, tmp_path):
-    path = tmp_path / "landing/order_events/a.json"
-    path.parent.mkdir(parents=True)
-    path.write_text(order_line("I1") + order_line("I2", quantity=-1) + order_line("I3", event_time=None))
-    warehouse = str(tmp_path / "warehouse")
+def test_rules_are_logged_for_each_run_and_dropped_rows_kept(spark, tmp_path, monkeypatch):
+    feed, warehouse = tmp_path / "landing/order_events", str(tmp_path / "warehouse")
+    feed.mkdir(parents=True)
+    # Made up for the test: broken rules, and lines that are no complete record.
+    (feed / "a.json").write_text(order_line("I1") + order_line("I2", quantity=-1) + order_line("I3", event_time=None) + "{'order_id': 'O9'}\n")
     refresh.refresh_order_model(spark, str(tmp_path / "landing"), warehouse)
-    dropped = refresh.quarantine(spark, warehouse, "order_events").collect()
-    assert [(r.order_item_id, r.failed_rules) for r in dropped] == [("I2", ["valid_quantity"])]
-    report = {(r.dataset, r.rule): (r.severity, r.passed, r.failed) for r in refresh.rule_report(spark, warehouse).collect()}
-    assert report["order_events", "valid_quantity"] == ("drop", 2, 1)
-    assert report["order_events", "has_event_time"] == ("warn", 2, 1)
-    assert {d for d, _ in report} == {"orders", "monthly_product_sales", *refresh.FEED_NAMES}
+    (feed / "b.json").write_text(order_line("I4", quantity=0, product_id=None) + order_line("I5") + order_line("I6").strip() + " {}\n")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(refresh, "refresh_gold", stop)  # after bronze and silver, before the log
+        refresh.refresh_order_model(spark, str(tmp_path / "landing"), warehouse)
+    refresh.refresh_order_model(spark, str(tmp_path / "landing"), warehouse)
+    refresh.refresh_order_model(spark, str(tmp_path / "landing"), warehouse)
+    log = {(r.run, r.dataset, r.rule): (r.severity, r.passed, r.failed) for r in refresh.quality_log(spark, warehouse).collect()}
+    assert len(log) == 3 * 14 and {run for run, *_ in log} == {1, 2, 3}
+    quantities = [log[run, "order_events", "valid_quantity"] for run in (1, 2, 3)]
+    assert quantities == [("drop", 2, 2), ("drop", 1, 2), ("drop", 0, 0)]
+    assert log[1, "order_events", "has_event_time"] == ("warn", 2, 2)
+    assert [log[run, "orders", "rollup_consistency"] for run in (1, 2, 3)] == [("fail", 1, 0)] * 3
+    dropped = {(r.order_item_id, r.corrupt_record): r.failed_rules for r in refresh.quarantine(spark, warehouse, "order_events").collect()}
+    assert dropped["I2", None] == ["valid_quantity"] and dropped["I4", None] == ["valid_product_id", "valid_quantity"]
+    assert len(dropped) == 4 and (None, "{'order_id': 'O9'}") in dropped
+
+
+def test_every_incremental_run_equals_a_full_rebuild(spark, tmp_path):
+    """Late events, restated prices and deletes reach orders and months of earlier runs."""
+    landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    for batch in (1, 2, 3):
+        for feed, events in (("order_events", golden.order_events), ("customer_changes", golden.customer_changes), ("product_changes", golden.product_changes)):
+            lines = events(spark, (batch,)).drop("source_file", "landed_at").toJSON().collect()
+            path = tmp_path / "landing" / feed / f"{batch}.json"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("".join(f"{line}\n" for line in lines))
+        refresh.refresh_order_model(spark, landing, warehouse)
+        rebuilt = str(tmp_path / f"rebuilt-{batch}")
+        refresh.refresh_order_model(spark, landing, rebuilt)
+        one, other = (refresh.read_gold(spark, at) for at in (warehouse, rebuilt))
+        assert set(one) == set(other) == set(refresh.TABLES)
+        for name in refresh.TABLES:
+            a, b = (t[name].drop("_ingested_at") for t in (one, other))
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (batch, name)
+
+
+def stop(*args, **kwargs):
+    raise RuntimeError("stopped")
 
 
 def test_status_counts_survive_a_stop_between_commits(spark, tmp_path, monkeypatch):
@@ -52,9 +84,6 @@ def test_status_counts_survive_a_stop_between_commits(spark, tmp_path, monkeypat
         store = TableStore(spark, str(tmp_path / "wh"))
         maintain.merge_items_with_counts(store, feeds.valid_order_events(golden.order_events(spark, (batch,))), COUNTS, batch)
 
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped")
-
     for batch in (1, 2, 3):
         with monkeypatch.context() as patch, pytest.raises(RuntimeError):
             patch.setattr(TableStore, "write", stop)

@@ -71,15 +71,13 @@ def rule_counts(df: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame
     return totals.select(F.inline(F.array(*entries)))
 
 
-def expect_or_fail(df: DataFrame, dataset: str, rules: Sequence[Rule]) -> int:
-    """Raise ``ExpectationFailed`` if any row breaks a rule; else return the row count.
+def failures(rules: Sequence[Rule]) -> list[Column]:
+    """For each rule the number of rows that break it, as an aggregate named ``broken_`` and the rule's name."""
+    return [F.count_if(~r.holds()).alias(f"broken_{r.name}") for r in rules]
 
-    Counting rows and violations is one aggregate pass.
-    """
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(~r.holds()).alias(f"_f{i}") for i, r in enumerate(rules)]
-    totals = df.agg(*aggs).collect()[0]
-    broken = [(r.name, totals[f"_f{i}"]) for i, r in enumerate(rules) if totals[f"_f{i}"] > 0]
+
+def stop_if_broken(dataset: str, rules: Sequence[Rule], found: dict[str, int]) -> None:
+    """Raise ``ExpectationFailed`` if ``failures`` found rows that break a rule of severity ``fail``."""
+    broken = [f"{r.name} ({n} rows)" for r in rules if r.severity == FAIL and (n := found[f"broken_{r.name}"])]
     if broken:
-        detail = ", ".join(f"{name} ({n} rows)" for name, n in broken)
-        raise ExpectationFailed(f"{dataset}: {detail}")
-    return int(totals["_rows"])
+        raise ExpectationFailed(f"{dataset}: {', '.join(broken)}")

@@ -2,14 +2,15 @@
 
 Layout under ``root``::
 
-    {table}/_commits/{seq}/part-*.json     one commit record per version
+    {table}/_commits/{seq}/record.json     one commit record per version
     {table}/v{seq}-{id}/...                the data the commit points to
 
 A write puts its data in a new version folder, runs the table's fail rules
 on what it wrote, and only then adds the commit record. Readers follow the
 latest commit, so they never see a half-written or rejected version, and a
 rule violation leaves the previous contents in place. A commit record also
-carries the table's layer and description, which readers get back unchanged.
+carries the table's layer and description, which readers get back unchanged,
+and what the table's quality rules found.
 
 Keyed tables maintained incrementally are stored bucketed by
 ``pmod(xxhash64(key), buckets)``: a merge rewrites only the buckets its
@@ -21,12 +22,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemark.operators.quality import Rule, expect_or_fail
+from tidemark.operators.quality import Rule, failures, stop_if_broken
 
 COMMIT_SCHEMA = StructType(
     [
@@ -40,8 +44,11 @@ COMMIT_SCHEMA = StructType(
         StructField("schema", StringType()),
         StructField("rows", LongType()),
         StructField("batch_id", LongType()),
+        StructField("batch_rows", LongType()),
+        StructField("rules", StringType()),
     ]
 )
+RECORD = "record.json"
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 BUCKETS_CONF = "tidemark.store.buckets"
@@ -66,6 +73,7 @@ class TableStore:
         self.buckets = int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
         self._known: dict[str, list[dict]] = {}
         self._loaded = False
+        self._loading = Lock()
 
     # commit log
     def _commits(self, name: str) -> list[dict]:
@@ -74,36 +82,35 @@ class TableStore:
         Two writers cannot both add the same commit (its folder is created
         only if absent), so a stale view makes a writer fail, never overwrite.
         """
-        if not self._loaded:
-            self._load()
+        with self._loading:
+            if not self._loaded:
+                self._load()
         return self._known.setdefault(name, [])
 
+    def located(self, path: str):
+        """A path and the file system that holds it."""
+        at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return at.getFileSystem(self.spark._jsc.hadoopConfiguration()), at
+
+    def _names(self, path: str) -> list[str]:
+        files, at = self.located(path)
+        return [f.getPath().getName() for f in files.listStatus(at)] if files.exists(at) else []
+
     def _load(self) -> None:
         """Read the latest commit record of every table under the root.
 
-        Commit files are listed by path only (their contents are not read);
-        the newest per table is then read, so loading does not grow with the
-        number of commits a long-running stream has made.
+        Older commits are listed but not read, so loading stays quick however
+        many a long-running stream has made.
         """
-        try:
-            listing = (
-                self.spark.read.format("binaryFile")
-                .load(f"{self.root}/*/_commits/*/*.json")
-                .select(F.col("path"))
-                .withColumn("_table", F.element_at(F.split("path", "/"), -4))
-                .withColumn("_seq", F.element_at(F.split("path", "/"), -2).cast("long"))
-            )
-            newest = listing.groupBy("_table").agg(F.max(F.struct("_seq", "path")).alias("_m")).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            newest = []
-        if newest:
-            paths = {r["_m"]["path"]: r["_table"] for r in newest}
-            raw = self.spark.read.schema(COMMIT_SCHEMA).json(list(paths))
-            for r in raw.withColumn("_path", F.col("_metadata.file_path")).collect():
-                record = r.asDict()
-                self._known[paths[record.pop("_path")]] = [record]
+        for name in self._names(self.root):
+            complete = (seq for seq in sorted(self._names(f"{self.root}/{name}/_commits"), reverse=True) if RECORD in self._names(f"{self.root}/{name}/_commits/{seq}"))
+            newest = next(complete, None)
+            if newest:
+                files, at = self.located(f"{self.root}/{name}/_commits/{newest}/{RECORD}")
+                stream = files.open(at)
+                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                stream.close()
+                self._known[name] = [json.loads(text)]
         self._loaded = True
 
     def latest(self, name: str) -> dict | None:
@@ -121,8 +128,15 @@ class TableStore:
     def _commit(self, name: str, record: dict) -> dict:
         row = {f.name: record.get(f.name) for f in COMMIT_SCHEMA.fields}
         known = self._commits(name)
-        path = f"{self.root}/{name}/_commits/{row['seq']:010d}"
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+        folder = f"{self.root}/{name}/_commits/{row['seq']:010d}"
+        files, at = self.located(f"{folder}/{RECORD}")
+        # Written beside and renamed, so that readers never see half a record.
+        _, draft = self.located(f"{folder}/_{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        stream.write(bytearray(json.dumps(row).encode()))
+        stream.close()
+        if files.exists(at) or not files.rename(draft, at):
+            raise FileExistsError(f"another writer has committed {folder}")
         known.append(row)
         return row
 
@@ -132,38 +146,46 @@ class TableStore:
         return seq, f"{self.root}/{name}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
 
     # whole-table versions
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        layer: str,
-        comment: str,
-        fail_rules: tuple[Rule, ...] = (),
-        batch_id: int | None = None,
-        partition_by: tuple[str, ...] = (),
-    ) -> dict:
-        """Write a new version of ``name``; commit it only if every fail rule holds on it."""
+    def stage(self, name: str, df: DataFrame, layer: str, comment: str, rules: Sequence[Rule] = (), batch_id: int | None = None) -> dict:
+        """Write a new version of ``name`` that readers do not see yet, and count what its rules find.
+
+        Raises ``ExpectationFailed`` if a rule of severity ``fail`` is broken.
+        """
         seq, version = self._next(name)
         seen = Observation(f"{name}-{seq}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(version)
-        if fail_rules:
-            rows = expect_or_fail(self.spark.read.parquet(version), name, fail_rules)
-        else:
-            rows = int(seen.get["rows"])
-        record = dict(
+        df.observe(seen, F.count(F.lit(1)).alias("rows"), *failures(rules)).write.mode("errorifexists").parquet(version)
+        found = seen.get
+        report = {k: int(n) for k, n in found.items() if k != "rows"}
+        stop_if_broken(name, rules, report)
+        return dict(
             seq=seq,
             version=version,
             layer=layer,
             comment=comment,
             kind="snapshot",
             schema=df.schema.json(),
-            rows=rows,
+            rows=int(found["rows"]),
             batch_id=batch_id,
+            rules=json.dumps(report),
         )
-        return self._commit(name, record)
+
+    def write(self, name: str, df: DataFrame, layer: str, comment: str, rules: Sequence[Rule] = (), batch_id: int | None = None) -> dict:
+        """Write a new version of ``name``; commit it only if every fail rule holds on it."""
+        return self._commit(name, self.stage(name, df, layer, comment, rules, batch_id))
+
+    def write_together(self, tables: Sequence[tuple[str, DataFrame, str, str, Sequence[Rule]]]) -> None:
+        """Write tables that do not depend on each other at the same time, and commit them in the given order.
+
+        If one breaks a fail rule, none from it on is committed.
+        """
+        with ThreadPoolExecutor(max(1, len(tables))) as pool:
+            staged = [(table[0], pool.submit(self.stage, *table)) for table in tables]
+            for name, record in staged:
+                self._commit(name, record.result())
+
+    def rule_failures(self, name: str) -> dict[str, int]:
+        """Rows that break each rule: of the table as last written, or of all rows ever appended."""
+        return json.loads((self.latest(name) or {}).get("rules") or "{}")
 
     def read(self, name: str) -> DataFrame:
         c = self.latest(name)
@@ -173,37 +195,44 @@ class TableStore:
         if c["kind"] == "snapshot":
             return self.spark.read.schema(schema).parquet(c["version"]) if c["rows"] else self._empty(schema)
         if c["kind"] == "parts":
-            parts = json.loads(c["buckets"])
-            return self.spark.read.schema(schema).parquet(*parts) if parts else self._empty(schema)
+            return self.spark.read.schema(schema).parquet(*self._parts(name)) if c["rows"] else self._empty(schema)
         return self._read_buckets(c, schema, None)
 
     # append-only tables
-    def append(self, name: str, df: DataFrame, layer: str, comment: str, batch_id: int | None = None) -> dict:
+    def _parts(self, name: str) -> list[str]:
+        """Every version folder of an append-only table that holds rows."""
+        records = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/{name}/_commits/*/{RECORD}")
+        return [r.version for r in records.filter("batch_rows > 0").select("version").collect()]
+
+    def append(self, name: str, df: DataFrame, layer: str, comment: str, batch_id: int | None = None, found: Sequence[Column] = (), stored: str = "*") -> dict:
         """Add ``df``'s rows as a new part of an append-only table.
 
         With a ``batch_id`` at or below the last one committed the call does
-        nothing, so a replayed stream batch is appended once.
+        nothing, so a replayed stream batch is appended once. ``found`` are
+        counts to observe while writing, each named by its alias; their totals
+        over all parts are committed with the rows. ``stored`` selects what is
+        kept of ``df`` after that.
         """
         prev = self.latest(name)
         if batch_id is not None and prev is not None and batch_id <= self.last_batch(name):
             return prev
-        parts = json.loads(prev["buckets"]) if prev else []
         seq, version = self._next(name)
         seen = Observation(f"{name}-{seq}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
-        added = int(seen.get["rows"])
-        if added:
-            parts.append(version)
+        df = df.observe(seen, F.count(F.lit(1)).alias("rows"), *found).select(stored)
+        df.write.mode("errorifexists").parquet(version)
+        counts = dict(seen.get)
+        added, before = int(counts.pop("rows")), self.rule_failures(name)
         record = dict(
             seq=seq,
             version=version,
             layer=layer,
             comment=comment,
             kind="parts",
-            buckets=json.dumps(parts),
             schema=_widest(StructType.fromJson(json.loads(prev["schema"])) if prev else None, df.schema).json(),
             rows=(prev["rows"] if prev else 0) + added,
+            batch_rows=added,
             batch_id=batch_id,
+            rules=json.dumps({k: int(n) + before.get(k, 0) for k, n in counts.items()}),
         )
         return self._commit(name, record)
 

@@ -3,14 +3,16 @@
 1. One file stream over the landing folder takes the files not yet seen by
    its checkpoint (all three feeds, oldest first) and stops when caught up.
    Each micro-batch appends its lines to the feed's bronze table (once per
-   batch id) and merges the validated events into the stored current items
-   and the two histories, touching only the buckets of its keys.
+   batch id), counting what every quality rule finds, adds dropped rows to the
+   feed's quarantine table, and merges the validated events into the stored
+   current items and the two histories, touching only the buckets of its keys.
 2. Gold is recomputed from the stored silver tables: a price change restates
    past revenue, a return removes units from old months and a customer
    delete clears old keys, so gold cannot be appended to.
 3. Tables are written in dependency order; each fail rule is checked on the
    written version before it is committed, so a violation stops the run and
    that table and all after it keep their previous contents.
+4. The run's rule counts are added to the quality log.
 
 A full refresh keeps bronze and replays it: silver is folded again from every
 bronze row and replaces all buckets, and gold is rebuilt. Surrogate keys are
@@ -19,20 +21,28 @@ hashes of business ids, so they come out identical.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import hot_keys, rows_per_task
-from tidemark.operators.quality import rejected
+from tidemark.operators.quality import failures, rejected
 from tidemark.plans import dimensions, feeds, orders
 from tidemark.plans.model import OrderModel
 from tidemark.schemas import FEEDS
 from tidemark.sources.ingest import MAX_FILE_AGE, run_batches
+from tidemark.sources.lines import CORRUPT, parse_text
 from tidemark.sources.store import TableStore
 from tidemark.streaming import maintain
 
 FEED_NAMES = ("order_events", "customer_changes", "product_changes")
 BRONZE = {feed: f"bronze_{feed}" for feed in FEED_NAMES}
+QUARANTINE = {feed: f"rejected_{feed}" for feed in FEED_NAMES}
+QUALITY_LOG = "quality_log"
+TABLE_RULES = {"silver_orders": feeds.ORDER_RULES, "monthly_product_sales": feeds.MONTHLY_SALES_RULES}
 TABLES = (
     "bronze_order_events",
     "bronze_customer_changes",
@@ -82,13 +92,32 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 
 
 def split_feeds(lines: DataFrame) -> dict[str, DataFrame]:
-    """Parse a batch of landed lines per feed with the declared schemas."""
-    out = {}
-    for feed in FEED_NAMES:
-        schema = FEEDS[feed]
-        parsed = lines.filter(F.col("feed") == feed).withColumn("_p", F.from_json("value", schema))
-        out[feed] = parsed.select(*[F.col(f"_p.{c}").alias(c) for c in schema.fieldNames()], "source_file", "landed_at")
-    return out
+    """A batch of landed lines per feed: the declared fields, and the text of lines that are no complete record."""
+    return {feed: parse_text(lines.filter(F.col("feed") == feed).drop("feed"), "value", FEEDS[feed]) for feed in FEED_NAMES}
+
+
+MERGES = {
+    "order_events": (feeds.valid_order_events, maintain.merge_items),
+    "customer_changes": (feeds.valid_customer_changes, maintain.merge_customer_history),
+    "product_changes": (feeds.valid_product_changes, maintain.merge_product_history),
+}
+
+
+def _feed_writes(store: TableStore, feed: str, events: DataFrame, batch_id: int) -> list[Callable[[], object]]:
+    """One feed's part of a batch: bronze with its rule counts, the rows it drops, and the silver table.
+
+    Counts are observed while bronze is written and committed with it, so a
+    batch that is run again after a stop counts once.
+    """
+    bronze = events.drop("landed_at").withColumn("_ingested_at", F.current_timestamp())
+    typed = feeds.TYPED[feed](bronze.withColumn("_landed", F.struct("*")))
+    dropped = rejected(typed.drop("_landed"), feeds.drop_rules(feed))
+    valid, merge = MERGES[feed]
+    return [
+        partial(merge, store, valid(events.drop(CORRUPT)), batch_id),
+        partial(store.append, BRONZE[feed], typed, "bronze", COMMENTS[BRONZE[feed]], batch_id, failures(feeds.FEED_RULES[feed]), "_landed.*"),
+        partial(store.append, QUARANTINE[feed], dropped, "quarantine", f"Rows of {feed} that drop rules kept out, with the rules they broke.", batch_id),
+    ]
 
 
 def _ingest_batch(store: TableStore):
@@ -96,12 +125,11 @@ def _ingest_batch(store: TableStore):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         parts = split_feeds(batch)
-        for feed in FEED_NAMES:
-            bronze = parts[feed].drop("landed_at").withColumn("_ingested_at", F.current_timestamp())
-            store.append(BRONZE[feed], bronze, "bronze", COMMENTS[BRONZE[feed]], batch_id)
-        maintain.merge_items(store, feeds.valid_order_events(parts["order_events"]), batch_id)
-        maintain.merge_customer_history(store, feeds.valid_customer_changes(parts["customer_changes"]), batch_id)
-        maintain.merge_product_history(store, feeds.valid_product_changes(parts["product_changes"]), batch_id)
+        # No write needs another's result, and each is safe to repeat.
+        writes = [w for feed in FEED_NAMES for w in _feed_writes(store, feed, parts[feed], batch_id)]
+        with ThreadPoolExecutor(len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
         batch.unpersist()
 
     return handle
@@ -133,9 +161,15 @@ def _replay_silver(store: TableStore) -> None:
         store.write_buckets(maintain.PRODUCT_HISTORY, hist, "product_id", every, "silver", COMMENTS["product_history"])
 
 
-def _add_missing_silver(store: TableStore) -> None:
-    """Empty silver tables for feeds that have had no valid rows, so that gold is always complete."""
+def _add_missing_tables(store: TableStore) -> None:
+    """Empty bronze and silver tables for feeds that have had no valid rows, so that the model is always complete."""
+    if all(store.exists(name) for name in (*BRONZE.values(), maintain.ITEMS, maintain.CUSTOMER_HISTORY, maintain.PRODUCT_HISTORY)):
+        return
     none = {feed: store.spark.createDataFrame([], FEEDS[feed]) for feed in FEED_NAMES}
+    for feed, name in BRONZE.items():
+        if not store.exists(name):
+            landed = none[feed].select("*", F.lit("").alias(CORRUPT), F.lit("").alias("source_file"), F.current_timestamp().alias("_ingested_at"))
+            store.append(name, landed, "bronze", COMMENTS[name])
     customers = feeds.valid_customer_changes(none["customer_changes"]).select(*maintain.CUSTOMER_EVENT_COLUMNS)
     products = feeds.valid_product_changes(none["product_changes"]).select(*maintain.PRODUCT_EVENT_COLUMNS)
     tables = (
@@ -148,10 +182,6 @@ def _add_missing_silver(store: TableStore) -> None:
             store.write_buckets(name, rows, key, set(), "silver", COMMENTS[name])
 
 
-def _fail_rules(rules):
-    return tuple(r for r in rules if r.severity == "fail")
-
-
 def refresh_gold(store: TableStore, date_start: str = dimensions.DATE_SPINE_START, days: int = dimensions.DATE_SPINE_DAYS):
     """Recompute the rollup, dimensions, fact and monthly sales from stored silver tables."""
     items = maintain.read_items(store)
@@ -159,33 +189,44 @@ def refresh_gold(store: TableStore, date_start: str = dimensions.DATE_SPINE_STAR
         items, maintain.read_customer_history(store), maintain.read_product_history(store),
         date_start=date_start, date_days=days,
     )
-    store.write(
-        "silver_orders", base.silver_orders, "silver", COMMENTS["silver_orders"], _fail_rules(feeds.ORDER_RULES)
-    )
-    if not store.exists("dim_date") or store.rows("dim_date") != days:
-        store.write("dim_date", base.dim_date, "gold", COMMENTS["dim_date"])
-    for name in ("dim_customer", "dim_product"):
-        store.write(name, getattr(base, name), "gold", COMMENTS[name])
+    first = ["silver_orders", "dim_date", "dim_customer", "dim_product"]
+    if store.exists("dim_date") and store.rows("dim_date") == days:
+        first.remove("dim_date")
+    store.write_together([(name, getattr(base, name), LAYERS[name], COMMENTS[name], TABLE_RULES.get(name, ())) for name in first])
     stored = OrderModel.from_silver(
         items, base.customer_history, base.product_history, date_start=date_start, date_days=days
     )
-    stored.__dict__.update(
-        silver_orders=store.read("silver_orders"),
-        dim_date=store.read("dim_date"),
-        dim_customer=store.read("dim_customer"),
-        dim_product=store.read("dim_product"),
-    )
+    stored.__dict__.update({name: store.read(name) for name in ("silver_orders", "dim_date", "dim_customer", "dim_product")})
     # Clustered by date key: a month's query then skips row groups by their min/max statistics.
     fact = stored.fact_order_items.sortWithinPartitions("order_date_key")
     store.write("fact_order_items", fact, "gold", COMMENTS["fact_order_items"])
     stored.__dict__["fact_order_items"] = store.read("fact_order_items")
-    store.write(
-        "monthly_product_sales",
-        stored.monthly_product_sales,
-        "gold",
-        COMMENTS["monthly_product_sales"],
-        _fail_rules(feeds.MONTHLY_SALES_RULES),
-    )
+    name = "monthly_product_sales"
+    store.write(name, stored.monthly_product_sales, "gold", COMMENTS[name], TABLE_RULES[name])
+
+
+def log_rules(store: TableStore) -> None:
+    """Add this run's rule counts to the quality log.
+
+    A feed's counts are those of all its bronze rows less what earlier runs
+    logged, so a run that stopped before its log is made up for by the next one.
+    The other tables count as this run wrote them.
+    """
+    tables = {**{feed: (BRONZE[feed], feeds.FEED_RULES[feed]) for feed in FEED_NAMES}, "orders": ("silver_orders", feeds.ORDER_RULES)}
+    tables["monthly_product_sales"] = ("monthly_product_sales", feeds.MONTHLY_SALES_RULES)
+    checks = [(dataset, table, rule) for dataset, (table, rules) in tables.items() for rule in rules]
+    run = 1 + (store.rows(QUALITY_LOG) // len(checks) if store.exists(QUALITY_LOG) else 0)
+    logged, rows, totals = store.rule_failures(QUALITY_LOG), [], []
+    for dataset, table, rule in checks:
+        failed = store.rule_failures(table).get(f"broken_{rule.name}", 0)
+        counts = {"passed": store.rows(table) - failed, "failed": failed}
+        if dataset in FEED_NAMES:
+            this = (F.col("dataset") == dataset) & (F.col("rule") == rule.name)
+            totals += [F.sum(F.when(this, F.col(c)).otherwise(0)).alias(f"{dataset}.{rule.name}.{c}") for c in counts]
+            counts = {c: n - logged.get(f"{dataset}.{rule.name}.{c}", 0) for c, n in counts.items()}
+        rows.append((run, dataset, rule.name, rule.severity, *counts.values()))
+    log = store.spark.createDataFrame(rows, "run int, dataset string, rule string, severity string, passed bigint, failed bigint")
+    store.append(QUALITY_LOG, log.coalesce(1), "quality", "Rows that passed and failed each quality rule, per refresh run.", found=totals)
 
 
 def table_counts(store: TableStore) -> DataFrame:
@@ -220,12 +261,15 @@ def refresh_order_model(
     """Run the model from the landed feed folders to the gold tables; return table row counts."""
     store = TableStore(spark, warehouse_dir)
     checkpoint = f"{store.root}/_checkpoints/landed"
-    stream = landed_lines(spark, landing_dir, max_files_per_trigger)
-    run_batches(stream, _ingest_batch(store), checkpoint).awaitTermination()
+    files, landing = store.located(landing_dir)
+    if files.exists(landing):  # before the first file lands there may be no folder
+        stream = landed_lines(spark, landing_dir, max_files_per_trigger)
+        run_batches(stream, _ingest_batch(store), checkpoint).awaitTermination()
     if full:
         _replay_silver(store)
-    _add_missing_silver(store)
+    _add_missing_tables(store)
     refresh_gold(store)
+    log_rules(store)
     return table_counts(store)
 
 
@@ -244,17 +288,11 @@ def read_gold(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     return tables
 
 
-def rule_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Passes and failures of every rule, warnings included, over the tables as last refreshed."""
-    store = TableStore(spark, warehouse_dir)
-    bronze = {feed: store.read(BRONZE[feed]) for feed in FEED_NAMES}
-    return feeds.rule_report(bronze, store.read("silver_orders"), store.read("monthly_product_sales"))
+def quality_log(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Passes and failures of every rule, warnings included, in each refresh run: ``run, dataset, rule, severity, passed, failed``."""
+    return TableStore(spark, warehouse_dir).read(QUALITY_LOG)
 
 
 def quarantine(spark: SparkSession, warehouse_dir: str, feed: str) -> DataFrame:
-    """Events of a feed that its drop rules keep out of silver, with the rules they break.
-
-    Bronze keeps every event, so they are read from there and not stored twice.
-    """
-    events = feeds.TYPED[feed](TableStore(spark, warehouse_dir).read(BRONZE[feed]))
-    return rejected(events, feeds.drop_rules(feed))
+    """Events of a feed that its drop rules kept out of silver, with the rules they broke."""
+    return TableStore(spark, warehouse_dir).read(QUARANTINE[feed])
