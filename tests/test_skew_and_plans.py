@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark import jobs
-from tidemark.operators.joins import hot_keys, lookup_join
+from tidemark.operators.joins import as_of_join, hot_keys, lookup_join
 from tidemark.plans.model import OrderModel
 
 
@@ -23,6 +23,22 @@ def test_salted_join_equals_plain_join(spark):
     assert salted.count() == left.count()
 
 
+def test_as_of_join_equals_a_range_join(spark):
+    """Against the plain condition, with gaps, open ends, missing keys and times, ties, and a key that changes often."""
+    rows = spark.range(3000).selectExpr(
+        "id", "CASE WHEN id % 11 = 0 THEN NULL WHEN id % 3 = 0 THEN 'hot' ELSE concat('k', id % 40) END AS k",
+        "CASE WHEN id % 13 = 0 THEN NULL ELSE timestamp_seconds(id * 7919 % 1000) END AS at",
+    )
+    made = [("hot", i, i + 1 if i < 990 else None, i) for i in range(991) if i % 7]
+    made += [(f"k{i}", None, 200 + i, i) for i in range(40)] + [(f"k{i}", 200 + 2 * i, None, -i) for i in range(0, 40, 3)] + [(None, None, None, 0)]
+    versions = spark.createDataFrame(made, "k string, s int, e int, v int").selectExpr("k", "timestamp_seconds(s) AS s", "timestamp_seconds(e) AS e", "v")
+    plain = rows.alias("l").join(versions.alias("r"), F.expr("l.k = r.k AND (s IS NULL OR s <= at) AND (e IS NULL OR at < e) AND at IS NOT NULL"), "left").select("l.*", "v")
+    for hot in (None, [("hot", 4), ("k1", 2)]):
+        got = as_of_join(rows, versions, "k", "at", "s", "e", hot)
+        assert got.columns == plain.columns and got.count() == 3000
+        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
 def test_fact_with_split_keys_matches(spark):
     spark.conf.set("tidemark.skew.rowsPerTask", "200")
     try:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import date_key, line_amount, utc_date
-from tidemark.operators.changes import END, START, in_force
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.changes import END, START
+from tidemark.operators.joins import as_of_join, lookup_join
 from tidemark.plans.orders import with_order_status
 
 FACT_COLUMNS = (
@@ -34,6 +34,7 @@ PIT_FACT_COLUMNS = (
     "line_amount",
     "item_status",
 )
+ROW_ID = ("order_item_id",)
 HotKeys = Sequence[tuple[object, int]] | None
 
 
@@ -55,7 +56,7 @@ def fact_rows(
     """
     with_status = with_order_status(items)
     with_customer = lookup_join(
-        with_status, customers.select("customer_id", "customer_key"), "customer_id", "left", hot=hot_customers
+        with_status, customers.select("customer_id", "customer_key"), "customer_id", "left", hot=hot_customers, salt_from=ROW_ID
     )
     with_product = lookup_join(
         with_customer,
@@ -63,6 +64,7 @@ def fact_rows(
         "product_id",
         "left",
         hot=hot_products,
+        salt_from=ROW_ID,
     )
     return with_product.withColumns(
         {
@@ -80,19 +82,12 @@ def fact_order_items(rows: DataFrame) -> DataFrame:
 def point_in_time_rows(rows: DataFrame, history: DataFrame, hot_products: HotKeys = None) -> DataFrame:
     """Fact rows priced with the product version in force at the order date.
 
-    A left equi-join on ``product_id`` with the validity range as a residual
-    predicate: it plans as a hash or sort-merge join, never a nested loop, and
-    at most one version matches each row. No version in force (order before
-    the first version, unknown product, NULL date) gives a NULL price.
+    No version in force (order before the first version, unknown product, NULL
+    date) gives a NULL price.
     """
-    versions = history.select("product_id", F.col("list_price").alias("pit_price"), START, END)
-    cond = in_force(F.col(f"r.{START}"), F.col(f"r.{END}"), F.col("l.order_date"))
-    joined = lookup_join(
-        rows.drop("list_price", "line_amount"), versions, "product_id", "left", hot=hot_products, condition=cond
-    )
-    return joined.withColumns(
-        {"list_price": F.col("pit_price"), "line_amount": line_amount("quantity", "pit_price")}
-    ).drop("pit_price", START, END)
+    versions = history.select("product_id", "list_price", START, END)
+    priced = as_of_join(rows.drop("list_price", "line_amount"), versions, "product_id", "order_date", START, END, hot_products, ROW_ID)
+    return priced.withColumn("line_amount", line_amount("quantity", "list_price"))
 
 
 def fact_point_in_time_price(pit_rows: DataFrame) -> DataFrame:
@@ -102,6 +97,4 @@ def fact_point_in_time_price(pit_rows: DataFrame) -> DataFrame:
 def region_in_force(rows: DataFrame, history: DataFrame, hot_customers: HotKeys = None) -> DataFrame:
     """Add the region of the customer version in force at each row's order date."""
     versions = history.select("customer_id", F.col("region").alias("region_then"), START, END)
-    cond = in_force(F.col(f"r.{START}"), F.col(f"r.{END}"), F.col("l.order_date"))
-    joined = lookup_join(rows, versions, "customer_id", "left", hot=hot_customers, condition=cond)
-    return joined.drop(START, END)
+    return as_of_join(rows, versions, "customer_id", "order_date", START, END, hot_customers)
