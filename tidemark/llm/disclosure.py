@@ -199,8 +199,9 @@ def find_disclosures(docs: DataFrame, text: str = "text") -> DataFrame:
     forms = _stored(forms.join(strong, "word").groupBy("_key").agg(F.collect_set(F.struct("form", "kind")).alias("_forms")))
     plain, marked = split_by_keys(rows.withColumn("_hash", F.xxhash64("_text")), forms.select(F.col("_key.a").alias("_hash")))
     none = F.expr("array()").cast(_SPAN)
-    # Only texts with revealing words are shuffled.
-    marked = find_entities(marked.withColumn("_key", text_key("_text")).join(forms, "_key", "left"), "_text")
+    # Only texts with revealing words are shuffled, once each.
+    marked = marked.select("_row", text_key("_text")).join(forms, "_key", "left").withColumn("_text", F.col("_row")[text])
+    marked = find_entities(marked, "_text")
     kinds = F.map_from_entries("_forms")
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys(kinds), "|"), F.lit(r")(?!\p{L})"))
     places = _locate(F.col("_text"), pattern, lambda start, end, m: _span(start, len(PATTERNS), F.element_at(kinds, m["value"]), end, F.lower(m["value"]), F.expr("array()").cast("array<string>")))
