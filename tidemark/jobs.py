@@ -12,11 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import approx, audits, feeds, fulfilment, histories, reports, sales
+from tidemark.plans import approx, audits, baskets, erasure, feeds, fulfilment, histories, item_status, reports, sales
 from tidemark.plans.model import OrderModel
 from tidemark.session import run_dir
 from tidemark.sources import lines
 from tidemark.sources.landing import land_events, land_snapshot_changes, read_landed
+from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_table
 
 
@@ -211,6 +212,38 @@ def fulfillment_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment.fulfillment_latency(m.valid_order_events, m.silver_order_items)
 
 
+# items through time
+def item_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).item_status_history
+
+
+def orders_as_of(
+    spark: SparkSession, tables_dir: str, at: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    return item_status.orders_as_of(_model(spark, tables_dir).item_status_history, at)
+
+
+def item_status_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return item_status.item_status_dwell_times(_model(spark, tables_dir).item_status_history)
+
+
+# baskets and cohorts
+def products_sold_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_sold_together(_model(spark, tables_dir).silver_order_items)
+
+
+def customer_monthly_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return baskets.customer_monthly_cohorts(m.silver_order_items, m.dim_product, m.hot_products)
+
+
+# erasure
+def erase_deleted_customers(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the customer changes and history anew without the personal data of deleted customers."""
+    store = TableStore(spark, warehouse_dir or run_dir(spark, "erased"))
+    return erasure.write_erased(read_table(spark, tables_dir, "customer_changes").drop("landed_at"), store)
+
+
 # histories
 def customer_region_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histories.customer_region_moves(_model(spark, tables_dir).customer_history)

@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.joins import hot_keys, hot_keys_by_column, rows_per_task
-from tidemark.plans import dimensions, facts, feeds, orders, sales
+from tidemark.plans import dimensions, facts, feeds, item_status, orders, sales
 from tidemark.sources.tables import read_table
 
 
@@ -86,6 +86,10 @@ class OrderModel:
     def silver_orders(self) -> DataFrame:
         return orders.silver_orders(self.silver_order_items)
 
+    @cached_property
+    def item_status_history(self) -> DataFrame:
+        return item_status.item_status_history(self.valid_order_events)
+
     @cached_property
     def customer_history(self) -> DataFrame:
         big = self.may_have_hot_keys(self.bronze_customer_changes)

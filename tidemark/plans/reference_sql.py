@@ -495,3 +495,73 @@ def open_order_aging(as_of: str = "now()") -> str:
 
 
 QUERIES["open_order_aging"] = open_order_aging()
+
+
+ITEM_STATUS_HISTORY = """
+item_survivors AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id, event_time
+          ORDER BY item_status DESC NULLS LAST, quantity DESC NULLS LAST, customer_id DESC NULLS LAST,
+          product_id DESC NULLS LAST, order_id DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
+        FROM valid_order_events) WHERE rn = 1),
+item_status_history AS (
+  SELECT order_item_id, order_id, customer_id, product_id, quantity, order_date, item_status, event_time,
+         event_time AS __START_AT,
+         lead(event_time) OVER (PARTITION BY order_item_id ORDER BY event_time ASC NULLS FIRST) AS __END_AT
+  FROM item_survivors)"""
+
+
+def _with_item_history(body: str) -> str:
+    return f"WITH {ORDER_MODEL},{ITEM_STATUS_HISTORY}{body}"
+
+
+def orders_as_of(at: str = "TIMESTAMPTZ '2026-01-01 00:00:00+00'") -> str:
+    """The order rollup over the item versions in force at ``at`` (an SQL timestamp expression)."""
+    return _with_item_history(f"""
+  SELECT order_id, customer_id, min(order_date) AS order_date, count(*) AS item_count,
+         count(*) FILTER (WHERE item_status = 'Delivered') AS delivered_item_count, max(event_time) AS updated_at,
+         CASE WHEN bool_and(item_status = 'Delivered') THEN 'Completed'
+              WHEN bool_or(item_status = 'Returned') THEN 'Partially Returned' ELSE 'In Progress' END AS order_status
+  FROM item_status_history
+  WHERE (__START_AT IS NULL OR __START_AT <= {at}) AND (__END_AT IS NULL OR {at} < __END_AT)
+  GROUP BY order_id, customer_id""")
+
+
+QUERIES["item_status_history"] = _with_item_history(" SELECT * FROM item_status_history")
+QUERIES["orders_as_of"] = orders_as_of()
+QUERIES["item_status_dwell_times"] = _with_item_history(""",
+timed AS (SELECT *, lag(item_status) OVER (PARTITION BY order_item_id ORDER BY __START_AT) AS before
+          FROM item_status_history WHERE __START_AT IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (WHERE item_status IS DISTINCT FROM before)
+               OVER (PARTITION BY order_item_id ORDER BY __START_AT) AS stay FROM timed),
+stays AS (SELECT order_item_id, stay, min(item_status) AS item_status, min(__START_AT) AS since,
+                 CASE WHEN count(*) = count(__END_AT) THEN max(__END_AT) END AS until
+          FROM numbered GROUP BY order_item_id, stay),
+followed AS (SELECT *, lead(item_status) OVER (PARTITION BY order_item_id ORDER BY stay) AS next_status,
+               epoch_us(COALESCE(until, (SELECT max(__START_AT) FROM timed))) - epoch_us(since) AS micros FROM stays)
+  SELECT item_status, next_status, count(*) AS stays, median(micros) / 3600000000.0 AS median_hours,
+         max(micros) / 3600000000.0 AS max_hours FROM followed GROUP BY item_status, next_status""")
+QUERIES["products_sold_together"] = _with("""
+  , baskets AS (SELECT DISTINCT order_id, product_id FROM silver_order_items
+              WHERE item_status = 'Delivered' AND order_id IS NOT NULL),
+  sold AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id),
+  pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+            FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+  SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+         CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (a.orders * b.orders) AS lift
+  FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b""")
+QUERIES["customer_monthly_cohorts"] = _with(f"""
+  , dated AS (SELECT *, CAST(date_trunc('month', {_utc_date('order_date')}) AS DATE) AS order_month FROM silver_order_items
+            WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+  firsts AS (SELECT customer_id, min(order_month) AS cohort_month FROM dated GROUP BY customer_id)
+  SELECT f.cohort_month, d.order_month,
+         (SELECT count(*) FROM firsts g WHERE g.cohort_month = f.cohort_month) AS cohort_customers,
+         count(DISTINCT d.customer_id) AS active_customers, sum(d.quantity * p.list_price) AS total_revenue
+  FROM dated d JOIN firsts f USING (customer_id) LEFT JOIN dim_product p ON p.product_id = d.product_id
+  WHERE d.item_status = 'Delivered' GROUP BY f.cohort_month, d.order_month""")
+QUERIES["erase_deleted_customers"] = _with("""
+  , ranked AS (SELECT customer_id, operation, row_number() OVER (PARTITION BY customer_id
+               ORDER BY change_time DESC NULLS LAST, (operation = 'DELETE') DESC) AS rn FROM valid_customer_changes),
+  erased AS (SELECT customer_id FROM ranked WHERE rn = 1 AND operation = 'DELETE')
+  SELECT customer_id, CASE WHEN gone THEN NULL ELSE name END AS name, CASE WHEN gone THEN NULL ELSE email END AS email,
+         region, operation, change_time, source_file
+  FROM (SELECT *, COALESCE(customer_id IN (SELECT customer_id FROM erased), false) AS gone FROM customer_changes)""")
