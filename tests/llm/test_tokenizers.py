@@ -28,6 +28,15 @@ def test_token_counts(spark, odd_docs):
         assert all(r.n_tokens == len(tokenizer.encode(r.text or "", add_special_tokens=False)) for r in rows)
 
 
+def test_frequent_pieces_come_from_a_bounded_number_of_tasks(spark):
+    """Twenty tasks with a piece of their own each: only some are read, and counts stay right."""
+    docs = spark.range(0, 200, 1, 20).selectExpr("id AS doc_id", "concat('start the the own', id div 10) AS text")
+    found = token_counts.frequent_pieces(docs)
+    assert found[0] == "the" and len(found) == 1 + token_counts.SAMPLED_TASKS
+    assert token_counts.frequent_pieces(docs.limit(0)) == []
+    assert len(token_counts.frequent_pieces(docs, size=3)) == 3
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError):
         token_counts.load_tokenizer(tokenizer_file("word_bpe_49k.json"))
