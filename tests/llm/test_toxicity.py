@@ -32,3 +32,16 @@ def test_training_without_both_labels(spark, odd_docs):
     model = toxicity.train(toxicity.balanced_sample(odd_docs, labels, "text", "doc_id", "toxic"))
     assert all(r.score < 0.1 for r in toxicity.score_toxicity(odd_docs, model).collect())
     assert toxicity.train([])[0] == {}
+
+
+def test_long_clean_texts_stay_clean(spark):
+    """All clean documents joined into one text, and the same with one toxic document in the middle."""
+    docs, labels = (read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
+    model = toxicity.train(toxicity.balanced_sample(docs, labels, "text", "doc_id", "toxic"))
+    known = docs.join(labels, "doc_id").filter("text IS NOT NULL").select("doc_id", "text", "toxic").orderBy("doc_id").collect()
+    clean = "\n".join(r.text for r in known if r.toxic == 0)
+    clean = "\n".join([clean] * (1 + 4_000_000 // len(clean)))
+    toxic = next(r.text for r in known if r.toxic == 1)
+    made = spark.createDataFrame([(0, clean), (1, f"{clean}\n{toxic}\n{clean}")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(made, model).collect()}
+    assert scores[0] < 0.5 and scores[1] >= 0.7

@@ -29,6 +29,8 @@ MIN_DOCUMENTS = 5
 """A word or beginning needs this many learnt documents to get a weight."""
 BEGINNINGS = range(4, 8)
 """Lengths, in bytes, of the beginnings that count."""
+FAINT = 0.05
+"""Sentences less likely toxic than this do not add up."""
 CACHE_SIZE = 300_000
 """Word scores a worker keeps before it starts its cache anew."""
 
@@ -119,7 +121,9 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[bytes, float], float], tex
 
     ``offending`` lists the sentences with a chance of ``flag`` or more by their
     UTF-8 ``start`` and ``end`` in the text. Only the text is looked at. A null
-    or empty text is one empty sentence. Columns of these names are replaced.
+    or empty text is one empty sentence. Sentences with a chance under ``FAINT``
+    count together as one average sentence, so a long clean text stays clean.
+    Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -137,15 +141,20 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[bytes, float], float], tex
             return found
 
         def one(text: bytes | None) -> tuple[float, list]:
-            none, at, found = 0.0, 0, []
+            none, at, found, faint, faint_ones = 0.0, 0, [], 0.0, 0
             for s in sentences(text):
                 words = set(s.split())
                 if words:
                     odds = bias + sum(map(score, words))
-                    none += max(odds, 0.0) + math.log1p(math.exp(-abs(odds)))
+                    clean = max(odds, 0.0) + math.log1p(math.exp(-abs(odds)))
+                    if clean < FAINT:
+                        faint, faint_ones = faint + clean, faint_ones + 1
+                    else:
+                        none += clean
                     if odds >= least:
                         found.append({"start": at, "end": at + len(s)})
                 at += len(s) + 1
+            none += faint / max(faint_ones, 1)
             return -math.expm1(-(none or math.log1p(math.exp(bias)))), found
 
         def work(texts: list) -> tuple:
