@@ -55,3 +55,13 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
 def test_sample_tables(spark):
     for folder in ("sf0.001", "odd"):
         assert page_verdicts(spark, data_dir(folder)).count() == spark.read.parquet(data_dir(folder) + "/pages.parquet").count()
+
+
+def test_a_host_with_more_allowed_than_blocked_pages_is_trusted(spark):
+    """Made up for the test: many allowed pages elsewhere do not lessen what this host's own say."""
+    pages = [(i, f"http://site{i}.org/") for i in range(50)]
+    pages += [(100 + i, f"http://mixed.com/fr/{i}") for i in range(3)] + [(103, "http://mixed.com/de/1"), (104, "http://mixed.com/about")]
+    pages += [(200, "http://bad.com/fr/1"), (201, "http://bad.com/de/1"), (202, "http://bad.com/de/2"), (203, "http://bad.com/about")]
+    df = spark.createDataFrame([(*p, "") for p in pages], "page_id long, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in host_trust.judge_pages(df, URL_RULES).collect()}
+    assert verdicts[104] == "allow" and verdicts[203] == "block"

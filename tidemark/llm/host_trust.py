@@ -56,12 +56,16 @@ def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
     return links.filter("source != '' AND target != '' AND source != target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def flow(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: ``host, rank`` for hosts reached from ``seeds`` (``host, weight``)."""
+def flow(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, all_weight: float | None = None) -> DataFrame:
+    """Personalised PageRank: ``host, rank`` for hosts reached from ``seeds`` (``host, weight``).
+
+    Ranks are shares of ``all_weight``, by default that of the seeds; flows with
+    the same one can be compared.
+    """
     total = edges.groupBy("source").agg(F.sum("links").alias("total"))
     # Read in every round, so it is written once.
     edges = edges.join(total, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share")).checkpoint()
-    all_weight = seeds.agg(F.sum("weight")).first()[0] or 1
+    all_weight = all_weight or seeds.agg(F.sum("weight")).first()[0] or 1
     start = seeds.select("host", (F.col("weight") / F.lit(float(all_weight))).alias("rank")).checkpoint()
     again = start.select("host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
     ranks = start
@@ -86,7 +90,10 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url"
     links = host_links(split, "host", html)
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
     ruled = split.filter("_rule IS NOT NULL AND host != ''").groupBy("host", F.col("_rule.verdict").alias("verdict")).agg(F.count("*").alias("weight")).checkpoint()
-    flows = {"trust": flow(links, ruled.filter("verdict = 'allow'")), "distrust": flow(back, ruled.filter("verdict = 'block'"))}
+    # On one scale: a page that a rule blocks weighs as much as one that a rule allows.
+    pages_ruled = ruled.agg(F.sum("weight")).first()[0]
+    seeds = {"trust": (links, "allow"), "distrust": (back, "block")}
+    flows = {name: flow(edges, ruled.filter(F.col("verdict") == verdict), all_weight=pages_ruled) for name, (edges, verdict) in seeds.items()}
     hosts = reduce(lambda a, b: a.join(b, "host", "full"), [f.withColumnRenamed("rank", name) for name, f in flows.items()])
     # Pages of the largest hosts are spread by adaptive execution; the other side has one row a host.
     judged = split.drop(html).join(hosts, "host", "left").fillna(0.0, ["trust", "distrust"])
