@@ -50,3 +50,10 @@ def test_texts_without_a_copy_pass_the_filter(spark):
     single, shared = exact_duplicates.split_by_filter(docs)
     copies = docs.count() - docs.select(exact_duplicates.without_blanks("text").alias("t")).distinct().count()
     assert shared.count() < 2.5 * copies and single.count() + shared.count() == docs.count()
+
+
+def test_columns_may_have_any_names(spark):
+    made = [("a b", 2, "x", "1"), ("ab", 1, "y", "2"), ("c", 3, "z", "3")]
+    docs = spark.createDataFrame(made, "_row string, _hash long, _block0 string, c0 string")
+    left = exact_duplicates.drop_copies(docs, "_row", "_hash")
+    assert left.columns == docs.columns and {tuple(r) for r in left.collect()} == {made[0], made[2]}

@@ -38,3 +38,10 @@ def test_odd_rows(spark, odd_docs):
     docs = odd_docs.withColumn("shard", F.lit("own")).withColumn("size", F.lit(1))
     assert assign_shards(docs, 3, ["text", "score", "doc_id"], "size", ["doc_id"]).groupBy("shard").count().orderBy("count").collect()[0][1] >= docs.count() // 3
     assert assign_shards(docs.limit(0), 3, ["text"], "size", ["doc_id"]).count() == 0
+
+
+def test_columns_may_have_any_names(spark):
+    docs = spark.range(100).selectExpr("id AS _curve", "id % 7 AS _range", "id + 1 AS _end", "'x' AS _cell", "id AS c0")
+    placed = assign_shards(docs, 4, ["_curve", "_range"], "_end", ["c0"])
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert placed.drop("shard", "slot").exceptAll(docs).count() == 0 and placed.count() == 100

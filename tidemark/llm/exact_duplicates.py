@@ -78,13 +78,17 @@ def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     """One row of each text, blanks aside: the longest original, then the smallest key.
 
     All columns are kept. Null and empty texts are equal to each other. Of rows
-    that repeat in full, one stays.
+    that repeat in full, one stays. Columns may have any names.
     """
+    names = docs.columns
+    # Numbered while working, so that no column clashes with those added here.
+    docs = docs.toDF(*(f"c{i}" for i in range(len(names))))
+    text, key = (f"c{names.index(c)}" for c in (text, key))
     single, shared = split_by_filter(docs, text)
     row = F.struct(*(F.col(c) for c in docs.columns))
     best = shared.groupBy(F.sha2(without_blanks(text), 256).alias("_digest"))
     best = best.agg(F.max_by(row, F.struct(*_rank(text, key), F.col(text))).alias("_row"))
-    return single.unionByName(best.select("_row.*"))
+    return single.unionByName(best.select("_row.*")).toDF(*names)
 
 
 def copy_report(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

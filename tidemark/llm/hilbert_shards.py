@@ -76,6 +76,11 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: list[str], size: str
     empty table gives an empty result.
     """
     docs = docs.drop("shard", "slot")
+    names = docs.columns
+    # Numbered while working, so that no column clashes with those added here.
+    numbered = {name: f"c{i}" for i, name in enumerate(names)}
+    docs = docs.toDF(*numbered.values())
+    dimensions, ties, size = [numbered[c] for c in dimensions], [numbered[c] for c in ties], numbered[size]
     order = ["_curve", *ties]
     # A checkpoint fixes which rows each range holds, for every later read of it.
     ranged = with_curve(docs, dimensions, bits).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
@@ -96,4 +101,4 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: list[str], size: str
     placed = placed.withColumn("_row", F.col("_rows") + F.col("_row") - 1)
     firsts = placed.groupBy("shard").agg(F.min("_row").alias("_first"))
     placed = placed.join(F.broadcast(firsts), "shard")
-    return placed.select(*docs.columns, "shard", (F.col("_row") - F.col("_first")).alias("slot"))
+    return placed.select(*docs.columns, "shard", (F.col("_row") - F.col("_first")).alias("slot")).toDF(*names, "shard", "slot")
