@@ -23,6 +23,18 @@ from tidemark.sources.landing import relative_source
 # Files are taken by modification time, which landing sets to landed_at; a
 # long age limit keeps older landed files eligible on the first run.
 MAX_FILE_AGE = "36500d"
+LISTING_TASKS_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Let each task list many folders, unless the session says how many tasks to use.
+
+    Feeds land in a folder per day. By default every trigger lists each of them
+    in a task of its own, which takes longer than the batch once years of days
+    have landed. Streams read the setting in every trigger, so it stays set.
+    """
+    if spark.conf.get(LISTING_TASKS_CONF, None) is None:
+        spark.conf.set(LISTING_TASKS_CONF, str(2 * spark.sparkContext.defaultParallelism))
 
 
 def feed_stream(
@@ -38,6 +50,7 @@ def feed_stream(
     Adds ``source_file`` (path relative to the landing folder) and, when
     asked, ``landed_at`` (the file's modification time).
     """
+    list_in_few_tasks(spark)
     reader = (
         spark.readStream.schema(schema or FEEDS[feed])
         .option("maxFileAge", MAX_FILE_AGE)
@@ -103,8 +116,6 @@ def run_batches(
     return writer.start()
 
 
-
-
 def bronze_stream(spark: SparkSession, bronze_dir: str, feed: str, schema: StructType | None = None) -> DataFrame:
     """A bronze table's new rows as a stream (the Parquet sink's log lists committed files)."""
     fields = list((schema or FEEDS[feed]).fields)
