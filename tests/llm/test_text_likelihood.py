@@ -68,6 +68,58 @@ def test_scores(spark):
     assert sum(r.score for r in held) > 1.3 * sum(r.base_score for r in held)
 
 
+def test_score_agrees_with_a_plain_sum_over_words(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tidemark.llm.queries import tokenizer_file
+
+    monkeypatch.setattr(text_likelihood, "STEPS", 20)
+    seen = []
+    learn = text_likelihood.learn
+    monkeypatch.setattr(text_likelihood, "learn", lambda *args: seen.append(learn(*args)) or seen[-1])
+    texts = ["a red kite over the red hill", "the hill", "", None, "zyx unheard words", "red " * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    path = tokenizer_file("piece_bpe_32k.model")
+    rows = text_likelihood.text_likelihoods(docs, F.col("doc_id") != 4, path).collect()
+    (model,) = seen
+    counts = Counter(w for i, t in enumerate(texts) if i != 4 for w in (t or "").split())
+    processor = text_likelihood.load_model(path)
+    for row in rows:
+        words = [*(texts[row.doc_id] or "").split(), None]
+        spelled = [processor.encode(w) if w else [processor.eos_id()] for w in words]
+        ids = [i for part in spelled for i in part]
+        inputs, _, scored = attention.cut_windows(model.classes[ids], 255)
+        logits = (attention._attend(model.network, inputs)[-1][scored] @ model.network["out"] + model.network["bias"]).astype(float)
+        chances = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+        begin, at, total = chances[:, model.begins].sum(axis=1), 0, 0.0
+        for word, part in zip(words, spelled, strict=True):
+            by_pieces = math.prod(chances[at + k, model.classes[i]] * math.exp(model.shares[i]) for k, i in enumerate(part)) / begin[at]
+            at += len(part)
+            if word:
+                by_pieces *= begin[at]
+            assert 0 < by_pieces <= 1
+            n = counts[word] if word else len(texts) - 1
+            total += math.log10((1 - text_likelihood.WHOLE) * by_pieces + text_likelihood.WHOLE * n / (sum(counts.values()) + len(texts) - 1))
+        assert math.isclose(row.score, total, rel_tol=1e-3), row
+
+
+def test_every_text_trains_the_model(spark):
+    """Texts of one repeated word, too long for the first weights, make its pieces likelier."""
+    from tidemark.llm.queries import tokenizer_file
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    end = text_likelihood.load_model(path).eos_id()
+    classes = np.arange(32_000 + 1_000) % 255
+    docs = spark.createDataFrame([("hill " * 30_000,)] * 3 + [(None,), ("",)], "text string")
+    first = attention.new_model(256)
+    trained = text_likelihood.train_on_all(docs, "text", first, classes.astype(np.uint8), path, end)
+    (hill,) = text_likelihood.load_model(path).encode("hill")
+    windows = attention.cut_windows(np.full(100, classes[hill], np.uint8), 255)
+    before, after = (attention.log_chances(attention.reader(m), *windows).mean() for m in (first, trained))
+    assert after > before + 0.02  # a few steps at a small rate
+    assert all(first[name].shape == trained[name].shape for name in first)
+
+
 def test_empty_table(spark, odd_docs):
     from pyspark.sql import functions as F
 

@@ -71,20 +71,33 @@ class Reader(NamedTuple):
     bias: np.ndarray
     steep: bool
     """Whether a weight's exponential could leave the range of its type."""
+    sums: np.ndarray
+    """Adds up the chances of all classes, and those of one group of classes."""
 
 
-def reader(model: dict) -> Reader:
-    """Project every class at every place once, so scoring only looks projections up."""
+def reader(model: dict, group: np.ndarray | None = None) -> Reader:
+    """Project every class at every place once, so scoring only looks projections up.
+
+    ``group`` marks the classes whose joint chance ``chances_and_group`` gives
+    (all, if not given).
+    """
     x = model["token"] + model["place"][:, None]
     query, key, value = (x @ model[name] for name in ("query", "key", "value"))
     query = query * np.float32(WIDTH**-0.5)
     longest = np.linalg.norm(query, axis=-1).max() * np.linalg.norm(key, axis=-1).max()
     rows = np.concatenate([query, key, value, np.ones((*x.shape[:2], 1), x.dtype), x], axis=-1)
-    return Reader(rows.reshape(-1, rows.shape[-1]), model["out"], model["bias"], bool(longest > 60))
+    every = np.ones(len(model["bias"]), x.dtype)
+    sums = np.stack([every, every if group is None else group.astype(x.dtype)], axis=1)
+    return Reader(rows.reshape(-1, rows.shape[-1]), model["out"], model["bias"], bool(longest > 60), sums)
 
 
 def log_chances(model: Reader, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, batch: int = 64) -> np.ndarray:
     """Natural log chance of each scored target, in order; ``batch`` windows fit a core's cache."""
+    return chances_and_group(model, inputs, targets, scored, batch)[:, 0]
+
+
+def chances_and_group(model: Reader, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, batch: int = 64) -> np.ndarray:
+    """Per scored target, the natural logs of its chance and of the chance that any class of the group stands there."""
     parts = (slice(low, low + batch) for low in range(0, len(inputs), batch))
     return np.concatenate([_log_chances(model, inputs[p], targets[p], scored[p]) for p in parts])
 
@@ -108,7 +121,8 @@ def _log_chances(model: Reader, inputs: np.ndarray, targets: np.ndarray, scored:
         logits -= logits.max(axis=-1, keepdims=True)
     own = logits.reshape(-1, logits.shape[-1])[np.arange(len(hidden)), targets[scored]]
     np.exp(logits, out=logits)
-    return own - np.log(logits @ np.ones(logits.shape[-1], logits.dtype)).ravel()[: len(hidden)]
+    total, group = np.log(np.maximum(logits @ model.sums, np.float32(1e-30))).reshape(-1, 2)[: len(hidden)].T
+    return np.stack([own - total, group - total], axis=1)
 
 
 def gradients(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> tuple[float, dict]:
@@ -134,24 +148,35 @@ def gradients(model: dict, inputs: np.ndarray, targets: np.ndarray, scored: np.n
         grad[name] = flat.T @ part.reshape(-1, WIDTH)
         d_x += part @ model[name].T
     grad["place"] = d_x.sum(axis=0)
-    grad["token"] = np.zeros_like(model["token"])
-    np.add.at(grad["token"], inputs.ravel(), d_x.reshape(-1, WIDTH))
+    grad["token"] = np.eye(len(model["token"]), dtype=d_x.dtype)[inputs.ravel()].T @ d_x.reshape(-1, WIDTH)
     return loss, grad
 
 
+class Adam:
+    """Gradient steps scaled by running means of the gradients; changes ``model`` in place."""
+
+    def __init__(self, model: dict):
+        self.model, self.steps = model, 0
+        self.mean, self.square = ({n: np.zeros_like(p) for n, p in model.items()} for _ in range(2))
+
+    def step(self, pace: float, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> None:
+        _, grad = gradients(self.model, inputs, targets, scored)
+        self.steps += 1
+        for name, g in grad.items():
+            mean, square = self.mean[name], self.square[name]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.model[name] -= (pace * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)).astype(np.float32)
+
+
 def fit(model: dict, texts: list[np.ndarray], start: int, steps: int, batch: int = 128, rate: float = 0.01, seed: int = 0) -> dict:
-    """Adam over random windows of the texts, with a rate that falls to zero."""
+    """Train over random windows of the texts, with a rate that falls to zero."""
     if not texts:
         return model
     inputs, targets, scored = (np.concatenate(part) for part in zip(*(cut_windows(t, start) for t in texts), strict=True))
     draw = np.random.default_rng(seed)
-    mean, square = ({n: np.zeros_like(p) for n, p in model.items()} for _ in range(2))
+    trainer = Adam(model)
     for step in range(1, steps + 1):
         chosen = draw.integers(0, len(inputs), batch)
-        _, grad = gradients(model, inputs[chosen], targets[chosen], scored[chosen])
-        pace = rate * (1 - step / (steps + 1))
-        for name, g in grad.items():
-            mean[name] += 0.1 * (g - mean[name])
-            square[name] += 0.01 * (g * g - square[name])
-            model[name] -= (pace * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        trainer.step(rate * (1 - step / (steps + 1)), inputs[chosen], targets[chosen], scored[chosen])
     return model
