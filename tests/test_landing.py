@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.sources.landing import land_lines
+from tidemark.sources.landing import land_lines, writing_tasks
 from tidemark.sources.lines import CORRUPT, parse_lines
 
 
@@ -50,3 +50,9 @@ def test_only_one_complete_object_is_valid(spark):
     parsed = {r.line_no: r[CORRUPT] for r in parse_lines(raw, "product_changes").collect()}
     assert [i for i, c in parsed.items() if c is None] == [0, 1]
     assert len(parsed) == len(rows)
+
+
+def test_tasks_follow_the_rows_once_files_are_large():
+    assert writing_tasks(1, 10**9) == 1  # one file cannot be shared
+    assert writing_tasks(80_000, 80_000) == 40
+    assert writing_tasks(80_000, 200_000_000) == 1000
