@@ -81,3 +81,14 @@ def test_report(spark):
         assert r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words)
         assert not (r.base_failed and r.kept)
     assert sum(r.kept for r in rows) > 0.7 * len(rows)
+
+
+def test_every_labelled_document_sets_the_limit(spark):
+    """Made-up texts: the few that trees draw from tell less than all of them."""
+    texts = [(i, " ".join(f"{w}{i % 97 + k}" for k, w in enumerate(["plain", "words", "in", "a", "row"] * 4)) if i % 5 else "### $$$ " * (i % 7 + 3)) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
+    forest = quality_rules.learn(docs, labels, rows=20)
+    judged = quality_rules.judge_quality(docs, forest).join(labels, "doc_id").select("path_length", "quality").collect()
+    paths, good = np.round([r[0] for r in judged], 3), np.array([r[1] for r in judged]) == 1
+    assert forest.limit == quality_rules.best_limit(paths, good) > 0
