@@ -13,7 +13,7 @@ from tests.conftest import data_dir
 from tidemark import jobs
 from tidemark.operators.medians import with_medians
 from tidemark.plans import baskets, erasure
-from tidemark.plans.item_status import item_stays
+from tidemark.plans.item_status import item_stays, item_status_dwell_times
 from tidemark.plans.model import OrderModel
 from tidemark.sources.tables import read_table
 
@@ -45,6 +45,22 @@ def test_repeated_statuses_are_one_stay(spark):
     }
 
 
+def test_dwell_times_fold_the_history_once(spark):
+    at = [dt.datetime(2026, 1, 1, hour) for hour in (0, 1, 4, 9)]
+    made = [("i", "Placed", at[0]), ("i", "Shipped", at[1]), ("j", "Placed", at[0]), ("j", "Placed", at[1]), ("j", "Shipped", at[2]), ("j", "Shipped", at[3])]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    history = spark.createDataFrame(made, "order_item_id string, item_status string, __START_AT timestamp")
+    got = {tuple(r) for r in item_status_dwell_times(history.mapInArrow(counted, history.schema)).collect()}
+    assert got == {("Placed", "Shipped", 2, 2.5, 4.0), ("Shipped", None, 2, 6.5, 8.0)}
+    assert read.value == len(made)
+
+
 def test_open_versions_are_the_current_items_and_the_last_instant_the_current_orders(spark):
     d = data_dir("odd")
     history = jobs.item_status_history(spark, d)
