@@ -120,6 +120,22 @@ def test_every_text_trains_the_model(spark):
     assert all(first[name].shape == trained[name].shape for name in first)
 
 
+def test_every_window_of_a_text_trains_the_model(spark):
+    """A text of eight windows, each with a word of its own: one step makes the class of every word likelier."""
+    from tidemark.llm.queries import tokenizer_file
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    processor = text_likelihood.load_model(path)
+    words = ["hill", "river", "house", "water", "night", "music", "paper", "green"]
+    pieces = [i for (i,) in processor.encode(words)]
+    classes = np.zeros(processor.get_piece_size(), np.uint8)
+    classes[pieces] = np.arange(1, 9)
+    docs = spark.createDataFrame([(" ".join(f"{w} " * 12 for w in words),)], "text string")
+    first = attention.new_model(256)
+    trained = text_likelihood.train_on_all(docs, "text", first, classes, path, processor.eos_id())
+    assert (trained["bias"][1:9] > first["bias"][1:9]).all()
+
+
 def test_empty_table(spark, odd_docs):
     from pyspark.sql import functions as F
 
