@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests import golden
-from tidemark.sources.ingest import feed_stream
+from tidemark.sources.ingest import IGNORE_HOSTS_CONF, LISTING_CACHE_CONF, feed_stream
 from tidemark.sources.store import TableStore
 from tidemark.streaming import jobs
 
@@ -32,6 +32,19 @@ def test_small_files_are_read_in_few_tasks(spark, landing):
     assert spark.read.text(f"{landing}/order_events").rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
 
 
+def test_listings_carry_no_hosts_and_are_not_kept(spark, landing):
+    before = {name: spark.conf.get(name, None) for name in (IGNORE_HOSTS_CONF, LISTING_CACHE_CONF)}
+    try:
+        for own, kept in ((None, "0"), ("1000", "1000")):  # a session's own setting stays
+            spark.conf.unset(IGNORE_HOSTS_CONF)
+            spark.conf.unset(LISTING_CACHE_CONF) if own is None else spark.conf.set(LISTING_CACHE_CONF, own)
+            feed_stream(spark, landing, "order_events")
+            assert (spark.conf.get(IGNORE_HOSTS_CONF), spark.conf.get(LISTING_CACHE_CONF)) == ("true", kept)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_a_batch_is_read_once_for_all_its_uses(spark, landing, tmp_path):
     kept = []
     stream = feed_stream(spark, landing, "order_events")
