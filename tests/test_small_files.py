@@ -7,7 +7,9 @@ import os
 import pytest
 
 from tests import golden
+from tidemark.sources import ingest
 from tidemark.sources.ingest import IGNORE_HOSTS_CONF, LISTING_CACHE_CONF, feed_stream
+from tidemark.sources.landing import WHOLE_FILES_CONF, read_landed
 from tidemark.sources.store import TableStore
 from tidemark.streaming import jobs
 
@@ -57,3 +59,26 @@ def test_daily_customers_add_up_over_batches(spark, landing, tmp_path):
     days = TableStore(spark, str(tmp_path / "daily")).read(jobs.DAILY_ACTIVE).collect()
     assert {str(r.landing_date): r.events for r in days} == {"2024-02-07": 250, "2024-02-08": 250}
     assert all(abs(r.customers_estimate - 250) <= 5 for r in days)
+
+
+def test_whole_files_hold_the_rows_that_single_lines_do(spark, tmp_path):
+    """Line ends, blank lines, a byte-order mark and broken records, all made up for the test."""
+    folder = tmp_path / "product_changes/2025-01-01"
+    folder.mkdir(parents=True)
+    record = '{"product_id": "%s", "product_name": "Té 茶", "list_price": 1.5}'
+    (folder / "a b.json").write_bytes(("\ufeff" + record % 1 + "\r\n\n \t\n" + record % 2 + "\r" + record % 3).encode())
+    (folder / "c.json").write_text("{broken\n" + '{"product_id": 4, "list_price": "much"}\n')
+    (folder / "empty.json").write_text("")
+    found = {}
+    try:
+        for whole in ("true", "false"):
+            spark.conf.set(WHOLE_FILES_CONF, whole)
+            rows = read_landed(spark, str(tmp_path), "product_changes")
+            assert ("binaryFile" in rows._jdf.queryExecution().toString()) == (whole == "true")
+            found[whole] = sorted(map(tuple, rows.collect()), key=str)
+    finally:
+        spark.conf.unset(WHOLE_FILES_CONF)
+    by_reader = spark.read.schema(ingest.FEEDS["product_changes"]).option("recursiveFileLookup", "true").json(str(tmp_path))
+    assert found["true"] == found["false"]
+    assert sorted((row[1:] for row in found["true"]), key=str) == sorted(map(tuple, by_reader.collect()), key=str)
+    assert {row[1] for row in found["true"]} == {"1", "2", "3", "4", None}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.schemas import FEEDS
-from tidemark.sources.ingest import MAX_FILE_AGE, run_batches
+from tidemark.sources.ingest import landed_stream, run_batches
 from tidemark.sources.landing import relative_source
 from tidemark.sources.lines import detect_schema_drift, evolve_schema, parse_lines
 from tidemark.sources.store import TableStore
@@ -44,15 +44,9 @@ def ingest_evolving(
     """Ingest a feed folder into an append-only bronze table whose schema grows with the data."""
     store = TableStore(spark, target_dir)
     name = f"bronze_{feed}"
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(f"{landing_dir.rstrip('/')}/{feed}").select(
-        F.lit(feed).alias("feed"),
-        relative_source(feed).alias("source_file"),
-        F.lit(0).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    files = f"{landing_dir.rstrip('/')}/{feed}"
+    lines = landed_stream(spark, files, relative_source(feed).alias("source_file"), max_files_per_trigger=max_files_per_trigger)
+    lines = lines.select(F.lit(feed).alias("feed"), "source_file", F.lit(0).alias("line_no"), F.col("value").alias("line"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch(name):
