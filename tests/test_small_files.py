@@ -61,6 +61,14 @@ def test_daily_customers_add_up_over_batches(spark, landing, tmp_path):
     assert all(abs(r.customers_estimate - 250) <= 5 for r in days)
 
 
+def test_a_batch_takes_a_bounded_number_of_files(spark, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_FILES", 200)
+    batches = []
+    stream = feed_stream(spark, landing, "order_events")
+    ingest.run_batches(stream, lambda batch, _: batches.append(batch.count()), str(tmp_path / "checkpoint")).awaitTermination()
+    assert batches == [200, 200, 100]
+
+
 def test_whole_files_hold_the_rows_that_single_lines_do(spark, tmp_path):
     """Line ends, blank lines, a byte-order mark and broken records, all made up for the test."""
     folder = tmp_path / "product_changes/2025-01-01"
