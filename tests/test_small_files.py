@@ -90,3 +90,11 @@ def test_whole_files_hold_the_rows_that_single_lines_do(spark, tmp_path):
     assert found["true"] == found["false"]
     assert sorted((row[1:] for row in found["true"]), key=str) == sorted(map(tuple, by_reader.collect()), key=str)
     assert {row[1] for row in found["true"]} == {"1", "2", "3", "4", None}
+
+
+def test_a_line_with_several_records_is_one_broken_row(spark, tmp_path):
+    """The line is made up for the test."""
+    (tmp_path / "product_changes").mkdir()
+    (tmp_path / "product_changes/a.json").write_text('[{"product_id": "1"}, {"product_id": "2"}]\n')
+    rows = read_landed(spark, str(tmp_path), "product_changes").collect()
+    assert [tuple(row) for row in rows] == [("product_changes/a.json", *[None] * 6)]
