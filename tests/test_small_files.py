@@ -98,3 +98,8 @@ def test_a_line_with_several_records_is_one_broken_row(spark, tmp_path):
     (tmp_path / "product_changes/a.json").write_text('[{"product_id": "1"}, {"product_id": "2"}]\n')
     rows = read_landed(spark, str(tmp_path), "product_changes").collect()
     assert [tuple(row) for row in rows] == [("product_changes/a.json", *[None] * 6)]
+
+
+def test_columns_of_a_file_are_computed_before_its_lines(spark, landing):
+    plan = read_landed(spark, landing, "order_events")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("substring_index")
