@@ -2,10 +2,11 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.sources.landing import land_lines, writing_tasks
+from tidemark.sources.landing import _runs, land_lines, writing_tasks
 from tidemark.sources.lines import CORRUPT, parse_lines
 
 
@@ -56,3 +57,23 @@ def test_tasks_follow_the_rows_once_files_are_large():
     assert writing_tasks(1, 10**9) == 1  # one file cannot be shared
     assert writing_tasks(80_000, 80_000) == 40
     assert writing_tasks(80_000, 200_000_000) == 1000
+
+
+def test_files_are_whole_when_batches_cut_them(spark, tmp_path):
+    """Lines are made up for the test. Batches of three rows end within files; a row without a file is left out."""
+    names = ["a.json", "a.json", "b/c.json", "b/c.json", "b/c.json", "b/c.json", "b/c.json", "d.json", None]
+    rows = [(name, i, f"line {i} é茶" if i % 4 else "") for i, name in enumerate(names)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        land_lines(spark.createDataFrame(rows, "source_file string, line_no int, line string"), str(tmp_path))
+    finally:
+        spark.conf.set(size, before)
+    for name in {"a.json", "b/c.json", "d.json"}:
+        assert (tmp_path / name).read_text() == "".join(f"{line}\n" for file, _, line in rows if file == name)
+
+
+def test_runs_of_equal_names():
+    assert list(_runs(pa.array(["a", "a", None, "b", "a"]))) == [("a", 0, 2), ("b", 3, 4), ("a", 4, 5)]
+    assert list(_runs(pa.array([], pa.string()))) == []
