@@ -4,7 +4,8 @@ The lines below are made up for the test, malformed ones on purpose.
 """
 
 from tidemark.functions.json_types import merged_type, parse_object, shape
-from tidemark.sources.lines import detect_schema_drift, infer_feed_schema, parse_lines
+from tidemark.schemas import FEEDS
+from tidemark.sources.lines import detect_schema_drift, infer_feed_schema, parse_lines, parse_text
 
 LINES = [
     '﻿{"order_id": "O1", "quantity": 2, "item_status": "Placed"}',
@@ -55,3 +56,12 @@ def test_infer_and_drift(spark):
     drift = {r["field"]: r for r in detect_schema_drift(feed_lines(spark)).collect()}
     assert set(drift) == {"ORDER_ID", "channel", "note"}
     assert drift["channel"]["lines"] == 1
+
+
+def test_only_lines_that_may_hold_more_than_one_object_are_parsed_again(spark):
+    """All lines are made up for the test, broken ones too."""
+    good = ['{"product_id": "1"}', '{"product_id": "}"}', ' {"product_id": "1"} ', '{"product_id": "1", "more": {"a": 1}}']
+    broken = ['{"product_id": "1"}{}', '{"product_id": "1"', '{"product_id": "}', '[{"product_id": "1"}]', "{'product_id': '1'}", "}", '"}"']
+    rows = parse_text(spark.createDataFrame([(line,) for line in good + broken], "line string"), "line", FEEDS["product_changes"])
+    assert [r.corrupt_record for r in rows.collect()] == [None] * len(good) + broken
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(ArrayType") == 1
