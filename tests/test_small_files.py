@@ -11,7 +11,7 @@ from tidemark.sources import ingest
 from tidemark.sources.ingest import IGNORE_HOSTS_CONF, LISTING_CACHE_CONF, feed_stream
 from tidemark.sources.landing import WHOLE_FILES_CONF, read_landed
 from tidemark.sources.store import TableStore
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, refresh
 
 
 @pytest.fixture
@@ -103,3 +103,12 @@ def test_a_line_with_several_records_is_one_broken_row(spark, tmp_path):
 def test_columns_of_a_file_are_computed_before_its_lines(spark, landing):
     plan = read_landed(spark, landing, "order_events")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("substring_index")
+
+
+def test_a_batch_is_parsed_once_for_all_its_uses(spark):
+    """The line is made up for the test."""
+    lines = spark.createDataFrame([("product_changes", "a.json", '{"product_id": "1"}')], "feed string, source_file string, value string")
+    with refresh.parsed_feeds(lines) as parts:
+        assert all(rows.storageLevel.useMemory for rows in parts.values())
+        assert [r.product_id for r in parts["product_changes"].collect()] == ["1"]
+    assert not any(rows.storageLevel.useMemory for rows in parts.values())
